@@ -129,6 +129,8 @@ def payroll_frame(
             "employee_name"
         ),
         "base_salary",
+        "education_code",
+        "health_code",
         "service_years",
         "sales",
         "average",

@@ -104,6 +104,12 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version")
         return reader.parquet(table_path(self.seed_folder, name))
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """One committed version of a table written by a job."""
+        schema = SCHEMAS.get(name)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self._version_path(name, version))
+
     def read_log(self, name: str) -> DataFrame:
         """An append-only table: the seed rows plus every committed append."""
         paths = [self._version_path(name, v) for v in self.committed(name)]
@@ -111,6 +117,13 @@ class TableStore:
             paths.insert(0, table_path(self.seed_folder, name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
+    def read_appends(self, name: str) -> DataFrame:
+        """Only the rows appended to an append-only table, without the seed rows."""
+        paths = [self._version_path(name, v) for v in self.committed(name)]
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
     def write(
         self,
         name: str,
