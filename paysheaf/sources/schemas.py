@@ -89,6 +89,16 @@ ERROR_LOG = _struct(
     ("employee_id", T.StringType()),
 )
 
+CHANGE_OUTCOMES = _struct(
+    ("change_id", T.LongType()),
+    ("op", T.StringType()),
+    ("product_id", T.LongType()),
+    ("outcome", T.StringType()),
+    ("error_code", T.IntegerType()),
+    ("breach", T.BooleanType()),
+    ("lines_repriced", T.LongType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
     "receipts": RECEIPTS,
@@ -99,6 +109,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "education_rates": EDUCATION_RATES,
     "settlements": SETTLEMENTS,
     "error_log": ERROR_LOG,
+    "change_outcomes": CHANGE_OUTCOMES,
 }
 
 SETTLEMENT_COLUMNS = [f.name for f in SETTLEMENTS.fields]

@@ -104,6 +104,21 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no committed version")
         return reader.parquet(table_path(self.seed_folder, name))
 
+    def read_before(self, name: str, version: int) -> DataFrame:
+        """The latest committed version below ``version``, else the seed table.
+
+        A step keyed by ``version`` reads its input this way, so replaying the
+        step after a partial write sees the same input as the first attempt.
+        """
+        earlier = [v for v in self.committed(name) if v < version]
+        if earlier:
+            return self.read_version(name, earlier[-1])
+        if self.seed_folder is None:
+            raise FileNotFoundError(f"table {name} has no committed version")
+        schema = SCHEMAS.get(name)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(table_path(self.seed_folder, name))
+
     def read_version(self, name: str, version: int) -> DataFrame:
         """One committed version of a table written by a job."""
         schema = SCHEMAS.get(name)
@@ -117,12 +132,20 @@ class TableStore:
             paths.insert(0, table_path(self.seed_folder, name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
-    def read_appends(self, name: str) -> DataFrame:
-        """Only the rows appended to an append-only table, without the seed rows."""
-        paths = [self._version_path(name, v) for v in self.committed(name)]
+    def read_appends(self, name: str, below: int | None = None) -> DataFrame:
+        """Only the rows appended to an append-only table, without the seed rows.
+
+        With ``below``, only the appends of versions lower than it.
+        """
+        versions = [v for v in self.committed(name) if below is None or v < below]
+        paths = [self._version_path(name, v) for v in versions]
+        schema = SCHEMAS.get(name)
         if not paths:
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+            if schema is None:
+                raise FileNotFoundError(f"table {name} has no committed version")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
 
     def write(
         self,
