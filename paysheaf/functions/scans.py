@@ -67,9 +67,19 @@ def carry_previous(
         carried = F.last("_scan_bucket_value", ignorenulls=True).over(across)
     else:
         carried = F.max("_scan_bucket_value").over(across)
-    carry = summary.select(*keys, bucket_name, carried.alias("_scan_carry"))
-
-    joined = with_local.join(carry, [*keys, bucket_name], "left")
+    join_cols = [*keys, bucket_name]
+    carry = summary.select(
+        *[F.col(c).alias(f"_scan_key_{i}") for i, c in enumerate(join_cols)],
+        carried.alias("_scan_carry"),
+    )
+    # Null-safe: rows before every bucket (a NULL bucket) still get their carry.
+    matches = [F.col(c).eqNullSafe(F.col(f"_scan_key_{i}")) for i, c in enumerate(join_cols)]
+    condition = matches[0]
+    for match in matches[1:]:
+        condition = condition & match
+    joined = with_local.join(carry, condition, "left").drop(
+        *[f"_scan_key_{i}" for i in range(len(join_cols))]
+    )
     if how == "last":
         combined = F.coalesce("_scan_local", "_scan_carry")
     else:

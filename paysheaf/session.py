@@ -45,12 +45,17 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     Jobs that write tables or streaming checkpoints place them under this
     folder, so that they survive the loss of an executor or of the driver host.
+    Without a checkpoint folder the session's warehouse folder is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; "
+                "jobs that write tables need a shared folder"
+            )
+        path = f"{warehouse.rstrip('/')}/_paysheaf_work"
     return path.rstrip("/")

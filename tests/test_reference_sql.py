@@ -1,0 +1,35 @@
+"""Every job that has reference SQL returns exactly what the SQL returns, at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from paysheaf.plans import payroll_jobs, product_jobs, sales_reports, stream_jobs
+from paysheaf.plans.oracle_sql import all_sql
+
+from helpers import duck, same_rows
+
+MODULES = [sales_reports, payroll_jobs, product_jobs, stream_jobs]
+RENAMED = {"upsert_settlements": payroll_jobs.upsert_settlements_job}
+ORDERED = {"seller_report"}
+
+
+def job(name: str):
+    if name in RENAMED:
+        return RENAMED[name]
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", sorted(all_sql()))
+def test_matches_reference_sql(spark, sf001, name):
+    sql = all_sql()[name]
+    result = job(name)(spark, sf001)
+    expected = duck(sf001).sql(sql)
+    assert result.columns == list(expected.columns), (result.columns, expected.columns)
+    ok, why = same_rows(
+        [tuple(r) for r in result.collect()], expected.fetchall(), ordered=name in ORDERED
+    )
+    assert ok, why
