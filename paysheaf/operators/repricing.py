@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysheaf.functions.columns import PRICE_FACTOR, exceeds, money, ticket_average
+from paysheaf.functions.materialize import materialize
 from paysheaf.functions.scans import carry_previous
 from paysheaf.operators.catalogue import APPLIED, FEED_ORDER, UPDATE, order_bucket
 from paysheaf.operators.sales import dated_receipts, receipt_totals
@@ -254,10 +255,10 @@ def repricing_replay(
     NULL for updates the bound ruled out) for checking.
     """
     order = list(order)
-    updates = applied_updates(guarded)
-    totals = year_totals(receipts, lines)
-    stats = product_year_stats(receipts, lines)
-    base = baseline_averages(updates, totals)
+    # Each of these feeds several branches below; compute each once.
+    updates = materialize(applied_updates(guarded))
+    stats = materialize(product_year_stats(receipts, lines))
+    base = materialize(baseline_averages(updates, year_totals(receipts, lines)))
 
     floor = _threshold_floor(updates, stats, base, factor)
     candidates = updates.join(F.broadcast(floor), "base_year").where(
@@ -277,7 +278,7 @@ def repricing_replay(
         .select(*order, *[c for c in ["change_id", "product_id", "changed_at"] if c not in order],
                 "unit_price", "base_year", "stats", "years")
     )
-    walked = (
+    walked = materialize(
         walk_input.repartition(1)
         .sortWithinPartitions(*order)
         .mapInPandas(_walk(factor), WALK_SCHEMA)

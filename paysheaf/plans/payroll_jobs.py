@@ -59,25 +59,31 @@ def run_monthly_payroll(
     tenure_year: int = TENURE_YEAR,
     run_id: int | None = None,
     lines: DataFrame | None = None,
+    frame: DataFrame | None = None,
 ) -> int:
     """Settle every employee for a period, log errors, upsert the settlements.
 
+    ``frame`` may carry an already computed payroll frame of the same
+    parameters (the month changes no amount, so a backfill computes it once).
     Returns the run number, which is also the version of every table it wrote.
     """
     run_id = _next_run(store) if run_id is None else run_id
-    frame = payroll.payroll_frame(
-        store.read("employees"),
-        store.read("receipts"),
-        store.read("receipt_lines") if lines is None else lines,
-        store.read("tenure_bands"),
-        store.read("education_rates"),
-        year,
-        month,
-        as_of,
-        tenure_year,
-    )
-    store.write(FRAME_TABLE, frame, version=run_id)
-    frame = store.read_version(FRAME_TABLE, run_id)
+    if frame is None:
+        computed = payroll.payroll_frame(
+            store.read("employees"),
+            store.read("receipts"),
+            store.read("receipt_lines") if lines is None else lines,
+            store.read("tenure_bands"),
+            store.read("education_rates"),
+            year,
+            month,
+            as_of,
+            tenure_year,
+        )
+        store.write(FRAME_TABLE, computed, version=run_id)
+        frame = store.read_version(FRAME_TABLE, run_id)
+    else:
+        frame = frame.withColumn("month", F.lit(month).cast("int"))
     if not store.has_version("error_log", run_id):
         numbered = errors.number_errors(
             errors.error_candidates(frame), store.read_log("error_log")
@@ -101,9 +107,16 @@ def backfill_payroll_year(
     tenure_year: int = TENURE_YEAR,
     months: range = range(1, 13),
 ) -> None:
-    """Run months in order, each on the output of the one before; resumable."""
-    for run_id, month in enumerate(months, start=1):
-        run_monthly_payroll(store, year, month, as_of, tenure_year, run_id=run_id)
+    """Run months in order, each on the output of the one before; resumable.
+
+    The payroll frame does not depend on the month, the settlements or the
+    error log, so it is computed and written once and every month reuses it.
+    """
+    first = months[0]
+    run_monthly_payroll(store, year, first, as_of, tenure_year, run_id=1)
+    frame = store.read_version(FRAME_TABLE, 1)
+    for run_id, month in enumerate(months[1:], start=2):
+        run_monthly_payroll(store, year, month, as_of, tenure_year, run_id=run_id, frame=frame)
 
 
 # Jobs taking (spark, folder) -------------------------------------------------

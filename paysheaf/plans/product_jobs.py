@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysheaf.functions.materialize import materialize
 from paysheaf.operators import catalogue, repricing, sales
 from paysheaf.plans.common import AS_OF, CATALOGUE_CUTOFF, SALES_YEAR, fresh_store, tables
 from paysheaf.plans.payroll_jobs import _frame
@@ -69,8 +70,13 @@ def _guarded(t) -> DataFrame:
     return catalogue.guard_product_changes(t.products, t.product_changes)
 
 
+def _guarded_once(t) -> DataFrame:
+    """The guarded feed, computed once for jobs that read it in several steps."""
+    return materialize(_guarded(t))
+
+
 def _replay(t) -> DataFrame:
-    return repricing.repricing_replay(_guarded(t), t.receipts, t.receipt_lines)
+    return repricing.repricing_replay(_guarded_once(t), t.receipts, t.receipt_lines)
 
 
 # Jobs taking (spark, folder) -------------------------------------------------
@@ -156,9 +162,9 @@ def payroll_after_product_changes(spark: SparkSession, folder: str) -> DataFrame
     """Payroll computed on the lines as the feed repriced them before ``as_of``."""
     t = tables(spark, folder)
     before = t.product_changes.where(F.col("changed_at") < F.lit(AS_OF).cast("timestamp_ntz"))
-    guarded = catalogue.guard_product_changes(t.products, before)
+    guarded = materialize(catalogue.guard_product_changes(t.products, before))
     replay = repricing.repricing_replay(guarded, t.receipts, t.receipt_lines)
-    repriced = repricing.reprice_lines(
-        t.receipt_lines, repricing.price_breaches_ordered(replay)
+    repriced = materialize(
+        repricing.reprice_lines(t.receipt_lines, repricing.price_breaches_ordered(replay))
     )
     return payroll.compute_payroll(_frame(t, lines=repriced))
