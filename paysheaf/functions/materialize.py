@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysheaf.session import shared_work_dir
 
@@ -29,3 +30,19 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared_work_dir(spark)}/paysheaf/_materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Largest side broadcast after a row count: one row per product and a price is a
+# few tens of bytes, so a million rows stay well inside executor memory.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Beyond the bound the join stays a shuffle join (with adaptive skew
+    splitting), so what is broadcast never grows with the data unchecked.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

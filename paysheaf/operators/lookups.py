@@ -7,8 +7,9 @@ rate tables are first folded to one row per lookup value with a match count.
 
 The rate tables are small and fixed.  For the tenure bands (a range condition)
 only the *distinct* service years of the staff are probed against them, so the
-nested-loop join touches a few dozen rows; the per-value result is then joined
-back to the staff by equality, which Spark broadcasts once it sees its size.
+nested-loop join touches a few dozen rows; the per-value result (one row per
+distinct service-year value, bounded by the calendar span of hire dates) is
+then broadcast back to the staff by equality, so the staff is never shuffled.
 """
 
 from __future__ import annotations
@@ -73,7 +74,8 @@ def tenure_pct_lookup(
 ) -> DataFrame:
     """Every employee with ``service_years``, ``tenure_pct`` and lookup ``status``."""
     staff = service_years(employees, tenure_year)
-    per_value = tenure_matches(staff, bands)
+    # One row per distinct service-year value: bounded by the calendar span of hire dates.
+    per_value = F.broadcast(tenure_matches(staff, bands))
     joined = staff.join(per_value, "service_years", "left")
     matches = F.coalesce(F.col("matches"), F.lit(0))
     return joined.select(

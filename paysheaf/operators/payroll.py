@@ -92,7 +92,8 @@ def payroll_frame(
 
     tenure = tenure_matches(staff, bands).withColumnRenamed("matches", "_tenure_matches")
     tenure = tenure.withColumnRenamed("_pct", "_tenure_rate")
-    staff = staff.join(tenure, "service_years", "left")
+    # One row per distinct service-year value: bounded by the calendar span of hire dates.
+    staff = staff.join(F.broadcast(tenure), "service_years", "left")
     education = F.broadcast(
         education_matches(rates)
         .withColumnRenamed("matches", "_edu_matches")

@@ -17,8 +17,10 @@ against, so the test is a serial recurrence.  It is evaluated as:
    ``S_low = S + sum(min(0, Q * x_min_or_max - T))`` bounds every reachable sum
    from below and ``1.1 * round(S_low / N)`` bounds every threshold.  Updates at
    or below that bound can never breach and never change the state.
-3. The ordered walk over the remaining candidates only (one task, narrow rows,
-   exact integer arithmetic in cents), which emits the state after each breach.
+3. The ordered walk over the remaining candidates only (narrow rows, exact
+   integer arithmetic in cents), cut into chunks walked in parallel and iterated
+   to the exact fixed point (see :func:`repricing_replay`); it emits the state
+   after each breach.
 4. The average in force for every applied update is then the state after the
    last breach before it: a bucketed distributed scan, no single-task window.
 """
@@ -29,13 +31,13 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysheaf.functions.columns import PRICE_FACTOR, exceeds, money, ticket_average
-from paysheaf.functions.materialize import materialize
-from paysheaf.functions.scans import carry_previous
+from paysheaf.functions.materialize import broadcast_if_small, materialize
+from paysheaf.functions.scans import carry_previous, number_rows
 from paysheaf.operators.catalogue import APPLIED, FEED_ORDER, UPDATE, order_bucket
 from paysheaf.operators.sales import dated_receipts, receipt_totals
 from paysheaf.sources.schemas import PESOS
@@ -162,7 +164,12 @@ def _round_half_away(numerator: int, denominator: int) -> int:
 
 
 def _walk(factor: Decimal):
-    """The ordered replay over candidate updates (runs inside one Python task)."""
+    """The ordered walk over candidate updates, one chunk after another in a task.
+
+    Each chunk starts from the state given on its rows: per baseline year the
+    sums ``S``, ``C``, ``N`` at the chunk start, and per product the price of its
+    last breach in earlier chunks (``start_price``), if any.
+    """
     factor_num, factor_den = Decimal(factor).as_integer_ratio()
 
     def average(year: dict) -> int | None:
@@ -172,32 +179,40 @@ def _walk(factor: Decimal):
             return None
         return _round_half_away(year["S"], 100 * year["N"])
 
+    def product_state(row) -> dict[int, dict]:
+        start = None if row.start_price is None else _cents(row.start_price)
+        state = {}
+        for s in row.stats if row.stats is not None else []:
+            q, lines = int(s["Q"]), int(s["L"])
+            state[int(s["year"])] = {
+                "Q": q,
+                "T": q * start if start is not None else _cents(s["T"]),
+                "L": lines,
+                "P": lines if start is not None else int(s["P"]),
+            }
+        return state
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        years: dict[int, dict] | None = None
+        chunk = None
+        years: dict[int, dict] = {}
         products: dict[int, dict[int, dict]] = {}
         for pdf in batches:
             out_ids, out_avg, out_breach, out_state = [], [], [], []
             for row in pdf.itertuples(index=False):
-                if years is None:
+                if row.chunk_id != chunk:
+                    chunk = row.chunk_id
                     years = {
                         int(y["year"]): {
                             "S": _cents(y["S"]) if y["S"] is not None else 0,
                             "C": int(y["C"]),
                             "N": int(y["N"]),
                         }
-                        for y in row.years
+                        for y in row.start_years
                     }
+                    products = {}
                 pid = int(row.product_id)
                 if pid not in products:
-                    products[pid] = {
-                        int(s["year"]): {
-                            "Q": int(s["Q"]),
-                            "T": _cents(s["T"]),
-                            "L": int(s["L"]),
-                            "P": int(s["P"]),
-                        }
-                        for s in (row.stats if row.stats is not None else [])
-                    }
+                    products[pid] = product_state(row)
                 avg = average(years[int(row.base_year)])
                 price = _cents(row.unit_price)
                 # price > avg * factor, in cents and exact: price * den > avg * 100 * num
@@ -240,6 +255,79 @@ WALK_SCHEMA = T.StructType(
     ]
 )
 
+# Candidates per chunk of the parallel walk.
+CHUNK_ROWS = 100_000
+
+
+def _chunk_starts(
+    candidates: DataFrame, flags: DataFrame, year_stats: DataFrame, base: DataFrame, chunks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Start states of every chunk if exactly the flagged candidates breach.
+
+    Returns the per-chunk year sums (one row per chunk) and, per (product,
+    chunk) pair of the candidates, the price of the product's last flagged
+    breach in an earlier chunk.
+    """
+    spark = candidates.sparkSession
+    breaches = candidates.join(flags.where(F.col("flag")), "change_id").select(
+        "change_id", "product_id", "position", "chunk_id", "unit_price"
+    )
+    chained = carry_previous(
+        breaches, "unit_price", ["position"], F.col("chunk_id"), keys=["product_id"],
+        out="prev_price",
+    )
+    deltas = (
+        chained.join(year_stats, "product_id")
+        .select(
+            "chunk_id",
+            "year",
+            (
+                F.col("Q") * F.col("unit_price")
+                - F.when(F.col("prev_price").isNotNull(), F.col("Q") * F.col("prev_price"))
+                .otherwise(F.col("T"))
+            ).alias("dS"),
+            F.when(F.col("prev_price").isNull(), F.col("L") - F.col("P")).otherwise(0).alias("dC"),
+        )
+        .groupBy("chunk_id", "year")
+        .agg(F.sum("dS").alias("dS"), F.sum("dC").alias("dC"))
+    )
+    grid = spark.range(chunks).select(F.col("id").alias("chunk_id")).crossJoin(
+        F.broadcast(base.select("year", "S", "C", "N"))
+    )
+    earlier = (
+        Window.partitionBy("year").orderBy("chunk_id").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    summed = grid.join(deltas, ["chunk_id", "year"], "left").select(
+        "chunk_id",
+        "year",
+        (
+            F.coalesce(F.col("S"), F.lit(Decimal(0)))
+            + F.coalesce(F.sum("dS").over(earlier), F.lit(Decimal(0)))
+        ).alias("S"),
+        (F.col("C") + F.coalesce(F.sum("dC").over(earlier), F.lit(0))).cast("bigint").alias("C"),
+        "N",
+    )
+    starts = summed.groupBy("chunk_id").agg(
+        F.collect_list(F.struct("year", "S", "C", "N")).alias("start_years")
+    )
+
+    pairs = candidates.select("product_id", "chunk_id").distinct().withColumn("_pair", F.lit(True))
+    last = breaches.groupBy("product_id", "chunk_id").agg(
+        F.max_by("unit_price", "position").alias("_last")
+    )
+    before = (
+        Window.partitionBy("product_id")
+        .orderBy("chunk_id")
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    prices = (
+        pairs.join(last, ["product_id", "chunk_id"], "full")
+        .withColumn("start_price", F.last("_last", ignorenulls=True).over(before))
+        .where(F.col("_pair"))
+        .select("product_id", "chunk_id", "start_price")
+    )
+    return starts, prices
+
 
 def repricing_replay(
     guarded: DataFrame,
@@ -247,13 +335,24 @@ def repricing_replay(
     lines: DataFrame,
     factor: Decimal = PRICE_FACTOR,
     order: Sequence[str] = FEED_ORDER,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Every applied update, tested in order against the moving average.
 
     Columns: change_id, product_id, changed_at, unit_price, average (in force
     when tested), breach, plus ``walk_breach`` (the ordered walk's own verdict,
     NULL for updates the bound ruled out) for checking.
+
+    The candidates are cut into ordered chunks of ``chunk_rows`` walked in
+    parallel, each from the start state that the breaches flagged so far imply
+    (first guess: the fixed-average breaches).  Walking again from the states
+    implied by the new flags is repeated until the flags stop changing.  Chunk
+    0 always starts from the true state, and once chunks before ``k`` are right
+    chunk ``k`` is too, so the fixed point is the exact serial result and is
+    reached within ``chunks + 1`` rounds; usually the first guess is nearly
+    right and two rounds suffice.
     """
+    spark = guarded.sparkSession
     order = list(order)
     # Each of these feeds several branches below; compute each once.
     updates = materialize(applied_updates(guarded))
@@ -261,29 +360,61 @@ def repricing_replay(
     base = materialize(baseline_averages(updates, year_totals(receipts, lines)))
 
     floor = _threshold_floor(updates, stats, base, factor)
-    candidates = updates.join(F.broadcast(floor), "base_year").where(
+    raw = updates.join(F.broadcast(floor), "base_year").where(
         F.col("unit_price").isNotNull() & (F.col("unit_price") > F.col("_floor"))
+    ).drop("_floor")
+    positioned = number_rows(raw, order, F.lit(0), out="position")
+    candidates = materialize(
+        positioned.withColumn(
+            "chunk_id", F.floor((F.col("position") - 1) / F.lit(chunk_rows)).cast("bigint")
+        )
     )
+    last_chunk = candidates.agg(F.max("chunk_id")).first()[0]
+    chunks = 0 if last_chunk is None else int(last_chunk) + 1
+
     base_years = base.select("year")
-    per_product = (
+    year_stats = materialize(
         stats.join(F.broadcast(base_years), "year")
         .join(candidates.select("product_id").distinct(), "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("year", "Q", "T", "L", "P")).alias("stats"))
     )
-    year_list = base.agg(F.collect_list(F.struct("year", "S", "C", "N")).alias("years"))
-    walk_input = (
-        candidates.join(per_product, "product_id", "left")
-        .crossJoin(F.broadcast(year_list))
-        .select(*order, *[c for c in ["change_id", "product_id", "changed_at"] if c not in order],
-                "unit_price", "base_year", "stats", "years")
+    per_product = year_stats.groupBy("product_id").agg(
+        F.collect_list(F.struct("year", "Q", "T", "L", "P")).alias("stats")
     )
-    walked = materialize(
-        walk_input.repartition(1)
-        .sortWithinPartitions(*order)
-        .mapInPandas(_walk(factor), WALK_SCHEMA)
+    guess = candidates.join(F.broadcast(base.select(F.col("year").alias("base_year"), "average")), "base_year")
+    flags = guess.select(
+        "change_id", exceeds(F.col("unit_price"), F.col("average"), factor).alias("flag")
     )
 
+    walked = spark.createDataFrame([], WALK_SCHEMA)
+    for _ in range(chunks + 1):
+        if chunks == 0:
+            break
+        starts, prices = _chunk_starts(candidates, flags, year_stats, base, chunks)
+        walk_input = (
+            candidates.join(per_product, "product_id", "left")
+            .join(prices, ["product_id", "chunk_id"], "left")
+            .join(F.broadcast(starts), "chunk_id")
+            .select("chunk_id", *order,
+                    *[c for c in ["change_id", "product_id", "changed_at"] if c not in order],
+                    "unit_price", "base_year", "stats", "start_price", "start_years")
+        )
+        walked = materialize(
+            walk_input.repartitionByRange(chunks, "chunk_id")
+            .sortWithinPartitions("chunk_id", *order)
+            .mapInPandas(_walk(factor), WALK_SCHEMA)
+        )
+        new_flags = walked.select("change_id", F.col("walk_breach").alias("flag"))
+        if chunks == 1:
+            break
+        changed = (
+            new_flags.join(flags.withColumnRenamed("flag", "_old"), "change_id", "full")
+            .where(~F.col("flag").eqNullSafe(F.col("_old")))
+            .count()
+        )
+        flags = new_flags
+        if changed == 0:
+            break
+
     initial = base.agg(F.map_from_entries(F.collect_list(F.struct("year", "average"))).alias("_initial"))
     with_state = updates.join(walked, "change_id", "left").withColumn(
         "_after", F.when(F.col("walk_breach"), F.col("after"))
@@ -325,11 +456,12 @@ def reprice_lines(
 ) -> DataFrame:
     """Every line, with breached products revalued at their last breaching price.
 
-    The breached-product table has one row per product; the hot product of the
-    lines only affects the big side of the join, which adaptive execution
-    splits when it is skewed.
+    The breached-product table has one row per product: it is broadcast after
+    a row count proves it small, so the hot product of the lines never meets a
+    shuffle; beyond the bound it is a shuffle join whose skewed big side
+    adaptive execution splits.
     """
-    prices = last_breach_prices(breaches, order)
+    prices = broadcast_if_small(materialize(last_breach_prices(breaches, order)))
     joined = lines.join(prices, "product_id", "left")
     return joined.select(
         "receipt_id",
@@ -345,8 +477,9 @@ def reprice_lines(
 
 def repriced_row_counts(lines: DataFrame, breaches: DataFrame) -> DataFrame:
     """Lines rewritten by each breach: all lines of its product, 0 if none."""
+    breached = broadcast_if_small(materialize(breaches.select("product_id").distinct()))
     counts = (
-        lines.join(breaches.select("product_id").distinct(), "product_id", "left_semi")
+        lines.join(breached, "product_id", "left_semi")
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_lines"))
     )
@@ -362,7 +495,7 @@ def repricing_impact_by_year(
     receipts: DataFrame, lines: DataFrame, breaches: DataFrame
 ) -> DataFrame:
     """Per dated year: sales before and after repricing and the lines rewritten."""
-    prices = last_breach_prices(breaches)
+    prices = broadcast_if_small(materialize(last_breach_prices(breaches)))
     compared = lines.join(prices, "product_id", "left").select(
         "receipt_id",
         F.col("line_total").alias("_before"),

@@ -47,7 +47,8 @@ def test_guard_matches_state_machine(spark, folder):
     assert ok, why
 
 
-def test_replay_matches_naive_replay(spark, folder):
+@pytest.mark.parametrize("chunk_rows", [repricing.CHUNK_ROWS, 3])
+def test_replay_matches_naive_replay(spark, folder, chunk_rows):
     d = _data(folder)
     guarded = bf.guard(d["products"], d["product_changes"])
     rows, _ = bf.replay(guarded, d["receipts"], d["receipt_lines"])
@@ -58,6 +59,7 @@ def test_replay_matches_naive_replay(spark, folder):
         catalogue.guard_product_changes(tables(spark, folder).products, tables(spark, folder).product_changes),
         tables(spark, folder).receipts,
         tables(spark, folder).receipt_lines,
+        chunk_rows=chunk_rows,
     )
     got = replay.select("change_id", "average", "breach").collect()
     ok, why = same_rows([tuple(r) for r in got], expected)
