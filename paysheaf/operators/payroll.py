@@ -214,3 +214,47 @@ def seller_report(
         F.col("month").asc_nulls_last(),
         F.col("employee_id").asc_nulls_last(),
     )
+
+
+def gate_margin(frame: DataFrame, share: Decimal = SALES_SHARE) -> DataFrame:
+    """How far each employee's sales share is above (or below) the average ticket.
+
+    ``margin = sales * share - average``; the gate passes exactly when the margin
+    is positive.  NULL when the average is NULL.
+    """
+    shared = F.col("sales") * F.lit(share)
+    return frame.select(
+        "employee_id",
+        "sales",
+        "average",
+        shared.cast("decimal(20,2)").alias("sales_share"),
+        (shared - F.col("average")).cast("decimal(20,2)").alias("margin"),
+        "gate",
+    )
+
+
+def settlement_drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
+    """Stored settlement rows of the computed period that a recomputation would change.
+
+    One row per stored row whose key the computation also produces and whose
+    values differ (NULL equals NULL): the stored and computed total and the
+    names of the columns that differ.
+    """
+    from paysheaf.sources.schemas import SETTLEMENT_KEY, SETTLEMENT_VALUES
+
+    renamed = computed.select(
+        *SETTLEMENT_KEY, *[F.col(c).alias(f"new_{c}") for c in SETTLEMENT_VALUES]
+    )
+    joined = stored.select(*SETTLEMENT_COLUMNS).join(renamed, SETTLEMENT_KEY)
+    differs = [
+        F.when(~F.col(c).eqNullSafe(F.col(f"new_{c}")), F.lit(c)) for c in SETTLEMENT_VALUES
+    ]
+    flagged = joined.withColumn("changed_columns", F.concat_ws(",", *differs))
+    return flagged.where(F.col("changed_columns") != "").select(
+        "year",
+        "month",
+        "employee_id",
+        F.col("total_earnings").alias("stored_total"),
+        F.col("new_total_earnings").alias("computed_total"),
+        "changed_columns",
+    )

@@ -15,13 +15,28 @@ from pyspark.sql import functions as F
 from paysheaf.sources.schemas import SETTLEMENT_COLUMNS, SETTLEMENT_KEY, SETTLEMENT_VALUES
 
 
-def upsert_settlements(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """``target`` with the rows of ``updates`` replacing or adding by key."""
+def upsert_settlements(
+    target: DataFrame, updates: DataFrame, period: tuple[int, int] | None = None
+) -> DataFrame:
+    """``target`` with the rows of ``updates`` replacing or adding by key.
+
+    With ``period`` (year, month) — all updates belong to it, as in a monthly
+    run — only that period's rows of the target take part in the anti join;
+    the other periods pass through without a shuffle, and on a table
+    partitioned by period the split prunes partitions.
+    """
     new_rows = updates.select(*SETTLEMENT_COLUMNS)
-    kept = target.select(*SETTLEMENT_COLUMNS).join(
+    current = target.select(*SETTLEMENT_COLUMNS)
+    if period is None:
+        kept = current.join(new_rows.select(*SETTLEMENT_KEY), SETTLEMENT_KEY, "left_anti")
+        return kept.unionByName(new_rows)
+    year, month = period
+    in_period = (F.col("year") == year) & (F.col("month") == month)
+    others = current.where(~in_period)
+    kept = current.where(in_period).join(
         new_rows.select(*SETTLEMENT_KEY), SETTLEMENT_KEY, "left_anti"
     )
-    return kept.unionByName(new_rows)
+    return others.unionByName(kept).unionByName(new_rows.where(in_period))
 
 
 def upsert_counts(target: DataFrame, updates: DataFrame) -> DataFrame:

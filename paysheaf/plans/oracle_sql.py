@@ -485,6 +485,30 @@ STREAMING_AVERAGE_TICKET_SQL = AVERAGE_TICKET_BY_YEAR_SQL
 STREAMING_EMPLOYEE_SALES_SQL = EMPLOYEE_SALES_BY_YEAR_SQL
 
 
+GATE_MARGIN_SQL = _payroll_ctes() + """
+SELECT employee_id, sales, average, CAST(sales * 0.17 AS DECIMAL(20,2)) AS sales_share,
+       CAST(sales * 0.17 - average AS DECIMAL(20,2)) AS margin, gate
+FROM payroll"""
+
+SETTLEMENT_DRIFT_SQL = _payroll_ctes() + f""",
+new_rows AS (SELECT {_SETTLEMENT} FROM payroll WHERE NOT unstorable),
+compared AS (
+    SELECT s.year, s.month, s.employee_id, s.total_earnings AS stored_total,
+           n.total_earnings AS computed_total,
+           concat_ws(',',
+               CASE WHEN s.employee_name IS DISTINCT FROM n.employee_name THEN 'employee_name' END,
+               CASE WHEN s.base_salary IS DISTINCT FROM n.base_salary THEN 'base_salary' END,
+               CASE WHEN s.tenure_allowance IS DISTINCT FROM n.tenure_allowance THEN 'tenure_allowance' END,
+               CASE WHEN s.education_allowance IS DISTINCT FROM n.education_allowance
+                    THEN 'education_allowance' END,
+               CASE WHEN s.total_earnings IS DISTINCT FROM n.total_earnings THEN 'total_earnings' END
+           ) AS changed_columns
+    FROM settlements s JOIN new_rows n
+      ON s.year = n.year AND s.month = n.month AND s.employee_id = n.employee_id
+)
+SELECT * FROM compared WHERE changed_columns <> ''"""
+
+
 def all_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {

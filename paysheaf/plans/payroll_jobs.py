@@ -91,7 +91,7 @@ def run_monthly_payroll(
         store.append("error_log", numbered, version=run_id)
     if not store.has_version("settlements", run_id):
         updates = payroll.compute_payroll(errors.storable_settlements(frame))
-        merged = upsert_settlements(store.read("settlements"), updates)
+        merged = upsert_settlements(store.read("settlements"), updates, period=(year, month))
         store.write("settlements", merged, version=run_id, partition_by=["year", "month"])
     return run_id
 
@@ -223,7 +223,7 @@ def upsert_settlements_job(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     frame = _frame(t, month=UPSERT_MONTH, as_of=UPSERT_AS_OF)
     updates = payroll.compute_payroll(errors.storable_settlements(frame))
-    merged = upsert_settlements(t.settlements, updates)
+    merged = upsert_settlements(t.settlements, updates, period=(PAY_YEAR, UPSERT_MONTH))
     store.write("settlements", merged, partition_by=["year", "month"])
     return settlements_of(store)
 
@@ -261,3 +261,15 @@ def lookup_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return candidates.groupBy("routine", "reason").agg(
         F.count(F.lit(1)).alias("errors"), F.countDistinct("employee_id").alias("employees")
     )
+
+
+def gate_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance of every employee from the sales gate for the June 2024 run."""
+    return payroll.gate_margin(_frame(tables(spark, folder)))
+
+
+def settlement_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored June 2024 settlements that the current tables would settle differently."""
+    t = tables(spark, folder)
+    computed = payroll.compute_payroll(errors.storable_settlements(_frame(t)))
+    return payroll.settlement_drift(t.settlements, computed)

@@ -187,6 +187,8 @@ def test_upsert_is_idempotent_and_keeps_other_rows(spark, fixture):
     once = upsert_settlements(stale, updates)
     twice = upsert_settlements(once, updates)
     assert sorted(once.collect()) == sorted(twice.collect())
+    scoped = upsert_settlements(stale, updates, period=(2024, 6))
+    assert sorted(scoped.collect()) == sorted(once.collect())
     assert once.count() == 9
     keys = {(r.year, r.month, r.employee_id): r for r in once.collect()}
     assert keys[(2024, 6, "E1")].total_earnings == D(532522)
