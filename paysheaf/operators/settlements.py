@@ -29,14 +29,17 @@ def upsert_settlements(
     current = target.select(*SETTLEMENT_COLUMNS)
     if period is None:
         kept = current.join(new_rows.select(*SETTLEMENT_KEY), SETTLEMENT_KEY, "left_anti")
-        return kept.unionByName(new_rows)
+        return kept.select(*SETTLEMENT_COLUMNS).unionByName(new_rows)
     year, month = period
     in_period = (F.col("year") == year) & (F.col("month") == month)
     others = current.where(~in_period)
     kept = current.where(in_period).join(
         new_rows.select(*SETTLEMENT_KEY), SETTLEMENT_KEY, "left_anti"
     )
-    return others.unionByName(kept).unionByName(new_rows.where(in_period))
+    return (
+        others.unionByName(kept.select(*SETTLEMENT_COLUMNS))
+        .unionByName(new_rows.where(in_period))
+    )
 
 
 def upsert_counts(target: DataFrame, updates: DataFrame) -> DataFrame:
