@@ -83,6 +83,43 @@ def product_year_stats(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def receipt_years(receipts: DataFrame) -> DataFrame:
+    """Receipts per dated year: the fixed denominators ``N`` of the averages."""
+    return dated_receipts(receipts).groupBy("year").agg(F.count(F.lit(1)).cast("bigint").alias("N"))
+
+
+def year_totals_from_stats(stats: DataFrame, years: DataFrame) -> DataFrame:
+    """:func:`year_totals` rebuilt from per-product sums and receipt counts.
+
+    Sales of a year are the sum of its products' priced totals (NULL without a
+    priced line), so a stream can keep the small per-product table up to date
+    instead of rescanning every receipt line.
+    """
+    sums = stats.groupBy("year").agg(F.sum("T").alias("_t"), F.sum("P").alias("_p"))
+    joined = years.join(sums, "year", "left")
+    return joined.select(
+        "year",
+        F.when(F.coalesce(F.col("_p"), F.lit(0)) > 0, F.col("_t")).alias("S"),
+        F.coalesce(F.col("_p"), F.lit(0)).cast("bigint").alias("C"),
+        "N",
+    )
+
+
+def restate_stats(stats: DataFrame, breaches: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """Per-product sums after the breaches rewrote their products' lines."""
+    prices = broadcast_if_small(materialize(last_breach_prices(breaches, order)))
+    joined = stats.join(prices, "product_id", "left")
+    hit = F.col("_new_price").isNotNull()
+    return joined.select(
+        "product_id",
+        "year",
+        "Q",
+        F.when(hit, F.col("Q") * F.col("_new_price")).otherwise(F.col("T")).cast(stats.schema["T"].dataType).alias("T"),
+        "L",
+        F.when(hit, F.col("L")).otherwise(F.col("P")).alias("P"),
+    )
+
+
 def baseline_averages(updates: DataFrame, totals: DataFrame) -> DataFrame:
     """Per baseline year of the updates: ``S``, ``C``, ``N`` and the average.
 
@@ -336,9 +373,14 @@ def repricing_replay(
     factor: Decimal = PRICE_FACTOR,
     order: Sequence[str] = FEED_ORDER,
     chunk_rows: int = CHUNK_ROWS,
+    stats: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Every applied update, tested in order against the moving average.
 
+    ``stats`` and ``totals`` may carry the current per-product sums and year
+    totals (a stream keeps them as state); by default they come from ``lines``.
+
     Columns: change_id, product_id, changed_at, unit_price, average (in force
     when tested), breach, plus ``walk_breach`` (the ordered walk's own verdict,
     NULL for updates the bound ruled out) for checking.
@@ -356,8 +398,9 @@ def repricing_replay(
     order = list(order)
     # Each of these feeds several branches below; compute each once.
     updates = materialize(applied_updates(guarded))
-    stats = materialize(product_year_stats(receipts, lines))
-    base = materialize(baseline_averages(updates, year_totals(receipts, lines)))
+    stats = materialize(product_year_stats(receipts, lines) if stats is None else stats)
+    totals = year_totals(receipts, lines) if totals is None else totals
+    base = materialize(baseline_averages(updates, totals))
 
     floor = _threshold_floor(updates, stats, base, factor)
     raw = updates.join(F.broadcast(floor), "base_year").where(

@@ -24,6 +24,8 @@ from paysheaf.sources.schemas import PRODUCT_CHANGES
 from paysheaf.sources.tables import TableStore
 
 OUTCOMES = "change_outcomes"
+STATS = "stream_product_sales"
+RECEIPT_YEARS = "stream_receipt_years"
 
 
 def read_change_stream(
@@ -51,6 +53,7 @@ def process_change_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
     receipts = store.read("receipts")
     seen = store.read_appends(OUTCOMES, below=version).select("change_id")
     fresh = catalogue.distinct_changes(batch).join(seen, "change_id", "left_anti")
+    stats, totals = _sales_state(store, receipts, lines, version)
 
     store.write(
         "stream_guarded",
@@ -60,7 +63,9 @@ def process_change_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
     guarded = store.read_version("stream_guarded", version)
     store.write(
         "stream_replay",
-        repricing.repricing_replay(guarded, receipts, lines, order=ARRIVAL_ORDER),
+        repricing.repricing_replay(
+            guarded, receipts, lines, order=ARRIVAL_ORDER, stats=stats, totals=totals
+        ),
         version=version,
     )
     replay = store.read_version("stream_replay", version)
@@ -77,10 +82,32 @@ def process_change_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
             repricing.reprice_lines(lines, breaches, order=ARRIVAL_ORDER),
             version=version,
         )
+        store.write(
+            STATS, repricing.restate_stats(stats, breaches, order=ARRIVAL_ORDER), version=version
+        )
     counts = repricing.repriced_row_counts(lines, breaches)
     store.write(OUTCOMES, change_outcomes(guarded, replay, counts), version=version)
 
 
+def _sales_state(store: TableStore, receipts: DataFrame, lines: DataFrame, version: int):
+    """Per-product sums and year totals as earlier batches left them.
+
+    Computed from the lines once, when the stream starts; afterwards each batch
+    with breaches writes the restated sums, so no batch rescans every line.
+    """
+    if not store.has_version(RECEIPT_YEARS, 0):
+        store.write(RECEIPT_YEARS, repricing.receipt_years(receipts), version=0)
+    years = store.read_version(RECEIPT_YEARS, 0)
+    earlier = [v for v in store.committed(STATS) if v < version]
+    if earlier:
+        stats = store.read_version(STATS, earlier[-1])
+    else:
+        if not store.has_version(STATS, 0):
+            store.write(STATS, repricing.product_year_stats(receipts, lines), version=0)
+        stats = store.read_version(STATS, 0)
+    return stats, repricing.year_totals_from_stats(stats, years)
+
+
 def start_change_stream(
     store: TableStore, changes: DataFrame, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
