@@ -27,7 +27,12 @@ from paysheaf.functions.columns import (
 )
 from paysheaf.operators.lookups import education_matches, service_years, tenure_matches
 from paysheaf.operators.lookups import NO_DATA_FOUND, OK, TOO_MANY_ROWS
-from paysheaf.operators.sales import average_ticket, seller_sales
+from paysheaf.operators.sales import (
+    average_from_groups,
+    average_ticket,
+    seller_groups,
+    seller_sales,
+)
 from paysheaf.sources.schemas import MONEY, RATE, SETTLEMENT_COLUMNS
 
 SKIPPED = "SKIPPED"
@@ -79,8 +84,15 @@ def payroll_frame(
 ) -> DataFrame:
     """Every employee with all intermediate values and the settlement columns."""
     baseline = as_date(as_of).year - 1
-    average = F.broadcast(average_ticket(receipts, lines, baseline).select("average"))
-    sales = seller_sales(receipts, lines, year - 1)
+    if baseline == year - 1:
+        # One pass over the lines gives both the average and the sellers' sales.
+        groups = seller_groups(receipts, lines, baseline)
+        ticket = average_from_groups(groups, baseline)
+        sales = groups.where(F.col("employee_id").isNotNull()).select("employee_id", "sales_exact")
+    else:
+        ticket = average_ticket(receipts, lines, baseline)
+        sales = seller_sales(receipts, lines, year - 1)
+    average = F.broadcast(ticket.select("average"))
 
     staff = service_years(employees, tenure_year).join(sales, "employee_id", "left")
     staff = staff.withColumn(

@@ -93,6 +93,33 @@ def average_ticket_by_year(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def seller_groups(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
+    """Per seller id of ``year``'s receipts, the NULL id included: receipts and sales.
+
+    Summing the groups gives the year's average ticket, and the non-null groups
+    are the sellers' sales, so one pass over the lines serves both.
+    """
+    dated = receipts_in_year(receipts, year).select("receipt_id", "employee_id")
+    joined = dated.join(receipt_totals(lines), "receipt_id", "left")
+    return joined.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("total_sales").alias("sales_exact")
+    )
+
+
+def average_from_groups(groups: DataFrame, year: int) -> DataFrame:
+    """:func:`average_ticket` from :func:`seller_groups` of the same year."""
+    summed = groups.agg(
+        F.sum("sales_exact").alias("total_sales"),
+        F.coalesce(F.sum("receipts"), F.lit(0)).alias("receipts"),
+    )
+    return summed.select(
+        F.lit(year).cast("int").alias("year"),
+        money(F.col("total_sales")).alias("total_sales"),
+        F.col("receipts").cast("bigint").alias("receipts"),
+        ticket_average(F.col("total_sales"), F.col("receipts")).alias("average"),
+    )
+
+
 def seller_sales(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
     """Unrounded sales per non-null seller id in ``year`` (only ids with receipts)."""
     dated = (
