@@ -25,6 +25,7 @@ from paysheaf.functions.columns import (
     percent_of,
     whole_pesos,
 )
+from paysheaf.functions.materialize import materialize
 from paysheaf.operators.lookups import education_matches, service_years, tenure_matches
 from paysheaf.operators.lookups import NO_DATA_FOUND, OK, TOO_MANY_ROWS
 from paysheaf.operators.sales import (
@@ -85,8 +86,9 @@ def payroll_frame(
     """Every employee with all intermediate values and the settlement columns."""
     baseline = as_date(as_of).year - 1
     if baseline == year - 1:
-        # One pass over the lines gives both the average and the sellers' sales.
-        groups = seller_groups(receipts, lines, baseline)
+        # One pass over the lines gives both the average and the sellers' sales;
+        # the groups (one row per seller) are written once so both read them.
+        groups = materialize(seller_groups(receipts, lines, baseline))
         ticket = average_from_groups(groups, baseline)
         sales = groups.where(F.col("employee_id").isNotNull()).select("employee_id", "sales_exact")
     else:
