@@ -1,9 +1,16 @@
-"""Every job that has reference SQL returns exactly what the SQL returns, at sf0.01."""
+"""Every job that has reference SQL returns exactly what the SQL returns.
+
+Checked at sf0.01 and on the odd tables (NULLs, repeated rows and repeated keys).
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from conftest import data_root
+
 from paysheaf.plans import payroll_jobs, product_jobs, sales_reports, stream_jobs
 from paysheaf.plans.oracle_sql import all_sql
 
@@ -23,11 +30,13 @@ def job(name: str):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(all_sql()))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, scale, name):
+    folder = os.path.join(data_root(), scale)
     sql = all_sql()[name]
-    result = job(name)(spark, sf001)
-    expected = duck(sf001).sql(sql)
+    result = job(name)(spark, folder)
+    expected = duck(folder).sql(sql)
     assert result.columns == list(expected.columns), (result.columns, expected.columns)
     ok, why = same_rows(
         [tuple(r) for r in result.collect()], expected.fetchall(), ordered=name in ORDERED
