@@ -35,11 +35,20 @@ INSERT, DELETE, UPDATE = "INSERT", "DELETE", "UPDATE"
 GUARD_COLUMNS = ["change_id", "changed_at", "op", "product_id", "outcome", "error_code"]
 
 
+# Feed ids per bucket of an id-ordered scan: a bucket is one task's window, and
+# the buckets' summaries (ids / 65536 of them) form the one global window.
+ID_BUCKET_BITS = 16
+
+
 def order_bucket(order: Sequence[str]) -> Column:
-    """A coarsening of the order used to split ordered scans across tasks."""
+    """A coarsening of the order used to split ordered scans across tasks.
+
+    Feed order is bucketed by the hour of the change (at most 8,784 buckets a
+    year per key); arrival order by blocks of 65,536 consecutive change ids.
+    """
     if order[0] == "changed_at":
         return F.date_trunc("hour", F.col("changed_at"))
-    return F.shiftright(F.col(order[0]), 12)
+    return F.shiftright(F.col(order[0]), ID_BUCKET_BITS)
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
