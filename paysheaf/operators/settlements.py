@@ -42,6 +42,22 @@ def upsert_settlements(
     )
 
 
+def merge_period(target: DataFrame, updates: DataFrame, year: int, month: int) -> DataFrame:
+    """Only the rows of period (year, month) after the upsert of ``updates``.
+
+    The other periods are unchanged by an upsert of one period, so a
+    partitioned table only needs this period replaced.
+    """
+    in_period = (F.col("year") == year) & (F.col("month") == month)
+    new_rows = updates.select(*SETTLEMENT_COLUMNS).where(in_period)
+    kept = (
+        target.select(*SETTLEMENT_COLUMNS)
+        .where(in_period)
+        .join(new_rows.select(*SETTLEMENT_KEY), SETTLEMENT_KEY, "left_anti")
+    )
+    return kept.select(*SETTLEMENT_COLUMNS).unionByName(new_rows)
+
+
 def upsert_counts(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows inserted, updated, matched unchanged and kept by one upsert, per period."""
     new_rows = updates.select(*SETTLEMENT_COLUMNS).withColumn("_new", F.lit(True))

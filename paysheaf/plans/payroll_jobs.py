@@ -3,10 +3,11 @@
 :func:`run_monthly_payroll` is the production job.  It computes the payroll
 frame once (the average ticket is one aggregate per run) and writes it as a
 table, so the error log and the settlements are both derived from the same
-materialised rows.  It then appends the numbered errors and writes the merged
-settlements as a new version partitioned by period.  Each write is keyed by the
-run number: rerunning a run that already committed a table skips that table, so
-a restart after a stop resumes where the run stopped.
+materialised rows.  It then appends the numbered errors and replaces the run's
+period in the period-partitioned settlements table; other periods are not
+rewritten.  Each write is keyed by the run number: rerunning a run that already
+committed a step skips or re-applies that step, so a restart after a stop
+resumes where the run stopped.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysheaf.operators import errors, lookups, payroll
-from paysheaf.operators.settlements import upsert_counts, upsert_settlements
+from paysheaf.operators.settlements import merge_period, upsert_counts
 from paysheaf.plans.common import (
     AS_OF,
     PAY_MONTH,
@@ -46,8 +47,11 @@ def _frame(t, year=PAY_YEAR, month=PAY_MONTH, as_of=AS_OF, tenure_year=TENURE_YE
     )
 
 
+PERIOD = ["year", "month"]
+
+
 def _next_run(store: TableStore) -> int:
-    done = store.committed("error_log") + store.committed("settlements")
+    done = store.committed("error_log") + store.committed("settlements_applied")
     return (max(done) + 1) if done else 1
 
 
@@ -89,15 +93,16 @@ def run_monthly_payroll(
             errors.error_candidates(frame), store.read_log("error_log")
         )
         store.append("error_log", numbered, version=run_id)
-    if not store.has_version("settlements", run_id):
-        updates = payroll.compute_payroll(errors.storable_settlements(frame))
-        merged = upsert_settlements(store.read("settlements"), updates, period=(year, month))
-        store.write("settlements", merged, version=run_id, partition_by=["year", "month"])
+    store.ensure_partitioned("settlements", PERIOD)
+    updates = payroll.compute_payroll(errors.storable_settlements(frame))
+    period = merge_period(store.read_partitioned("settlements"), updates, year, month)
+    store.replace_partitions("settlements", period, PERIOD, version=run_id)
     return run_id
 
 
 def settlements_of(store: TableStore) -> DataFrame:
-    return store.read("settlements").select(*SETTLEMENT_COLUMNS)
+    store.ensure_partitioned("settlements", PERIOD)
+    return store.read_partitioned("settlements").select(*SETTLEMENT_COLUMNS)
 
 
 def backfill_payroll_year(
@@ -223,8 +228,9 @@ def upsert_settlements_job(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     frame = _frame(t, month=UPSERT_MONTH, as_of=UPSERT_AS_OF)
     updates = payroll.compute_payroll(errors.storable_settlements(frame))
-    merged = upsert_settlements(t.settlements, updates, period=(PAY_YEAR, UPSERT_MONTH))
-    store.write("settlements", merged, partition_by=["year", "month"])
+    store.ensure_partitioned("settlements", PERIOD)
+    period = merge_period(store.read_partitioned("settlements"), updates, PAY_YEAR, UPSERT_MONTH)
+    store.replace_partitions("settlements", period, PERIOD, version=1)
     return settlements_of(store)
 
 

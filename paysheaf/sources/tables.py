@@ -11,6 +11,11 @@ current and a rerun simply writes a higher version.  Append-only tables (the
 error log) keep one committed directory per append and are read as their union.
 Versions can also be keyed explicitly (a streaming batch id), which makes a
 replayed micro-batch a no-op.
+
+Tables that are updated one partition at a time (settlements, by period) keep a
+single live partitioned directory instead: a step commits its partitions as a
+staged version and then swaps just those partitions in, so a monthly run writes
+one period, not the whole history.
 """
 
 from __future__ import annotations
@@ -170,6 +175,45 @@ class TableStore:
         writer.parquet(self._version_path(name, version))
         return version
 
+    # Partitioned tables: one live directory whose partitions are replaced one by one.
+
+    def _live_path(self, name: str) -> str:
+        return f"{self.root}/{name}/live"
+
+    def ensure_partitioned(self, name: str, partition_by: list[str]) -> None:
+        """Create the live partitioned copy of a seed table, once per store."""
+        if self._exists(f"{self._live_path(name)}/_SUCCESS"):
+            return
+        seed = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.seed_folder, name))
+        seed.write.mode("overwrite").partitionBy(*partition_by).parquet(self._live_path(name))
+
+    def read_partitioned(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._live_path(name))
+
+    def replace_partitions(
+        self, name: str, df: DataFrame, partition_by: list[str], version: int
+    ) -> None:
+        """Replace the partitions that ``df`` covers, keeping every other partition.
+
+        ``df`` is first committed as a staged version; the partitions are then
+        overwritten from that copy (Spark's dynamic partition overwrite).  A
+        replay of the same version re-applies the staged copy, so it is
+        idempotent and never recomputes from a half-replaced table.
+        """
+        staged = f"{name}_staged"
+        applied = f"{name}_applied"
+        if self.has_version(applied, version):
+            return
+        self.write(staged, df, version=version)
+        (
+            self.read_version(staged, version)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self._live_path(name))
+        )
+        self.write(applied, self.spark.range(0), version=version)
+
     def append(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Append ``df`` to an append-only table (read with :meth:`read_log`)."""
         return self.write(name, df, version=version)

@@ -14,7 +14,7 @@ from decimal import Decimal as D
 import pytest
 
 from paysheaf.operators import catalogue, errors, payroll, repricing, sales
-from paysheaf.operators.settlements import upsert_settlements
+from paysheaf.operators.settlements import merge_period, upsert_settlements
 from paysheaf.plans.payroll_jobs import run_monthly_payroll, settlements_of
 from paysheaf.sources import schemas
 from paysheaf.sources.tables import TableStore
@@ -189,6 +189,9 @@ def test_upsert_is_idempotent_and_keeps_other_rows(spark, fixture):
     assert sorted(once.collect()) == sorted(twice.collect())
     scoped = upsert_settlements(stale, updates, period=(2024, 6))
     assert sorted(scoped.collect()) == sorted(once.collect())
+    period = merge_period(stale, updates, 2024, 6)
+    rest = stale.where("NOT (year = 2024 AND month = 6)")
+    assert sorted(period.unionByName(rest).collect()) == sorted(once.collect())
     assert once.count() == 9
     keys = {(r.year, r.month, r.employee_id): r for r in once.collect()}
     assert keys[(2024, 6, "E1")].total_earnings == D(532522)
