@@ -12,6 +12,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysheaf.operators import catalogue, errors, payroll, repricing, sales
 from paysheaf.operators.settlements import merge_period, upsert_settlements
@@ -278,3 +279,24 @@ def test_price_history_and_late_changes(spark, fixture):
     late = catalogue.late_product_changes(late_feed).collect()
     assert [(r.change_id, r.seen_after) for r in late] == [(10, ts(f"{SATURDAY} 09:01:00"))]
     assert late[0].lateness_us == int((ts(f"{SATURDAY} 09:01:00") - ts(f"{MONDAY} 08:00:00")).total_seconds() * 1e6)
+
+
+def test_backfill_resumes_after_a_stop(spark, fixture, tmp_path):
+    from paysheaf.plans.payroll_jobs import backfill_payroll_year
+
+    seed = tmp_path / "seed"
+    for name, df in fixture.items():
+        df.write.parquet(str(seed / f"{name}.parquet"))
+    clean = TableStore(spark, str(tmp_path / "clean"), seed_folder=str(seed))
+    backfill_payroll_year(clean, as_of=MONDAY)
+    expected = sorted(settlements_of(clean).collect())
+    assert len(expected) == 7 * 12
+
+    stopped = TableStore(spark, str(tmp_path / "stopped"), seed_folder=str(seed))
+    backfill_payroll_year(stopped, as_of=MONDAY, months=range(1, 6))
+    # A stop between staging June and swapping it in: the staged copy is committed only.
+    june = stopped.read_version("payroll_frame", 1).withColumn("month", F.lit(6))
+    stopped.write("settlements_staged", payroll.compute_payroll(june), version=6)
+    backfill_payroll_year(stopped, as_of=MONDAY)
+    assert sorted(settlements_of(stopped).collect()) == expected
+    assert stopped.read_appends("error_log").count() == clean.read_appends("error_log").count() == 48
