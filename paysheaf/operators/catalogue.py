@@ -51,13 +51,28 @@ def order_bucket(order: Sequence[str]) -> Column:
     return F.shiftright(F.col(order[0]), ID_BUCKET_BITS)
 
 
+def _message() -> Column:
+    """Message of the blocking rule, by error code."""
+    return (
+        F.when(
+            F.col("error_code") == INSERT_BLOCKED,
+            F.lit("products are protected from inserts Monday to Friday"),
+        )
+        .when(F.col("error_code") == DELETE_BLOCKED, F.lit("products cannot be deleted Monday to Friday"))
+        .otherwise(F.lit("the product already exists"))
+    )
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change id; copies are combined map-side before the shuffle."""
     return changes.dropDuplicates(["change_id"])
 
 
 def guard_product_changes(
-    products: DataFrame, changes: DataFrame, order: Sequence[str] = FEED_ORDER
+    products: DataFrame,
+    changes: DataFrame,
+    order: Sequence[str] = FEED_ORDER,
+    strict: bool = False,
 ) -> DataFrame:
     """Label each distinct change ``applied``, ``rejected`` or ``noop``.
 
@@ -65,6 +80,8 @@ def guard_product_changes(
     products are rejected (-20500); a weekend insert of an existing product is
     rejected (-1); deletes and updates of missing products are noops.  Keeps the
     payload columns (``description``, ``unit_price``) for the later steps.
+    With ``strict`` a rejected change fails the job with its code and message,
+    as a blocking trigger would, instead of being labelled.
     """
     distinct = distinct_changes(changes)
     weekend = ~is_weekday(F.col("changed_at"))
@@ -95,7 +112,7 @@ def guard_product_changes(
         .when((op == DELETE) & exists & weekday, F.lit(DELETE_BLOCKED))
         .cast("int")
     )
-    return joined.select(
+    guarded = joined.select(
         "change_id",
         "changed_at",
         "op",
@@ -105,6 +122,17 @@ def guard_product_changes(
         "description",
         "unit_price",
     )
+    if not strict:
+        return guarded
+    failure = F.raise_error(
+        F.concat(
+            F.lit("change "), F.col("change_id").cast("string"), F.lit(" rejected with "),
+            F.col("error_code").cast("string"), F.lit(": "), _message(),
+        )
+    )
+    return guarded.withColumn(
+        "outcome", F.when(F.col("outcome") == REJECTED, failure.cast("string")).otherwise(F.col("outcome"))
+    )
 
 
 def apply_product_changes(

@@ -300,3 +300,14 @@ def test_backfill_resumes_after_a_stop(spark, fixture, tmp_path):
     backfill_payroll_year(stopped, as_of=MONDAY)
     assert sorted(settlements_of(stopped).collect()) == expected
     assert stopped.read_appends("error_log").count() == clean.read_appends("error_log").count() == 48
+
+
+def test_strict_guard_fails_on_a_blocked_change(fixture):
+    strict = catalogue.guard_product_changes(
+        fixture["products"], fixture["product_changes"], strict=True
+    )
+    with pytest.raises(Exception, match="rejected with -2050[01]"):
+        strict.collect()
+    weekend_only = fixture["product_changes"].where("change_id >= 8")
+    rows = catalogue.guard_product_changes(fixture["products"], weekend_only, strict=True).collect()
+    assert sorted(r.outcome for r in rows) == ["applied", "applied"]
