@@ -20,6 +20,7 @@ def product_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     feed = changes.read_change_stream(spark, folder)
     query = changes.start_change_stream(store, feed, f"{store.root}/_checkpoints/changes")
     query.awaitTermination()
+    changes.compact_lines(store)
     return changes.change_stream_outcomes(store).select(*OUTCOME_COLUMNS)
 
 

@@ -6,6 +6,12 @@ batches left, with the same operators as the batch job, ordered by
 ``change_id`` instead of ``(changed_at, change_id)``.  Change ids seen in an
 earlier batch are ignored, so redeliveries count once.
 
+After every micro-batch the catalogue is written as a new version, and the
+receipt lines as a merge-on-read delta: one price per repriced product, which
+readers apply to the input lines (:func:`current_lines`), so a batch writes what
+it changed, never the whole lines table; :func:`compact_lines` writes them out
+in full.  The per-product sales sums behind the average are kept as state too.
+
 Exactly once: ``foreachBatch`` may replay a batch after a failure.  Every table
 a batch writes is versioned by its batch id and each step reads the versions
 *below* it, so a replayed batch recomputes the same result from the same input
@@ -16,14 +22,19 @@ the source progress.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paysheaf.functions.materialize import broadcast_if_small
+
 from paysheaf.operators import catalogue, repricing
 from paysheaf.operators.catalogue import ARRIVAL_ORDER
-from paysheaf.sources.schemas import PRODUCT_CHANGES
+from paysheaf.sources.schemas import MONEY, PRODUCT_CHANGES
 from paysheaf.sources.tables import TableStore
 
 OUTCOMES = "change_outcomes"
+LINE_PRICES = "stream_line_prices"
+COMPACTED_LINES = "stream_receipt_lines"
 STATS = "stream_product_sales"
 RECEIPT_YEARS = "stream_receipt_years"
 
@@ -49,7 +60,7 @@ def process_change_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
     if store.has_version(OUTCOMES, version):
         return
     products = store.read_before("products", version)
-    lines = store.read_before("receipt_lines", version)
+    lines = store.read("receipt_lines")
     receipts = store.read("receipts")
     seen = store.read_appends(OUTCOMES, below=version).select("change_id")
     fresh = catalogue.distinct_changes(batch).join(seen, "change_id", "left_anti")
@@ -77,11 +88,12 @@ def process_change_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
         version=version,
     )
     if not breaches.isEmpty():
-        store.write(
-            "receipt_lines",
-            repricing.reprice_lines(lines, breaches, order=ARRIVAL_ORDER),
-            version=version,
+        batch_prices = repricing.last_breach_prices(breaches, ARRIVAL_ORDER).withColumnRenamed(
+            "_new_price", "unit_price"
         )
+        earlier = _line_prices_before(store, version)
+        kept = earlier.join(batch_prices.select("product_id"), "product_id", "left_anti")
+        store.write(LINE_PRICES, kept.unionByName(batch_prices), version=version)
         store.write(
             STATS, repricing.restate_stats(stats, breaches, order=ARRIVAL_ORDER), version=version
         )
@@ -89,6 +101,44 @@ def process_change_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
     store.write(OUTCOMES, change_outcomes(guarded, replay, counts), version=version)
 
 
+def _line_prices_before(store: TableStore, version: int) -> DataFrame:
+    earlier = [v for v in store.committed(LINE_PRICES) if v < version]
+    if earlier:
+        return store.read_version(LINE_PRICES, earlier[-1])
+    return store.spark.createDataFrame([], "product_id bigint, unit_price decimal(18,2)")
+
+
+def current_lines(store: TableStore) -> DataFrame:
+    """The receipt lines as the processed changes left them.
+
+    The lines are stored merge-on-read: the input lines plus one price per
+    repriced product (its last breach so far), written after every micro-batch
+    that repriced anything.  Reading applies the prices.
+    """
+    lines = store.read("receipt_lines")
+    versions = store.committed(LINE_PRICES)
+    if not versions:
+        return lines
+    prices = store.read_version(LINE_PRICES, versions[-1]).select(
+        "product_id", F.col("unit_price").alias("_new_price")
+    )
+    prices = broadcast_if_small(prices)
+    joined = lines.join(prices, "product_id", "left")
+    return joined.select(
+        "receipt_id",
+        "product_id",
+        "quantity",
+        F.when(F.col("_new_price").isNotNull(), (F.col("quantity") * F.col("_new_price")).cast(MONEY))
+        .otherwise(F.col("line_total"))
+        .alias("line_total"),
+    )
+
+
+def compact_lines(store: TableStore) -> int:
+    """Write the current receipt lines as a full table version (a maintenance step)."""
+    return store.write(COMPACTED_LINES, current_lines(store))
+
+
 def _sales_state(store: TableStore, receipts: DataFrame, lines: DataFrame, version: int):
     """Per-product sums and year totals as earlier batches left them.
 

@@ -188,7 +188,7 @@ def test_stream_survives_restart_and_matches_arrival_order(spark, folder):
     ok, why = same_rows([tuple(r) for r in got.collect()], expected)
     assert ok, why
 
-    final_lines = store.read("receipt_lines").collect()
+    final_lines = change_stream.current_lines(store).collect()
     _, current = bf.replay(expected_guard, d["receipts"], d["receipt_lines"])
     ok, why = same_rows(
         [tuple(r) for r in final_lines],
