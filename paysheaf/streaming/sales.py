@@ -5,9 +5,10 @@ are matched with a stream-stream inner join on ``receipt_id`` with no
 watermark: Spark keeps both sides in its state store (partitioned by receipt id
 and checkpointed) and emits each (receipt, line) pair once, when the second of
 the two arrives.  Receipts also feed the receipt count directly.  The union of
-both event kinds is folded per micro-batch into a result table keyed by the
-rollup keys; the result is versioned by batch id, so a replayed batch is a
-no-op and a restart neither loses nor double counts rows.
+both event kinds is folded per micro-batch into per-key totals that are
+appended to the result table under the batch id, so a batch writes only the
+keys it touched, a replayed batch is a no-op and a restart neither loses nor
+double counts rows.  Reading the result folds the appended totals by key.
 """
 
 from __future__ import annotations
@@ -74,14 +75,8 @@ def _fold(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merge_sales_batch(
     store: TableStore, table: str, keys: Sequence[str], batch: DataFrame, batch_id: int
 ) -> None:
-    version = batch_id + 1
-    if store.has_version(table, version):
-        return
-    delta = _fold(batch, keys)
-    earlier = [v for v in store.committed(table) if v < version]
-    if earlier:
-        delta = _fold(store.read_version(table, earlier[-1]).unionByName(delta), keys)
-    store.write(table, delta, version=version)
+    """Append the batch's per-key totals; a replayed batch id writes nothing."""
+    store.write(table, _fold(batch, keys), version=batch_id + 1)
 
 
 def start_sales_stream(
@@ -103,10 +98,10 @@ def start_sales_stream(
 
 
 def current_rollup(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame | None:
-    versions = store.committed(table)
-    if not versions:
+    """The rollup so far: the committed per-batch totals folded by key."""
+    if not store.committed(table):
         return None
-    return store.read_version(table, versions[-1])
+    return _fold(store.read_appends(table), keys)
 
 
 def average_ticket_view(state: DataFrame) -> DataFrame:
