@@ -70,13 +70,9 @@ def _guarded(t) -> DataFrame:
     return catalogue.guard_product_changes(t.products, t.product_changes)
 
 
-def _guarded_once(t) -> DataFrame:
-    """The guarded feed, computed once for jobs that read it in several steps."""
-    return materialize(_guarded(t))
-
-
 def _replay(t) -> DataFrame:
-    return repricing.repricing_replay(_guarded_once(t), t.receipts, t.receipt_lines)
+    # The replay materializes the applied updates, so the guard runs once.
+    return repricing.repricing_replay(_guarded(t), t.receipts, t.receipt_lines)
 
 
 # Jobs taking (spark, folder) -------------------------------------------------
@@ -162,7 +158,7 @@ def payroll_after_product_changes(spark: SparkSession, folder: str) -> DataFrame
     """Payroll computed on the lines as the feed repriced them before ``as_of``."""
     t = tables(spark, folder)
     before = t.product_changes.where(F.col("changed_at") < F.lit(AS_OF).cast("timestamp_ntz"))
-    guarded = materialize(catalogue.guard_product_changes(t.products, before))
+    guarded = catalogue.guard_product_changes(t.products, before)
     replay = repricing.repricing_replay(guarded, t.receipts, t.receipt_lines)
     repriced = materialize(
         repricing.reprice_lines(t.receipt_lines, repricing.price_breaches_ordered(replay))
