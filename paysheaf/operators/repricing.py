@@ -567,3 +567,33 @@ def repricing_impact_by_year(
         money(F.col("sales_after")).alias("sales_after"),
         F.col("lines_repriced").cast("bigint").alias("lines_repriced"),
     )
+
+
+def breach_exposure(
+    products: DataFrame,
+    receipts: DataFrame,
+    lines: DataFrame,
+    year: int,
+    factor: Decimal = PRICE_FACTOR,
+) -> DataFrame:
+    """Per catalogue product: the price above which an update would reprice now.
+
+    ``threshold = average * factor`` with the average receipt of ``year`` on the
+    current lines; ``headroom`` is how far the current price is below it
+    (negative when it is already above); ``lines`` is what a breach would
+    rewrite (every line of the product, of any year and receipt).
+    """
+    from paysheaf.operators.sales import average_ticket
+
+    average = F.broadcast(average_ticket(receipts, lines, year).select("average"))
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    joined = products.join(counts, "product_id", "left").crossJoin(average)
+    threshold = (F.col("average") * F.lit(factor)).cast("decimal(20,1)")
+    return joined.select(
+        "product_id",
+        "unit_price",
+        "average",
+        threshold.alias("threshold"),
+        (threshold - F.col("unit_price")).cast("decimal(21,2)").alias("headroom"),
+        F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+    )

@@ -509,6 +509,21 @@ compared AS (
 SELECT * FROM compared WHERE changed_columns <> ''"""
 
 
+BREACH_EXPOSURE_SQL = f"""WITH {_RECEIPT_TOTALS},
+b AS (
+    SELECT count(*) AS n, sum(t.total) AS s
+    FROM receipts r LEFT JOIN receipt_totals t USING (receipt_id)
+    WHERE {_in_year("r.receipt_ts", 2023)}
+),
+a AS (SELECT {_average("s", "n")} AS average FROM b),
+c AS (SELECT product_id, count(*) AS n FROM receipt_lines GROUP BY product_id)
+SELECT p.product_id, p.unit_price, a.average,
+       CAST(a.average * 1.1 AS DECIMAL(20,1)) AS threshold,
+       CAST(CAST(a.average * 1.1 AS DECIMAL(20,1)) - p.unit_price AS DECIMAL(21,2)) AS headroom,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS lines
+FROM products p LEFT JOIN c ON p.product_id = c.product_id CROSS JOIN a"""
+
+
 def all_sql() -> dict[str, str]:
     """Every reference query by job name."""
     return {

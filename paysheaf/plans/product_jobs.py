@@ -164,3 +164,9 @@ def payroll_after_product_changes(spark: SparkSession, folder: str) -> DataFrame
         repricing.reprice_lines(t.receipt_lines, repricing.price_breaches_ordered(replay))
     )
     return payroll.compute_payroll(_frame(t, lines=repriced))
+
+
+def breach_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How close every catalogue price is to repricing its lines, against the 2023 average."""
+    t = tables(spark, folder)
+    return repricing.breach_exposure(t.products, t.receipts, t.receipt_lines, SALES_YEAR)
