@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, for DuckDB over the input tables as views.
+"""SQL oracles for the jobs, for DuckDB over the input tables as views.
 
 Each ``<NAME>_SQL`` constant states in plain SQL what the job of that name
 returns, with the job's default parameters, and the tests compare the two.
@@ -525,7 +525,7 @@ FROM products p LEFT JOIN c ON p.product_id = c.product_id CROSS JOIN a"""
 
 
 def all_sql() -> dict[str, str]:
-    """Every reference query by job name."""
+    """Every SQL oracle by job name."""
     return {
         name[: -len("_SQL")].lower(): value
         for name, value in globals().items()

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL returns.
+"""Every job that has an SQL oracle returns exactly what the SQL returns.
 
 Checked at sf0.01 and on the odd tables (NULLs, repeated rows and repeated keys).
 """
@@ -32,7 +32,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(all_sql()))
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_sql_oracle(spark, scale, name):
     folder = os.path.join(data_root(), scale)
     sql = all_sql()[name]
     result = job(name)(spark, folder)
