@@ -26,7 +26,7 @@ from paysheaf.functions.columns import (
     INSERT_BLOCKED,
     is_weekday,
 )
-from paysheaf.functions.materialize import broadcast_if_small
+from paysheaf.functions.joins import split_join
 from paysheaf.functions.scans import carry_previous
 
 FEED_ORDER = ("changed_at", "change_id")
@@ -94,8 +94,8 @@ def guard_product_changes(
     scanned = carry_previous(
         marked, "_mark", list(order), order_bucket(order), keys=["product_id"], out="_before"
     )
-    initial = broadcast_if_small(products.select("product_id", F.lit(True).alias("_initial")))
-    joined = scanned.join(initial, "product_id", "left")
+    initial = products.select("product_id", F.lit(True).alias("_initial"))
+    joined = split_join(scanned, initial, "product_id", "left")
     exists = F.coalesce(F.col("_before"), F.col("_initial"), F.lit(False))
     weekday = is_weekday(F.col("changed_at"))
     outcome = (

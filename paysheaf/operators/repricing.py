@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysheaf.functions.columns import PRICE_FACTOR, exceeds, money, ticket_average
+from paysheaf.functions.joins import split_join
 from paysheaf.functions.materialize import broadcast_if_small, materialize
 from paysheaf.functions.scans import carry_previous, number_rows
 from paysheaf.operators.catalogue import APPLIED, FEED_ORDER, UPDATE, order_bucket
@@ -500,12 +501,11 @@ def reprice_lines(
     """Every line, with breached products revalued at their last breaching price.
 
     The breached-product table has one row per product: it is broadcast after
-    a row count proves it small, so the hot product of the lines never meets a
-    shuffle; beyond the bound it is a shuffle join whose skewed big side
-    adaptive execution splits.
+    a row count proves it small; beyond the bound the join is split so that
+    hot products are joined by broadcast and only the rest are shuffled.
     """
-    prices = broadcast_if_small(materialize(last_breach_prices(breaches, order)))
-    joined = lines.join(prices, "product_id", "left")
+    prices = materialize(last_breach_prices(breaches, order))
+    joined = split_join(lines, prices, "product_id", "left")
     return joined.select(
         "receipt_id",
         "product_id",
@@ -520,9 +520,9 @@ def reprice_lines(
 
 def repriced_row_counts(lines: DataFrame, breaches: DataFrame) -> DataFrame:
     """Lines rewritten by each breach: all lines of its product, 0 if none."""
-    breached = broadcast_if_small(materialize(breaches.select("product_id").distinct()))
+    breached = materialize(breaches.select("product_id").distinct())
     counts = (
-        lines.join(breached, "product_id", "left_semi")
+        split_join(lines, breached, "product_id", "left_semi")
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_lines"))
     )
@@ -538,8 +538,8 @@ def repricing_impact_by_year(
     receipts: DataFrame, lines: DataFrame, breaches: DataFrame
 ) -> DataFrame:
     """Per dated year: sales before and after repricing and the lines rewritten."""
-    prices = broadcast_if_small(materialize(last_breach_prices(breaches)))
-    compared = lines.join(prices, "product_id", "left").select(
+    prices = materialize(last_breach_prices(breaches))
+    compared = split_join(lines, prices, "product_id", "left").select(
         "receipt_id",
         F.col("line_total").alias("_before"),
         F.when(

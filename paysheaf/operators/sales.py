@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysheaf.functions.columns import in_calendar_year, money, ticket_average, whole_pesos
-from paysheaf.functions.materialize import broadcast_if_small
+from paysheaf.functions.joins import split_join
 from paysheaf.sources.schemas import MONEY
 
 
@@ -194,14 +194,12 @@ def sales_data_quality_by_year(
 
     The NULL year collects receipts without a timestamp and lines whose receipt
     id is in no receipt.  The catalogue ids are broadcast when a count proves
-    them small, so the hot product of the lines is not shuffled to one task;
-    otherwise adaptive execution splits the skewed side of the join.
+    them small; otherwise the join is split so that hot products are joined by
+    broadcast and never shuffled to one task.
     """
-    known_products = broadcast_if_small(
-        products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    )
+    known_products = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     per_receipt = (
-        lines.join(known_products, "product_id", "left")
+        split_join(lines, known_products, "product_id", "left")
         .groupBy("receipt_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),

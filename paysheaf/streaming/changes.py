@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysheaf.functions.materialize import broadcast_if_small
+from paysheaf.functions.joins import split_join
 
 from paysheaf.operators import catalogue, repricing
 from paysheaf.operators.catalogue import ARRIVAL_ORDER
@@ -122,8 +122,7 @@ def current_lines(store: TableStore) -> DataFrame:
     prices = store.read_version(LINE_PRICES, versions[-1]).select(
         "product_id", F.col("unit_price").alias("_new_price")
     )
-    prices = broadcast_if_small(prices)
-    joined = lines.join(prices, "product_id", "left")
+    joined = split_join(lines, prices, "product_id", "left")
     return joined.select(
         "receipt_id",
         "product_id",
