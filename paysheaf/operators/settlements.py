@@ -76,7 +76,6 @@ def upsert_counts(target: DataFrame, updates: DataFrame) -> DataFrame:
         F.count(F.when(new & ~old, 1)).alias("inserted"),
         F.count(F.when(new & old & ~same, 1)).alias("updated"),
         F.count(F.when(new & old & same, 1)).alias("unchanged"),
-        F.count(F.when(~new & old, 1)).alias("kept_in_period"),
     )
     kept_total = joined.agg(F.count(F.when(~new & old, 1)).alias("kept"))
     result = periods.join(counted, ["year", "month"], "left").crossJoin(kept_total)
