@@ -190,26 +190,26 @@ def _threshold_floor(
     )
 
 
-def _cents(value) -> int:
-    return int((Decimal(value) * 100).to_integral_value())
-
-
-def _round_half_away(numerator: int, denominator: int) -> int:
-    quotient, remainder = divmod(abs(numerator), denominator)
-    if 2 * remainder >= denominator:
-        quotient += 1
-    return -quotient if numerator < 0 else quotient
-
-
 def _walk(factor: Decimal):
     """The ordered walk over candidate updates, one chunk after another in a task.
 
     Each chunk starts from the state given on its rows: per baseline year the
     sums ``S``, ``C``, ``N`` at the chunk start, and per product the price of its
-    last breach in earlier chunks (``start_price``), if any.
+    last breach in earlier chunks (``start_price``), if any.  Everything the
+    walk calls is defined inside it, so the function is shipped to the Python
+    workers whole and they need nothing but the standard library and pandas.
     """
     factor_num, factor_den = Decimal(factor).as_integer_ratio()
 
+    def _cents(value) -> int:
+        return int((Decimal(value) * 100).to_integral_value())
+
+    def _round_half_away(numerator: int, denominator: int) -> int:
+        quotient, remainder = divmod(abs(numerator), denominator)
+        if 2 * remainder >= denominator:
+            quotient += 1
+        return -quotient if numerator < 0 else quotient
+
     def average(year: dict) -> int | None:
         if year["N"] == 0:
             return 0
