@@ -25,3 +25,24 @@ def test_payroll_plan_has_no_python(spark, sf001):
     text = plan(payroll_jobs.compute_payroll(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in text
+
+
+def test_repricing_walk_ships_without_the_package(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from decimal import Decimal
+
+    from pyspark import cloudpickle
+
+    from paysheaf.operators.repricing import _walk
+
+    shipped = tmp_path / "walk.pickle"
+    shipped.write_bytes(cloudpickle.dumps(_walk(Decimal("1.1"))))
+    # Load it where the package cannot be imported, as a Python worker would.
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    check = (
+        "import pickle, sys; pickle.loads(open(sys.argv[1], 'rb').read()); "
+        "assert not any(m.startswith('paysheaf') for m in sys.modules)"
+    )
+    subprocess.run([sys.executable, "-c", check, str(shipped)], cwd=tmp_path, env=env, check=True)
