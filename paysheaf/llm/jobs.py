@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysheaf.llm.licenses import scan_licenses
 from paysheaf.llm.personal_data import find_personal_data
+from paysheaf.llm.phrase_dedup import remove_recurring_passages
 from paysheaf.llm.quality_model import score_quality
 from paysheaf.llm.quality_rules import quality_report
+from paysheaf.llm.substring_dedup import remove_repeated_strings
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +34,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document."""
     return find_personal_data(table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once strings of 100 bytes seen earlier are gone."""
+    return remove_repeated_strings(table(spark, folder, "documents")).drop("kept")
+
+
+def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of 50 words from earlier documents are gone."""
+    return remove_recurring_passages(table(spark, folder, "documents")).drop("kept")

@@ -154,10 +154,8 @@ def train_on(docs: DataFrame, max_documents: int) -> CandidateModel:
             label = any(k == kind and s < end and start < e for s, k, e in known)
             yield ([*describe(text, start, kind, end), float(label)],)
 
-    sample = (
-        docs.where("text IS NOT NULL").select("doc_id", "text")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select("text")
-    )
+    chosen = docs.where("text IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").limit(max_documents)
     rows = map_rows(sample, examples, "example array<double>").toPandas()["example"].tolist()
     table = np.array(rows, dtype=float) if rows else np.zeros((0, 11 + len(CONTEXT)))
     return fit_candidate_model(table[:, :-1], table[:, -1])
