@@ -40,22 +40,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of ``values[start:end]`` for each pair."""
-    size = len(values)
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum(values * powers(_BASE, size), out=sums[1:])
-    scaled = (sums[ends] - sums[starts]) * powers(_INVERSE, size + 1)[starts]
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any run of ``values`` follows."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs from ``starts`` up to ``ends``, from running sums."""
+    scaled = (sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts]
     return mix(scaled + (ends - starts).astype(np.uint64))
 
 
+def all_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` values; none if there are fewer."""
+    count = max(0, len(sums) - length)
+    scaled = (sums[length:] - sums[:count]) * powers(_INVERSE, count)
+    return mix(scaled + np.uint64(length))
+
+
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all runs of ``length`` consecutive values; none if there are fewer."""
-    count = len(values) - length + 1
-    if count <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    starts = np.arange(count)
-    return range_hashes(values, starts, starts + length)
+    return all_hashes(running_sums(values), length)
 
 
 def byte_values(data: bytes) -> np.ndarray:
@@ -74,14 +80,14 @@ def word_hashes(data: bytes, in_word: np.ndarray = PRINTED) -> np.ndarray:
     """A 64-bit hash of every word."""
     starts, ends = word_spans(data, in_word)
     if len(data) <= 2 * PIECE:
-        return range_hashes(byte_values(data), starts, ends)
+        return range_hashes(running_sums(byte_values(data)), starts, ends)
     parts, first = [], 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + PIECE)))
         piece = data[starts[first] : ends[last - 1]]
         parts.append(
             range_hashes(
-                byte_values(piece), starts[first:last] - starts[first], ends[first:last] - starts[first]
+                running_sums(byte_values(piece)), starts[first:last] - starts[first], ends[first:last] - starts[first]
             )
         )
         first = last

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paysheaf.llm.arrow import map_rows
 from paysheaf.llm.hashing import byte_values
-from paysheaf.llm.windows import keyed, real_id, repeated_windows
+from paysheaf.llm.windows import keyed, packed, real_id, repeated_windows, unpacked
 
 
 def merged(ranges: list[int]) -> list[tuple[int, int]]:
@@ -41,14 +41,14 @@ def cut(body: bytes, ranges: list[tuple[int, int]]) -> bytes:
 
 
 def repeated_ranges(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """``keyed`` documents with the packed ranges of bytes that occurred before."""
+    """``packed`` documents with the ranges of bytes that occurred before, as ``merged`` reads them."""
     runs = repeated_windows(docs, byte_values, length, anchor)
-    packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("start") + F.col("count") + F.lit(length - 1)
-    ranges = runs.groupBy("doc", "tag").agg(F.collect_set(packed).alias("ranges"))
-    return docs.join(ranges, ["doc", "tag"], "left")
+    span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("start") + F.col("count") + F.lit(length - 1)
+    ranges = runs.groupBy("doc", "tag").agg(F.collect_set(span).alias("ranges"))
+    return packed(docs).join(ranges, ["doc", "tag"], "left")
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 100, anchor: int = 24) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 100, anchor: int = 12) -> DataFrame:
     """What is left of every document without strings of ``length`` bytes seen earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one.
@@ -58,12 +58,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, anchor: int = 24
     texts of one doc_id are ordered by a hash.
     """
 
-    def remove(doc_id: int, body: bytes, ranges: list[int] | None) -> list[tuple]:
+    def remove(doc_id: int, size: int, body: bytes, ranges: list[int] | None) -> list[tuple]:
+        body = unpacked(size, body)
         spans = merged(ranges or [])
         kept = cut(body, spans)
         return [(doc_id, len(body), len(body) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept)]
 
-    rows = repeated_ranges(keyed(docs), length, anchor).select(real_id(F.col("doc")), "body", "ranges")
+    rows = repeated_ranges(keyed(docs), length, anchor).select(real_id(F.col("doc")), "size", "body", "ranges")
     return map_rows(
         rows, remove,
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary",
