@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paysheaf.llm.decontaminate import find_benchmark_passages
 from paysheaf.llm.licenses import scan_licenses
+from paysheaf.llm.line_dedup import remove_repeated_lines
+from paysheaf.llm.mixing import mix_sources
+from paysheaf.llm.ngram_join import near_copies
 from paysheaf.llm.personal_data import find_personal_data
 from paysheaf.llm.phrase_dedup import remove_recurring_passages
 from paysheaf.llm.quality_model import score_quality
@@ -44,3 +49,35 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def recurring_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document keeps once passages of 50 words from earlier documents are gone."""
     return remove_recurring_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies(table(spark, folder, "documents"))
+
+
+def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that match an earlier one."""
+    return remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with place and similarity."""
+    return find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+# Long texts make up most of the mix, and English half of either kind; sources count alike.
+MIX_WEIGHTS = {
+    "domain": {"long-form": 3.0, "short-form": 2.0},
+    "language": {"en": 3.0, "de": 1.0, "es": 1.0, "fr": 1.0},
+}
+
+
+def text_form() -> Column:
+    """The domain of a document: texts of 4,000 characters or more are long-form."""
+    return F.when(F.length("text") >= 4000, "long-form").otherwise("short-form")
+
+
+def training_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mix of half the corpus's tokens, without their texts."""
+    return mix_sources(table(spark, folder, "documents"), text_form(), MIX_WEIGHTS).drop("text")

@@ -35,10 +35,15 @@ _PLACE = np.uint64((1 << 24) - 1)
 _NO_ID = -(1 << 63)
 
 
+def key_columns() -> tuple[Column, Column]:
+    """doc_id, the smallest number if missing, and a hash that tells texts of one id apart."""
+    return F.coalesce("doc_id", F.lit(_NO_ID)), F.hash(utf8())
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """Documents as (doc, tag, body): a missing doc_id is the smallest, ``tag`` tells texts of one id apart."""
-    body = utf8()
-    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.hash(body).alias("tag"), body.alias("body"))
+    """Documents as (doc, tag, body), the first two as ``key_columns`` gives them."""
+    doc, tag = key_columns()
+    return docs.select(doc.alias("doc"), tag.alias("tag"), utf8().alias("body"))
 
 
 def packed(docs: DataFrame) -> DataFrame:
