@@ -4,7 +4,8 @@ A window as long as the benchmark item slides over the text.  Its SimHash is
 looked up in an index of eight 8-bit blocks: fingerprints that differ in at most
 23 of 64 bits differ in at most 2 bits in one of them, so none within that radius
 is missed.  The weighted similarity of the word 5-grams then decides.  A window can
-only be similar enough if it holds a 5-gram of some item, so others are passed over.
+only be similar enough if most of its 5-grams are those of some item, so others are
+passed over.
 """
 
 from __future__ import annotations
@@ -110,12 +111,18 @@ def _search(docs: DataFrame, items: list[tuple[int, bytes]], similarity: float)
         grams = grams_of(text)
         seeds = np.flatnonzero(maybe[(grams >> np.uint64(44)).astype(np.int64)])
         seeds = seeds[np.isin(grams[seeds], known)]
+        if not len(seeds):
+            return []
         best: dict[int, tuple] = {}
-        for length, group in index.items() if len(seeds) else ():
-            reach = np.zeros(len(grams) + 1, dtype=np.int64)
-            np.add.at(reach, np.maximum(seeds - length + 1, 0), 1)
-            np.add.at(reach, seeds + 1, -1)
-            starts = np.flatnonzero(np.cumsum(reach)[: max(0, len(grams) - length + 1)])
+        before = np.zeros(len(grams) + 1, dtype=np.int64)
+        before[seeds + 1] = 1
+        before = np.cumsum(before)
+        for length, group in index.items():
+            # Two windows of this length and similarity share at least so many n-grams.
+            least = 2 * length * similarity / (1 + similarity) - 1e-9
+            if len(seeds) < least:
+                continue
+            starts = np.flatnonzero(before[length:] - before[: max(0, len(before) - length)] >= least)
             if not len(starts):
                 continue
             for window, item in zip(*group.matches(window_fingerprints(grams, starts, length))):
