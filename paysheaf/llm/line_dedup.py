@@ -106,7 +106,7 @@ def repeated_lines(documents: DataFrame, percent: int, length: int) -> DataFrame
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for every line, and at the end one for every bucket's count."""
-        names = ["doc", "tag", "line", "node"]
+        names = ["doc", "tag", "line", "node", "n_shingles"]
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             parts = []
@@ -115,13 +115,16 @@ def repeated_lines(documents: DataFrame, percent: int, length: int) -> DataFrame
                 if len(line):
                     counts += np.bincount(bucket_of(grams), minlength=BUCKETS)
                     starts, nodes = line_nodes(line, grams)
-                    parts.append((np.full(len(nodes), doc), np.full(len(nodes), tag, np.int32), line[starts], nodes))
+                    sizes = np.diff(np.append(starts, len(line)))
+                    parts.append((np.full(len(nodes), doc), np.full(len(nodes), tag, np.int32), line[starts], nodes, sizes))
             if parts:
                 yield from in_batches(dict(zip(names, map(np.concatenate, zip(*parts)))))
         used = np.flatnonzero(counts)
-        yield from in_batches(dict(zip(names, [used, np.zeros(len(used), np.int32), np.full(len(used), -1), counts[used]])))
+        none = np.zeros(len(used), dtype=np.int64)
+        if len(used):
+            yield from in_batches(dict(zip(names, [used, none.astype(np.int32), none - 1, counts[used], none])))
 
-    scanned = stored(documents.mapInArrow(scan, "doc bigint, tag int, line bigint, node bigint"))
+    scanned = stored(documents.mapInArrow(scan, "doc bigint, tag int, line bigint, node bigint, n_shingles bigint"))
     lines = scanned.where("line >= 0")
     totals = scanned.where("line < 0").groupBy("doc").agg(F.sum("node").alias("n")).toPandas()
     counts = np.zeros(BUCKETS, dtype=np.int64)
@@ -144,9 +147,9 @@ def repeated_lines(documents: DataFrame, percent: int, length: int) -> DataFrame
     groups = stored(connected_components(found.where("NOT outer").select("a", "b").union(across)))
 
     place = F.struct("doc", "tag", "line")
-    chosen = lines.groupBy("node").agg(F.min(place).alias("one"))
+    chosen = lines.groupBy("node").agg(F.min(place).alias("one"), F.first("n_shingles").alias("n_shingles"))
     wanted = (
-        with_blocks(groups).join(chosen, "node").groupBy("one.doc", "one.tag")
+        with_blocks(groups.join(chosen, "node")).groupBy("one.doc", "one.tag")
         .agg(F.collect_list(F.struct("one.line", "node", "root", "blocks")).alias("wanted"))
     )
 

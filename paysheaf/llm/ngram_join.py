@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysheaf.llm.arrow import map_arrays, map_rows
+from paysheaf.llm.arrow import map_rows
 from paysheaf.llm.components import connected_components
 from paysheaf.llm.hashing import mix, shingles
 from paysheaf.llm.storage import stored
@@ -129,9 +129,10 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     return connected_components(rows.groupBy("root", "low", "high").applyInArrow(link, "a bigint, b bigint"))
 
 
-def with_blocks(groups: DataFrame, block: int = 500) -> DataFrame:
-    """Groups of candidates (node, root) with the number of blocks each is cut into."""
-    return groups.join(groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "root")
+def with_blocks(groups: DataFrame, block: int = 100_000) -> DataFrame:
+    """Groups of candidates (node, root, n_shingles) with the number of blocks each is cut into."""
+    blocks = F.ceil(F.sum("n_shingles") / block).cast("int")
+    return groups.join(groups.groupBy("root").agg(blocks.alias("blocks")), "root")
 
 
 def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
@@ -149,19 +150,16 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
 
     def summary(doc: int, tag: int, body: bytes):
         grams = shingles(body, length)
-        return [(doc, tag, len(grams), set_hash(grams))]
-
-    def fragments(doc: int, tag: int, body: bytes):
-        grams = shingles(body, length)
-        if not len(grams):
-            return None
-        hashes = fragment_hashes(grams, percent)
-        return hashes, np.full(len(hashes), set_hash(grams))
+        hashes = fragment_hashes(grams, percent) if len(grams) else np.zeros(0, dtype=np.int64)
+        return [(doc, tag, len(grams), set_hash(grams), hashes)]
 
     # Equal sets are one node, however many documents have them.
-    nodes = stored(map_rows(documents, summary, "doc bigint, tag int, n_shingles bigint, node bigint"))
+    summaries = stored(
+        map_rows(documents, summary, "doc bigint, tag int, n_shingles bigint, node bigint, fragments array<bigint>")
+    )
+    nodes = summaries.drop("fragments")
     sharers = stored(
-        map_arrays(documents, fragments, "fragment bigint, node bigint")
+        summaries.select(F.explode("fragments").alias("fragment"), "node")
         .repartitionByRange(partitions, "fragment", "node")
         .sortWithinPartitions("fragment", "node")
         .mapInArrow(link_sharers, "a bigint, b bigint, fragment bigint, outer boolean")
@@ -170,8 +168,10 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
     across = outer.join(outer.groupBy("fragment").agg(F.min("a").alias("b")), "fragment").select("a", "b")
     groups = stored(connected_components(sharers.where("NOT outer").select("a", "b").union(across)))
 
-    chosen = nodes.groupBy("node").agg(F.min(F.struct("doc", "tag")).alias("one"))
-    wanted = with_blocks(groups).join(chosen, "node").select("one.*", "node", "root", "blocks")
+    chosen = nodes.groupBy("node").agg(
+        F.min(F.struct("doc", "tag")).alias("one"), F.first("n_shingles").alias("n_shingles")
+    )
+    wanted = with_blocks(groups.join(chosen, "node")).select("one.*", "node", "root", "blocks")
     members = map_rows(
         packed(documents).join(wanted, ["doc", "tag"]).select("size", "body", "node", "root", "blocks"),
         lambda size, body, node, root, blocks: [(root, blocks, node, shingles(unpacked(size, body), length).tobytes())],
