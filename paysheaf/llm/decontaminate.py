@@ -110,7 +110,8 @@ def _search(docs: DataFrame, items: list[tuple[int, bytes]], similarity: float)
     def search(doc_id: int, text: bytes) -> list[tuple]:
         grams = grams_of(text)
         seeds = np.flatnonzero(maybe[(grams >> np.uint64(44)).astype(np.int64)])
-        seeds = seeds[np.isin(grams[seeds], known)]
+        if len(seeds):
+            seeds = seeds[known[np.minimum(np.searchsorted(known, grams[seeds]), len(known) - 1)] == grams[seeds]]
         if not len(seeds):
             return []
         best: dict[int, tuple] = {}
