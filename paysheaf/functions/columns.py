@@ -67,14 +67,17 @@ def percent_of(amount: Column, pct: Column) -> Column:
 def ticket_average(total_sales: Column, receipts: Column) -> Column:
     """Average receipt value: 0 without receipts, NULL without priced lines.
 
-    The sum is kept at scale 2 and the count is a whole number, so the exact
-    quotient has 12 decimals before rounding to a peso.
+    Halves round away from zero.  The division is one of whole cents, so no
+    decimals are cut off before rounding.
     """
     total = total_sales.cast("decimal(28,2)")
+    count = receipts.cast("decimal(20,0)")
+    halves = (F.abs(total) * 200).cast("decimal(34,0)") + count * 100
+    whole = (halves - halves % (count * 200)) / (count * 200)
     return (
         F.when(receipts == 0, F.lit(Decimal(0)).cast(PESOS))
         .when(total.isNull(), F.lit(None).cast(PESOS))
-        .otherwise(whole_pesos(total / receipts.cast("decimal(20,0)")))
+        .otherwise(F.when(total < 0, -whole).otherwise(whole).cast(PESOS))
     )
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysheaf.functions.materialize import materialize
+
 
 def carry_previous(
     df: DataFrame,
@@ -101,13 +103,16 @@ def number_rows(
     ``monotonically_increasing_id`` and a per-partition count gives the
     offsets, a table with one row per partition.  ``order`` must be unique.
     ``offset`` may refer to columns of ``df``.
+
+    The ordered rows are stored once; counts and positions both come from that
+    copy, since ranges sampled anew could differ from one reading to the next.
     """
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     tagged = (
-        ranged.withColumn("_num_id", F.monotonically_increasing_id())
+        materialize(ranged.withColumn("_num_id", F.monotonically_increasing_id()))
         .withColumn("_num_part", F.shiftright("_num_id", 33))
         .withColumn("_num_pos", F.col("_num_id") - F.shiftleft(F.col("_num_part"), 33))
     )

@@ -12,6 +12,8 @@ resumes where the run stopped.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from paysheaf.sources.schemas import MONEY_TOTAL, SETTLEMENT_COLUMNS
 from paysheaf.sources.tables import TableStore
 
 FRAME_TABLE = "payroll_frame"
+RUNS_TABLE = "payroll_runs"
+RUN_SCHEMA = "run_id int, year int, month int, as_of string, tenure_year int, frame_run int"
 
 
 def _frame(t, year=PAY_YEAR, month=PAY_MONTH, as_of=AS_OF, tenure_year=TENURE_YEAR, lines=None):
@@ -50,44 +54,31 @@ def _frame(t, year=PAY_YEAR, month=PAY_MONTH, as_of=AS_OF, tenure_year=TENURE_YE
 PERIOD = ["year", "month"]
 
 
-def _next_run(store: TableStore) -> int:
-    done = store.committed("error_log") + store.committed("settlements_applied")
-    return (max(done) + 1) if done else 1
-
+def _runs(store: TableStore) -> list[dict]:
+    """What each run of this store was asked to do, in order."""
+    if not store.committed(RUNS_TABLE):
+        return []
+    rows = store.read_appends(RUNS_TABLE).collect()
+    return sorted((row.asDict() for row in rows), key=lambda run: run["run_id"])
 
-def run_monthly_payroll(
-    store: TableStore,
-    year: int = PAY_YEAR,
-    month: int = PAY_MONTH,
-    as_of: str = AS_OF,
-    tenure_year: int = TENURE_YEAR,
-    run_id: int | None = None,
-    lines: DataFrame | None = None,
-    frame: DataFrame | None = None,
-) -> int:
-    """Settle every employee for a period, log errors, upsert the settlements.
 
-    ``frame`` may carry an already computed payroll frame of the same
-    parameters (the month changes no amount, so a backfill computes it once).
-    Returns the run number, which is also the version of every table it wrote.
-    """
-    run_id = _next_run(store) if run_id is None else run_id
-    if frame is None:
+def _settle(store: TableStore, run: dict) -> None:
+    """Carry out a run, or the rest of it; steps that are done are left alone."""
+    run_id, year, month = run["run_id"], run["year"], run["month"]
+    if run["frame_run"] == run_id and not store.has_version(FRAME_TABLE, run_id):
         computed = payroll.payroll_frame(
             store.read("employees"),
             store.read("receipts"),
-            store.read("receipt_lines") if lines is None else lines,
+            store.read("receipt_lines"),
             store.read("tenure_bands"),
             store.read("education_rates"),
             year,
             month,
-            as_of,
-            tenure_year,
+            run["as_of"],
+            run["tenure_year"],
         )
         store.write(FRAME_TABLE, computed, version=run_id)
-        frame = store.read_version(FRAME_TABLE, run_id)
-    else:
-        frame = frame.withColumn("month", F.lit(month).cast("int"))
+    frame = store.read_version(FRAME_TABLE, run["frame_run"]).withColumn("month", F.lit(month).cast("int"))
     if not store.has_version("error_log", run_id):
         numbered = errors.number_errors(
             errors.error_candidates(frame), store.read_log("error_log")
@@ -97,6 +88,44 @@ def run_monthly_payroll(
     updates = payroll.compute_payroll(errors.storable_settlements(frame))
     period = merge_period(store.read_partitioned("settlements"), updates, year, month)
     store.replace_partitions("settlements", period, PERIOD, version=run_id)
+
+
+def run_monthly_payroll(
+    store: TableStore,
+    year: int = PAY_YEAR,
+    month: int = PAY_MONTH,
+    as_of: str | None = None,
+    tenure_year: int = TENURE_YEAR,
+    run_id: int | None = None,
+    frame_run: int | None = None,
+) -> int:
+    """Settle every employee for a period, log errors, upsert the settlements.
+
+    ``as_of`` is the date whose previous year gives the sales, today by default.
+    A run that stopped half-way is finished first, with its own parameters; if
+    these are the ones asked for, that is all there is to do.  ``frame_run``
+    names an earlier run whose amounts to use again, since the month changes
+    none.  Returns the run number, which is also the version of every table it
+    wrote; a number already used for other parameters is refused.
+    """
+    asked = {
+        "year": year, "month": month, "as_of": as_of or date.today().isoformat(), "tenure_year": tenure_year,
+    }
+    runs = _runs(store)
+    applied = set(store.committed("settlements_applied"))
+    for stopped in (run for run in runs if run["run_id"] not in applied and run["run_id"] != run_id):
+        _settle(store, stopped)
+        if run_id is None and asked.items() <= stopped.items():
+            return stopped["run_id"]
+    if run_id is None:
+        run_id = max((run["run_id"] for run in runs), default=0) + 1
+    known = next((run for run in runs if run["run_id"] == run_id), None)
+    if known is None:
+        known = {"run_id": run_id, **asked, "frame_run": frame_run or run_id}
+        store.write(RUNS_TABLE, store.spark.createDataFrame([known], RUN_SCHEMA), version=run_id)
+    elif not asked.items() <= known.items():
+        raise ValueError(f"run {run_id} was for {known}, not for {asked}")
+    _settle(store, known)
     return run_id
 
 
@@ -108,7 +137,7 @@ def settlements_of(store: TableStore) -> DataFrame:
 def backfill_payroll_year(
     store: TableStore,
     year: int = PAY_YEAR,
-    as_of: str = AS_OF,
+    as_of: str | None = None,
     tenure_year: int = TENURE_YEAR,
     months: range = range(1, 13),
 ) -> None:
@@ -116,12 +145,26 @@ def backfill_payroll_year(
 
     The payroll frame does not depend on the month, the settlements or the
     error log, so it is computed and written once and every month reuses it.
+    Called again with the same parameters, it adds the months that the latest
+    backfill has not settled; if none are left, it settles all of them anew.
     """
-    first = months[0]
-    run_monthly_payroll(store, year, first, as_of, tenure_year, run_id=1)
-    frame = store.read_version(FRAME_TABLE, 1)
-    for run_id, month in enumerate(months[1:], start=2):
-        run_monthly_payroll(store, year, month, as_of, tenure_year, run_id=run_id, frame=frame)
+    as_of = as_of or date.today().isoformat()
+    same = [
+        run for run in _runs(store)
+        if (run["year"], run["as_of"], run["tenure_year"], run["month"]) == (year, as_of, tenure_year, months[0])
+    ]
+    applied = set(store.committed("settlements_applied"))
+    first, done = None, set()
+    if same:
+        latest = same[-1]["run_id"]
+        family = [run for run in _runs(store) if run["frame_run"] == latest]
+        settled = {run["month"] for run in family if run["run_id"] in applied}
+        if len(family) > 1 and not settled.issuperset(months):
+            first, done = latest, settled
+    for month in months:
+        if month not in done:
+            run = run_monthly_payroll(store, year, month, as_of, tenure_year, frame_run=first)
+            first = first or run
 
 
 # Jobs taking (spark, folder) -------------------------------------------------
@@ -191,34 +234,34 @@ def compute_payroll(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the monthly payroll and returns the employees it kept out of settlements."""
     store = fresh_store(spark, folder, "quarantine")
-    run_id = run_monthly_payroll(store)
+    run_id = run_monthly_payroll(store, as_of=AS_OF)
     return errors.quarantine_settlements(store.read_version(FRAME_TABLE, run_id))
 
 
 def payroll_error_log(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the monthly payroll and returns the error rows it appended."""
     store = fresh_store(spark, folder, "error-log")
-    run_monthly_payroll(store)
+    run_monthly_payroll(store, as_of=AS_OF)
     return store.read_appends("error_log")
 
 
 def monthly_payroll_run(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, folder, "monthly-run")
-    run_monthly_payroll(store)
+    run_monthly_payroll(store, as_of=AS_OF)
     return settlements_of(store)
 
 
 def payroll_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The same period run twice; returns the error rows both runs appended."""
     store = fresh_store(spark, folder, "rerun")
-    run_monthly_payroll(store)
-    run_monthly_payroll(store)
+    run_monthly_payroll(store, as_of=AS_OF)
+    run_monthly_payroll(store, as_of=AS_OF)
     return store.read_appends("error_log")
 
 
 def payroll_year_backfill(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, folder, "backfill")
-    backfill_payroll_year(store)
+    backfill_payroll_year(store, as_of=AS_OF)
     return settlements_of(store)
 
 
@@ -236,13 +279,13 @@ def upsert_settlements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_report(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, folder, "seller-report")
-    run_monthly_payroll(store)
+    run_monthly_payroll(store, as_of=AS_OF)
     return payroll.seller_report(settlements_of(store), store.read("employees"))
 
 
 def payroll_cost_by_period(spark: SparkSession, folder: str) -> DataFrame:
     store = fresh_store(spark, folder, "cost")
-    run_monthly_payroll(store)
+    run_monthly_payroll(store, as_of=AS_OF)
     settled = settlements_of(store)
     sums = [
         F.sum(c).cast(MONEY_TOTAL).alias(c)

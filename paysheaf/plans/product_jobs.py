@@ -46,24 +46,36 @@ def change_outcomes(guarded: DataFrame, replay: DataFrame, counts: DataFrame) ->
     )
 
 
-def run_product_changes(store: TableStore, changes: DataFrame | None = None) -> DataFrame:
-    """Guard, apply and reprice the whole feed; returns the outcome table."""
-    products = store.read("products")
+def run_product_changes(
+    store: TableStore, changes: DataFrame | None = None, batch: int | None = None
+) -> DataFrame:
+    """Guard, apply and reprice one feed on top of those before; returns its outcomes.
+
+    Every feed is a batch of its own.  To finish a batch that stopped half-way,
+    call again with its number and the same feed; a new one is refused until then.
+    """
+    done = store.committed("change_outcomes")
+    stopped = sorted(set(store.committed("guarded_changes")) - set(done) - {batch})
+    if stopped:
+        raise RuntimeError(f"batch {stopped[0]} stopped half-way; finish it first, with batch={stopped[0]} and its feed")
+    if batch is None:
+        batch = max(done, default=0) + 1
+    products = store.read_before("products", batch)
     receipts = store.read("receipts")
-    lines = store.read("receipt_lines")
+    lines = store.read_before("receipt_lines", batch)
     feed = store.read("product_changes") if changes is None else changes
 
-    store.write("guarded_changes", catalogue.guard_product_changes(products, feed), version=1)
-    guarded = store.read_version("guarded_changes", 1)
-    store.write("repricing_replay", repricing.repricing_replay(guarded, receipts, lines), version=1)
-    replay = store.read_version("repricing_replay", 1)
+    store.write("guarded_changes", catalogue.guard_product_changes(products, feed), version=batch)
+    guarded = store.read_version("guarded_changes", batch)
+    store.write("repricing_replay", repricing.repricing_replay(guarded, receipts, lines), version=batch)
+    replay = store.read_version("repricing_replay", batch)
     breaches = repricing.price_breaches_ordered(replay)
 
-    store.write("products", catalogue.apply_product_changes(products, guarded), version=1)
-    store.write("receipt_lines", repricing.reprice_lines(lines, breaches), version=1)
+    store.write("products", catalogue.apply_product_changes(products, guarded), version=batch)
+    store.write("receipt_lines", repricing.reprice_lines(lines, breaches), version=batch)
     counts = repricing.repriced_row_counts(lines, breaches)
-    store.write("change_outcomes", change_outcomes(guarded, replay, counts), version=1)
-    return store.read_version("change_outcomes", 1)
+    store.write("change_outcomes", change_outcomes(guarded, replay, counts), version=batch)
+    return store.read_version("change_outcomes", batch)
 
 
 def _guarded(t) -> DataFrame:

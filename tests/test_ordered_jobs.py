@@ -29,7 +29,7 @@ def _data(folder):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import data_root
+    from helpers import data_root
 
     return os.path.join(data_root(), request.param)
 

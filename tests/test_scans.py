@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paysheaf.functions.columns import ticket_average
 from paysheaf.functions.scans import carry_previous, number_rows
 
 rows = st.lists(
@@ -55,3 +56,20 @@ def test_number_rows_equals_row_number(spark, data, start, parts):
     expected = df.withColumn("n", F.row_number().over(Window.orderBy("pos")) + start)
     got = number_rows(df, ["pos"], F.lit(start), out="n", partitions=parts)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_a_million_rows_are_numbered_without_gaps(spark, tmp_path):
+    df = spark.range(1_000_000).select(
+        ((F.col("id") * 7919) % 1_000_000).alias("pos"), F.sha2(F.col("id").cast("string"), 256).alias("more")
+    )
+    number_rows(df, ["pos"], F.lit(0), "n", partitions=8).write.parquet(f"{tmp_path}/numbered")
+    found = spark.read.parquet(f"{tmp_path}/numbered")
+    assert found.count() == 1_000_000
+    assert found.where("n != pos + 1").count() == 0
+
+
+def test_average_of_very_many_receipts_rounds_exactly(spark):
+    df = spark.sql("SELECT CAST('49999999999.99' AS DECIMAL(28,2)) AS total, CAST(100000000000 AS BIGINT) AS n")
+    half = spark.sql("SELECT CAST('-50.00' AS DECIMAL(28,2)) AS total, CAST(100 AS BIGINT) AS n")
+    rounded = df.union(half).select(ticket_average(F.col("total"), F.col("n"))).collect()
+    assert [int(row[0]) for row in rounded] == [0, -1]

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from helpers import data_root
 
 from paysheaf.plans import payroll_jobs, product_jobs, sales_reports, stream_jobs
 from paysheaf.plans.oracle_sql import all_sql
