@@ -8,23 +8,13 @@ The rest is compared in full.  Of each group of similar lines the first stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysheaf.llm.arrow import map_arrays, map_rows
-from paysheaf.llm.components import connected_components
-from paysheaf.llm.hashing import mix, run_hashes, word_hashes, word_spans
-from paysheaf.llm.ngram_join import linked_sets, with_blocks
-from paysheaf.llm.storage import stored
-from paysheaf.llm.windows import changes, columns_of, in_batches, key_columns, keyed, packed, unpacked
-
-# N-grams are counted in this many buckets, a table of fixed size that every task gets.
-BUCKETS = 1 << 16
-_SMALL_GROUP = 32
+from paysheaf.llm.hashing import run_hashes, word_hashes, word_spans
+from paysheaf.llm.similar_sets import scan_sets, similar_roots
+from paysheaf.llm.windows import changes, key_columns, keyed
 
 
 def line_grams(body: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,127 +33,17 @@ def line_grams(body: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return line[new], grams[new]
 
 
-def line_nodes(line: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each line's n-grams start, and a hash of each line's set."""
-    starts = np.flatnonzero(changes(line))
-    return starts, mix(np.add.reduceat(mix(grams), starts)).view(np.int64)
-
-
-def bucket_of(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(48)).astype(np.int64)
-
-
-def rare_grams(line: np.ndarray, grams: np.ndarray, counts: np.ndarray, percent: int):
-    """(n-gram, node, set size, place) of the n-grams of which similar lines share one."""
-    starts, nodes = line_nodes(line, grams)
-    sizes = np.diff(np.append(starts, len(line)))
-    order = np.lexsort((grams, counts[bucket_of(grams)], line))
-    place = np.arange(len(line)) - np.repeat(starts, sizes)
-    size = np.repeat(sizes, sizes)
-    early = place < size - -(-percent * size // 100) + 1
-    return grams[order][early].view(np.int64), np.repeat(nodes, sizes)[early], size[early], place[early]
-
-
-def candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """One sorted partition of rare n-grams: pairs of lines that share one and may be similar.
-
-    In a large group, lines are linked in order of length wherever neighbours
-    are close enough, which joins all that may be similar in as many steps as
-    there are lines.  The first and last n-gram may continue in other
-    partitions, so their lines are all linked, and given with the n-gram.
-    """
-    columns = columns_of(batches)
-    if not columns:
-        return
-    gram, size, node, place = columns
-    starts = np.flatnonzero(changes(gram))
-    ends = np.append(starts[1:], len(gram))
-    pairs = []
-    for start, end in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-        if end - start > _SMALL_GROUP or start == 0 or end == len(gram):
-            pairs.append(np.stack([node[start + 1 : end], node[start : end - 1]], axis=1)[
-                (100 * size[start : end - 1] >= percent * size[start + 1 : end]) | (start == 0) | (end == len(gram))
-            ])
-            continue
-        i, j = np.triu_indices(end - start, 1)
-        i, j = i + start, j + start
-        least = -(-percent * (size[i] + size[j]) // (100 + percent))
-        reach = 1 + np.minimum(size[i] - place[i], size[j] - place[j]) - 1 + np.minimum(place[i], place[j])
-        close = (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])) & (reach >= least)
-        pairs.append(np.stack([node[j], node[i]], axis=1)[close & (node[i] != node[j])])
-    pairs = np.unique(np.concatenate([*pairs, np.zeros((0, 2), dtype=np.int64)]), axis=0)
-    outer = [0, len(gram) - 1]
-    yield from in_batches({
-        "a": np.append(pairs[:, 0], node[outer]), "b": np.append(pairs[:, 1], node[outer]),
-        "gram": np.append(np.zeros(len(pairs), dtype=np.int64), gram[outer]),
-        "outer": np.arange(len(pairs) + 2) >= len(pairs),
-    })
-
-
 def repeated_lines(documents: DataFrame, percent: int, length: int) -> DataFrame:
     """``keyed`` documents' (doc, tag, lines): the numbers of the lines that have an earlier match."""
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for every line, and at the end one for every bucket's count."""
-        names = ["doc", "tag", "line", "node", "n_shingles"]
-        counts = np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
-            parts = []
-            for doc, tag, body in zip(*(c.to_pylist() for c in batch.columns)):
-                line, grams = line_grams(body, length)
-                if len(line):
-                    counts += np.bincount(bucket_of(grams), minlength=BUCKETS)
-                    starts, nodes = line_nodes(line, grams)
-                    sizes = np.diff(np.append(starts, len(line)))
-                    parts.append((np.full(len(nodes), doc), np.full(len(nodes), tag, np.int32), line[starts], nodes, sizes))
-            if parts:
-                yield from in_batches(dict(zip(names, map(np.concatenate, zip(*parts)))))
-        used = np.flatnonzero(counts)
-        none = np.zeros(len(used), dtype=np.int64)
-        if len(used):
-            yield from in_batches(dict(zip(names, [used, none.astype(np.int32), none - 1, counts[used], none])))
-
-    scanned = stored(documents.mapInArrow(scan, "doc bigint, tag int, line bigint, node bigint, n_shingles bigint"))
-    lines = scanned.where("line >= 0")
-    totals = scanned.where("line < 0").groupBy("doc").agg(F.sum("node").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[totals["doc"].to_numpy(dtype=np.int64)] = totals["n"].to_numpy(dtype=np.int64)
-
-    def rare(doc: int, tag: int, body: bytes):
-        line, grams = line_grams(body, length)
-        return rare_grams(line, grams, counts, percent) if len(line) else None
 
-    order = ["gram", "size", "node"]
-    found = stored(
-        map_arrays(documents, rare, "gram bigint, node bigint, size int, place int")
-        .select("gram", "size", "node", "place")
-        .repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(lambda batches: candidates(batches, percent), "a bigint, b bigint, gram bigint, outer boolean")
-    )
-    outer = found.where("outer").select("gram", "a")
-    across = outer.join(outer.groupBy("gram").agg(F.min("a").alias("b")), "gram").select("a", "b")
-    groups = stored(connected_components(found.where("NOT outer").select("a", "b").union(across)))
+    def sets(body: bytes):
+        return line_grams(body, length)
 
+    scanned, counts = scan_sets(documents, sets)
+    lines = scanned.where("n_shingles > 0").withColumnRenamed("owner", "line")
     place = F.struct("doc", "tag", "line")
-    chosen = lines.groupBy("node").agg(F.min(place).alias("one"), F.first("n_shingles").alias("n_shingles"))
-    wanted = (
-        with_blocks(groups.join(chosen, "node")).groupBy("one.doc", "one.tag")
-        .agg(F.collect_list(F.struct("one.line", "node", "root", "blocks")).alias("wanted"))
-    )
-
-    def members(size: int, body: bytes, wanted: list[dict]):
-        line, grams = line_grams(unpacked(size, body), length)
-        for w in wanted:
-            start, end = np.searchsorted(line, [w["line"], w["line"] + 1])
-            yield w["root"], w["blocks"], w["node"], grams[start:end].tobytes()
-
-    sets = map_rows(
-        packed(documents).join(wanted, ["doc", "tag"]).select("size", "body", "wanted"), members,
-        "root bigint, blocks int, node bigint, grams binary",
-    )
-    placed = lines.join(linked_sets(sets, percent), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = lines.join(similar_roots(documents, scanned, sets, counts, percent), "node", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "node"))
     firsts = (
         placed.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first < last").select("root", "first")

@@ -1,138 +1,19 @@
 """Near copies by exact Jaccard similarity of word 5-grams.
 
-All n-grams have one global order, that of their hashes, which is cut into
-fragments.  Two documents as similar as asked differ in so few n-grams that at
-least one of enough fragments is the same in both, which gives the candidates.
-For these, the overlap is counted in each fragment separately and summed per pair.
+All n-grams have one global order.  The first ones of each document give the
+candidates; for these the order is cut into fragments, the overlap is counted
+in each fragment separately, and the counts are summed per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysheaf.llm.arrow import map_arrays, map_rows
-from paysheaf.llm.components import connected_components
-from paysheaf.llm.hashing import mix, shingles
-from paysheaf.llm.storage import stored
-from paysheaf.llm.windows import changes, columns_of, in_batches, keyed, packed, real_id, unpacked
-
-
-def set_hash(grams: np.ndarray) -> int:
-    return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))], dtype=np.uint64)).view(np.int64)[0])
-
-
-def fragment_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's fragments, of which similar sets share at least one.
-
-    Sizes fall into classes of ratio 100 / ``percent``, so similar sets are in the
-    same class or in neighbouring ones, and each set is cut for both cases.  Sets
-    in reach of each other differ in at most ``differ`` n-grams, and there are
-    more fragments than that.  Empty fragments are left out, unless a set has so
-    many that it might share no others.
-    """
-    share = percent / 100
-    own = int(np.log(len(grams)) / -np.log(share))
-    hashes = []
-    for size_class in (own, own - 1):
-        largest = share ** -(size_class + 1) * (1 + 1 / share)
-        differ = int(largest * (1 - share) / (1 + share))
-        count = int(1.15 * differ) + 5
-        fragment = ((grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(changes(fragment))
-        sums = np.add.reduceat(mix(grams), starts)
-        key = np.uint64(size_class + 2) << np.uint64(32)
-        hashes.append(mix(sums ^ mix(key + fragment[starts].astype(np.uint64))))
-        if count - len(starts) >= count - differ:
-            empty = np.setdiff1d(np.arange(count), fragment[starts]).astype(np.uint64)
-            hashes.append(mix(key + empty))
-    return np.concatenate(hashes).view(np.int64)
-
-
-def link_sharers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One sorted partition of (fragment, node): links from each node to the first one with its fragment.
-
-    The outermost fragments may continue in other partitions; their first nodes
-    are given with the fragment, to be linked across partitions.
-    """
-    columns = columns_of(batches)
-    if not columns:
-        return
-    fragment, node = columns
-    first = np.maximum.accumulate(np.where(changes(fragment), np.arange(len(node)), 0))
-    linked = node != node[first]
-    pairs = np.unique(np.stack([node[linked], node[first][linked]], axis=1), axis=0)
-    ends = [0, first[-1]]
-    yield from in_batches({
-        "a": np.append(pairs[:, 0], node[ends]), "b": np.append(pairs[:, 1], node[ends]),
-        "fragment": np.append(np.zeros(len(pairs), dtype=np.int64), fragment[ends]),
-        "outer": np.arange(len(pairs) + 2) >= len(pairs),
-    })
-
-
-def similar_pairs(sets: list[np.ndarray], percent: int, fragment: int = 4096) -> np.ndarray:
-    """A matrix that is true for the pairs of sets whose Jaccard similarity is ``percent`` or more."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    grams, column = np.unique(np.concatenate(sets), return_inverse=True)
-    common = np.bincount(column) > 1
-    column, owner = (np.cumsum(common) - 1)[column[common[column]]], owner[common[column]]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    overlap = np.zeros((len(sets), len(sets)), dtype=np.int64)
-    for start in range(0, int(common.sum()), fragment):
-        part = slice(*np.searchsorted(column, [start, start + fragment]))
-        present = np.zeros((len(sets), min(fragment, int(common.sum()) - start)), dtype=np.float32)
-        present[owner[part], column[part] - start] = 1
-        overlap += (present @ present.T).astype(np.int64)
-    return 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
-
-
-def smallest_linked(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row of its component."""
-    label = np.arange(len(links))
-    while True:
-        low = np.where(links, label[None, :], len(links)).min(axis=1)
-        low = np.minimum(label, low)
-        low = low[low]
-        if (low == label).all():
-            return label
-        label = low
-
-
-def linked_sets(members: DataFrame, percent: int) -> DataFrame:
-    """(node, root) of the sets linked by a similarity of ``percent`` or more.
-
-    ``members`` has a row (root, blocks, node, grams) for each set of a group of
-    candidates, ``grams`` being its hashes as bytes.  The sets of a group are
-    compared in pairs of ``blocks`` blocks of bounded size.
-    """
-
-    def pairs_of_blocks(root: int, blocks: int, node: int, grams: bytes):
-        own = node % blocks
-        return [(root, min(own, i), max(own, i), node, grams) for i in range(blocks)]
-
-    def link(table: pa.Table) -> pa.Table:
-        found = dict(zip(table["node"].to_pylist(), table["grams"].to_pylist()))
-        names = np.array(sorted(found))
-        links = similar_pairs([np.frombuffer(found[n], dtype=np.uint64) for n in names.tolist()], percent)
-        return pa.table({"a": names, "b": names[smallest_linked(links)]})
-
-    rows = map_rows(
-        members.select("root", "blocks", "node", "grams"), pairs_of_blocks,
-        "root bigint, low int, high int, node bigint, grams binary",
-    )
-    return connected_components(rows.groupBy("root", "low", "high").applyInArrow(link, "a bigint, b bigint"))
-
-
-def with_blocks(groups: DataFrame, block: int = 100_000) -> DataFrame:
-    """Groups of candidates (node, root, n_shingles) with the number of blocks each is cut into."""
-    blocks = F.ceil(F.sum("n_shingles") / block).cast("int")
-    return groups.join(groups.groupBy("root").agg(blocks.alias("blocks")), "root")
+from paysheaf.llm.hashing import shingles
+from paysheaf.llm.similar_sets import scan_sets, similar_roots
+from paysheaf.llm.windows import keyed, real_id
 
 
 def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
@@ -146,41 +27,14 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
     rows only has no id.
     """
     documents = keyed(docs)
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def summary(doc: int, tag: int, body: bytes):
-        grams = shingles(body, length)
-        return [(doc, tag, len(grams), set_hash(grams))]
 
-    def fragments(doc: int, tag: int, body: bytes):
+    def sets(body: bytes):
         grams = shingles(body, length)
-        if not len(grams):
-            return None
-        hashes = fragment_hashes(grams, percent)
-        return hashes, np.full(len(hashes), set_hash(grams))
+        return np.zeros(len(grams), dtype=np.int64), grams
 
     # Equal sets are one node, however many documents have them.
-    nodes = stored(map_rows(documents, summary, "doc bigint, tag int, n_shingles bigint, node bigint"))
-    sharers = stored(
-        map_arrays(documents, fragments, "fragment bigint, node bigint")
-        .repartitionByRange(partitions, "fragment", "node")
-        .sortWithinPartitions("fragment", "node")
-        .mapInArrow(link_sharers, "a bigint, b bigint, fragment bigint, outer boolean")
-    )
-    outer = sharers.where("outer").select("fragment", "a")
-    across = outer.join(outer.groupBy("fragment").agg(F.min("a").alias("b")), "fragment").select("a", "b")
-    groups = stored(connected_components(sharers.where("NOT outer").select("a", "b").union(across)))
-
-    chosen = nodes.groupBy("node").agg(
-        F.min(F.struct("doc", "tag")).alias("one"), F.first("n_shingles").alias("n_shingles")
-    )
-    wanted = with_blocks(groups.join(chosen, "node")).select("one.*", "node", "root", "blocks")
-    members = map_rows(
-        packed(documents).join(wanted, ["doc", "tag"]).select("size", "body", "node", "root", "blocks"),
-        lambda size, body, node, root, blocks: [(root, blocks, node, shingles(unpacked(size, body), length).tobytes())],
-        "root bigint, blocks int, node bigint, grams binary",
-    )
-    roots = linked_sets(members, percent)
+    nodes, counts = scan_sets(documents, sets)
+    roots = similar_roots(documents, nodes, sets, counts, percent)
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     doc_id = real_id(F.col("doc"))
     first = placed.where("n_shingles > 0").groupBy("root").agg(F.min(doc_id).alias("first"))
