@@ -16,6 +16,12 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def rows_of(batch: pa.RecordBatch, step: int = 256) -> Iterator[tuple]:
+    """The values of each row, taken out of the batch a few rows at a time, as texts may be long."""
+    for at in range(0, batch.num_rows, step):
+        yield from zip(*(column.to_pylist() for column in batch.slice(at, step).columns))
+
+
 def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function`` with the values of each row; it gives any number of output rows.
 
@@ -27,11 +33,14 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
-                rows.extend(function(*values))
-                if len(rows) >= 20_000:
-                    yield _batch(rows, fields)
-                    rows = []
+            size = 0
+            for values in rows_of(batch):
+                for row in function(*values):
+                    rows.append(row)
+                    size += 100 + sum(len(v) for v in row if isinstance(v, (bytes, str)))
+                    if size >= 4_000_000:
+                        yield _batch(rows, fields)
+                        rows, size = [], 0
             if rows:
                 yield _batch(rows, fields)
 
@@ -48,7 +57,7 @@ def map_arrays(df: DataFrame, function: Callable[..., tuple | None], schema: str
         for batch in batches:
             parts: list[tuple] = []
             size = 0
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
+            for values in rows_of(batch):
                 part = function(*values)
                 if part is not None and len(part[0]):
                     parts.append(part)

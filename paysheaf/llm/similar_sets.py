@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysheaf.llm.arrow import map_arrays, map_rows
+from paysheaf.llm.arrow import map_arrays, map_rows, rows_of
 from paysheaf.llm.components import connected_components
 from paysheaf.llm.hashing import mix
 from paysheaf.llm.storage import stored
@@ -24,7 +24,7 @@ from paysheaf.llm.windows import changes, columns_of, in_batches, packed, unpack
 # N-grams are counted in this many buckets, a table of fixed size that every task gets.
 BUCKETS = 1 << 16
 # Rows of rare n-grams that one task compares.
-_TASK_ROWS = 1_000_000
+_TASK_ROWS = 500_000
 _SMALL_GROUP = 32
 # About so many sets of a large group are compared with all others first.
 _PIVOTS = 8
@@ -40,8 +40,13 @@ def set_nodes(owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, mix(np.add.reduceat(mix(grams), starts)).view(np.int64)
 
 
-def rare_grams(owner: np.ndarray, grams: np.ndarray, counts: np.ndarray, percent: int, seen: set[int]):
-    """(n-gram, node, set size, place) of the n-grams of which similar sets share one.
+def by_rarity(grams: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """N-grams under new numbers, those of rare buckets first: the bucket's rank replaces the bucket."""
+    return rank[bucket_of(grams)] << np.uint64(48) | grams & np.uint64((1 << 48) - 1)
+
+
+def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent: int, seen: set[int]):
+    """(n-gram by rarity, node, set size, place) of the n-grams of which similar sets share one.
 
     Sets whose node is in ``seen`` are left out; the others are added to it.
     """
@@ -54,11 +59,12 @@ def rare_grams(owner: np.ndarray, grams: np.ndarray, counts: np.ndarray, percent
         return None
     inside = np.repeat(new, sizes)
     owner, grams, nodes, sizes = owner[inside], grams[inside], nodes[new], sizes[new]
-    order = np.lexsort((grams, counts[bucket_of(grams)], owner))
+    grams = by_rarity(grams, rank)
+    grams = np.sort(grams) if len(sizes) == 1 else grams[np.lexsort((grams, owner))]
     place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     size = np.repeat(sizes, sizes)
     early = place < size - -(-percent * size // 100) + 1
-    return grams[order][early], np.repeat(nodes, sizes)[early], size[early], place[early]
+    return grams[early], np.repeat(nodes, sizes)[early], size[early], place[early]
 
 
 def link_candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -113,7 +119,7 @@ def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             parts, buckets, waiting = [], [], 0
-            for doc, tag, body in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, tag, body in rows_of(batch):
                 owner, grams = sets(body)
                 if not len(owner):
                     parts.append(([doc], [tag], [0], [doc], [0]))
@@ -160,12 +166,15 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
     rows = int(counts.sum()) * (100 - percent) // 100
     least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(least, -(-rows // _TASK_ROWS))
-    pieces = piece_counts(counts, partitions)
+    order = np.argsort(counts, kind="stable")
+    rank = np.zeros(BUCKETS, dtype=np.uint64)
+    rank[order] = np.arange(BUCKETS, dtype=np.uint64)
+    pieces = piece_counts(counts, partitions)[order]
     seen: set[int] = set()
 
     def rare(doc: int, tag: int, body: bytes):
         owner, grams = sets(body)
-        found = rare_grams(owner, grams, counts, percent, seen) if len(owner) else None
+        found = rare_grams(owner, grams, rank, percent, seen) if len(owner) else None
         if found is None:
             return None
         gram, node, size, place = found
@@ -256,7 +265,7 @@ def compare(rows: DataFrame, percent: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, found, links = None, {}, []
         for batch in batches:
-            for *now, node, grams in zip(*(c.to_pylist() for c in batch.columns)):
+            for *now, node, grams in rows_of(batch):
                 if now != key:
                     links += links_of(found, percent) if len(found) > 1 else []
                     key, found = now, {}
