@@ -8,6 +8,7 @@ is counted in each fragment of the n-gram order separately and summed per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -201,7 +202,7 @@ def similar_roots(documents: DataFrame, scanned: DataFrame, sets, counts: np.nda
         F.min(F.struct("doc", "tag", "owner")).alias("one"), F.first("n_shingles").alias("n_shingles")
     )
     wanted = (
-        with_blocks(groups.join(chosen, "node")).groupBy("one.doc", "one.tag")
+        with_blocks(groups.join(chosen, "node"), percent).groupBy("one.doc", "one.tag")
         .agg(F.collect_list(F.struct("one.owner", "node", "root", "blocks", "pivot")).alias("wanted"))
     )
 
@@ -313,23 +314,39 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     shares = apart.groupBy("root").agg(share.alias("share"))
     again = (
         large.join(shares, "root")
-        .join(apart.select("node", F.lit(True).alias("apart")), "node", "left")
+        .join(apart.select("root", "node", F.lit(True).alias("apart")), ["root", "node"], "left")
         .select("root", "blocks", F.ceil(F.col("blocks") * F.col("share")).cast("int").alias("cuts"), "node", "apart", "grams")
     )
 
     def against_all(root: int, blocks: int, cuts: int, node: int, apart: bool | None, grams: bytes):
-        places = {(cut, node % blocks) for cut in range(cuts)}
-        if apart:
-            places |= {(node % cuts, block) for block in range(blocks)}
+        own = node % blocks
+        if 2 * cuts > blocks:
+            places = {(min(own, block), max(own, block)) for block in range(blocks) if block != own}
+        else:
+            places = {(cut, own) for cut in range(cuts)}
+            if apart:
+                places |= {(node % cuts, block) for block in range(blocks)}
         return [(root, cut, block, node, grams) for cut, block in places]
 
     return connected_components(links.union(compare(map_rows(again, against_all, place), percent)))
 
 
-def with_blocks(groups: DataFrame, block: int = 100_000) -> DataFrame:
-    """Groups of candidates (node, root, n_shingles) with the number of blocks each is cut into, and its pivots."""
-    sizes = groups.groupBy("root").agg(
-        F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"), F.count("*").alias("n_sets")
-    )
-    pivot = F.pmod(F.xxhash64("node"), F.col("n_sets")) < _PIVOTS
-    return groups.join(sizes, "root").withColumn("pivot", pivot & (F.col("blocks") > 1)).drop("n_sets")
+def with_blocks(groups: DataFrame, percent: int, block: int = 400_000, sets: int = 1_000) -> DataFrame:
+    """Groups of candidates (node, root, n_shingles) with the number of blocks each is cut into, and its pivots.
+
+    A block holds about ``block`` n-grams and ``sets`` sets at most.  Groups of
+    several blocks are first cut by size: similar sets are in the same size class
+    or in neighbouring ones, so each set joins two groups of two classes each.
+    """
+
+    def measured(table: DataFrame) -> DataFrame:
+        blocks = F.greatest(F.ceil(F.sum("n_shingles") / block), F.ceil(F.count("*") / sets)).cast("int")
+        return table.join(table.groupBy("root").agg(blocks.alias("blocks"), F.count("*").alias("n_sets")), "root")
+
+    # Classes are a little wider than the ratio of similar sizes, so that rounding parts no pair.
+    size_class = F.floor(F.log("n_shingles") / (1.001 * max(-math.log(percent / 100), 0.01)))
+    whole = measured(groups)
+    cut = whole.where("blocks > 1").withColumn("class", F.explode(F.array(size_class - 1, size_class)))
+    cut = measured(cut.withColumn("root", F.xxhash64("root", "class")).drop("class", "blocks", "n_sets"))
+    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node"), F.col("n_sets")) < _PIVOTS)
+    return whole.where("blocks = 1").unionByName(cut).withColumn("pivot", pivot).drop("n_sets")

@@ -50,7 +50,8 @@ def bodies() -> list[list[str]]:
 @pytest.mark.parametrize("block", [400, 10**6])
 def test_blocks_lose_no_link(spark, bodies, block):
     texts = {n: {hash(g) & (2**63 - 1) for g in shingle_set(words)} for n, words in enumerate(bodies) if words}
-    groups = with_blocks(spark.createDataFrame([(n, 0, len(s)) for n, s in texts.items()], "node bigint, root bigint, n_shingles bigint"), block)
+    sizes = [(n, 0, len(s)) for n, s in texts.items()]
+    groups = with_blocks(spark.createDataFrame(sizes, "node bigint, root bigint, n_shingles bigint"), 80, block)
     grams = spark.createDataFrame(
         [(n, bytearray(np.array(sorted(s), dtype=np.uint64).tobytes())) for n, s in texts.items()], "node bigint, grams binary"
     )
