@@ -78,7 +78,11 @@ def word_spans(data: bytes, in_word: np.ndarray = PRINTED) -> tuple[np.ndarray,
 
 def word_hashes(data: bytes, in_word: np.ndarray = PRINTED) -> np.ndarray:
     """A 64-bit hash of every word."""
-    starts, ends = word_spans(data, in_word)
+    return span_hashes(data, *word_spans(data, in_word))
+
+
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end, in order of place."""
     if len(data) <= 2 * PIECE:
         return range_hashes(running_sums(byte_values(data)), starts, ends)
     parts, first = [], 0
@@ -94,6 +98,25 @@ def word_hashes(data: bytes, in_word: np.ndarray = PRINTED) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
 
 
+def changes(column: np.ndarray) -> np.ndarray:
+    """True where a value differs from the one before."""
+    changed = np.ones(len(column), dtype=bool)
+    np.not_equal(column[1:], column[:-1], out=changed[1:])
+    return changed
+
+
+def order_within(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The order by owner, given by numbers from 0, then by hash.
+
+    Both are packed into one number, as sorting by one key is several times as
+    fast.  That leaves over 32 bits of each hash, enough to bring equal ones together.
+    """
+    bits = int(owner.max(initial=0)).bit_length()
+    if not bits:
+        return np.argsort(grams)
+    return np.argsort(owner.astype(np.uint64) << np.uint64(64 - bits) | grams >> np.uint64(bits))
+
+
 def shingles(data: bytes, length: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``length`` words, A-Z in lower case.
 
@@ -103,4 +126,5 @@ def shingles(data: bytes, length: int = 5) -> np.ndarray:
     words = word_hashes(data.lower())
     if not len(words):
         return words
-    return np.unique(run_hashes(words, min(length, len(words))))
+    grams = np.sort(run_hashes(words, min(length, len(words))))
+    return grams[changes(grams)]

@@ -12,24 +12,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysheaf.llm.hashing import run_hashes, word_hashes, word_spans
+from paysheaf.llm.hashing import changes, order_within, run_hashes, span_hashes, word_spans
 from paysheaf.llm.similar_sets import scan_sets, similar_roots
-from paysheaf.llm.windows import changes, key_columns, keyed
+from paysheaf.llm.windows import key_columns, keyed
 
 
 def line_grams(body: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(line number, hash) of the distinct word n-grams of each line, sorted by both."""
-    words = word_hashes(body.lower())
-    grams = run_hashes(words, length)
+    starts, ends = word_spans(body)
+    grams = run_hashes(span_hashes(body.lower(), starts, ends), length)
     if not len(grams):
         return np.zeros(0, dtype=np.int64), grams
     breaks = np.flatnonzero(np.frombuffer(body, dtype=np.uint8) == 10)
-    line = np.searchsorted(breaks, word_spans(body)[0])
+    line = np.searchsorted(breaks, starts)
     inside = line[: len(grams)] == line[length - 1 :]
     line, grams = line[: len(grams)][inside], grams[inside]
-    order = np.lexsort((grams, line))
+    order = order_within(line, grams)
     line, grams = line[order], grams[order]
-    new = changes(line) | changes(grams) if len(line) else np.zeros(0, dtype=bool)
+    new = changes(line) | changes(grams)
     return line[new], grams[new]
 
 

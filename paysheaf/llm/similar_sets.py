@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from paysheaf.llm.arrow import map_arrays, map_rows, rows_of
 from paysheaf.llm.components import connected_components
-from paysheaf.llm.hashing import mix
+from paysheaf.llm.hashing import changes, mix, order_within
 from paysheaf.llm.storage import stored
-from paysheaf.llm.windows import changes, columns_of, in_batches, packed, unpacked
+from paysheaf.llm.windows import columns_of, in_batches, packed, unpacked
 
 # N-grams are counted in this many buckets, a table of fixed size that every task gets.
 BUCKETS = 1 << 16
@@ -58,18 +58,22 @@ def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent:
         seen.clear()
     if not new.any():
         return None
-    inside = np.repeat(new, sizes)
-    owner, grams, nodes, sizes = owner[inside], grams[inside], nodes[new], sizes[new]
+    if not new.all():
+        inside = np.repeat(new, sizes)
+        grams, nodes, sizes = grams[inside], nodes[new], sizes[new]
     grams = by_rarity(grams, rank)
-    grams = np.sort(grams) if len(sizes) == 1 else grams[np.lexsort((grams, owner))]
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    size = np.repeat(sizes, sizes)
-    early = place < size - -(-percent * size // 100) + 1
-    return grams[early], np.repeat(nodes, sizes)[early], size[early], place[early]
+    if len(sizes) == 1:
+        grams = np.sort(grams)
+    else:
+        grams = grams[order_within(np.repeat(np.arange(len(sizes)), sizes), grams)]
+    early = sizes - -(-percent * sizes // 100) + 1
+    place = np.arange(early.sum()) - np.repeat(np.cumsum(early) - early, early)
+    at = np.repeat(np.cumsum(sizes) - sizes, early) + place
+    return grams[at], np.repeat(nodes, early), np.repeat(sizes, early), place
 
 
 def link_candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """One sorted partition of rare n-grams: pairs of sets that share one and may be similar.
+    """One partition of rare n-grams: pairs of sets that share one and may be similar.
 
     In a large group, sets are linked in order of size wherever neighbours are
     close enough, which joins all that may be similar in as many steps as there
@@ -79,7 +83,13 @@ def link_candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
     columns = columns_of(batches)
     if not columns:
         return
-    gram, piece, size, node, place = columns
+    # Most n-grams occur once, and only the others are worth sorting in full.
+    order = np.argsort(columns[0])
+    new = changes(columns[0][order])
+    order = order[~new | ~np.append(new[1:], True) | (columns[1][order] > 0)]
+    gram, piece, size, node, place = (c[order] for c in columns)
+    order = np.lexsort((place, node, size, piece, gram))
+    gram, piece, size, node, place = (c[order] for c in (gram, piece, size, node, place))
     once = changes(gram) | changes(piece) | changes(node)
     gram, piece, size, node, place = (c[once] for c in (gram, piece, size, node, place))
     starts = np.flatnonzero(changes(gram) | changes(piece))
@@ -183,11 +193,9 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
         piece = np.where(cut > 0, 1 + (node & 0xFFFFFFFF) % (cut + 1), 0)
         return gram.view(np.int64), piece, size, node, place
 
-    order = ["gram", "piece", "size", "node"]
     found = stored(
         map_arrays(documents, rare, "gram bigint, piece int, size int, node bigint, place int")
         .repartition(partitions, "gram", "piece")
-        .sortWithinPartitions(*order)
         .mapInArrow(lambda batches: link_candidates(batches, percent), "a bigint, b bigint, gram bigint, outer boolean")
     )
     outer = found.where("outer").select("gram", "a")

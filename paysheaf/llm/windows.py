@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysheaf.llm.arrow import map_arrays, map_rows, utf8
-from paysheaf.llm.hashing import PIECE, all_hashes, range_hashes, run_hashes, running_sums
+from paysheaf.llm.hashing import PIECE, all_hashes, changes, range_hashes, run_hashes, running_sums
 from paysheaf.llm.storage import stored
 
 _PLACE = np.uint64((1 << 24) - 1)
@@ -123,11 +123,6 @@ def in_batches(columns: dict[str, np.ndarray], size: int = 100_000) -> Iterator[
         yield pa.RecordBatch.from_pydict({name: column[at : at + size] for name, column in columns.items()})
 
 
-def changes(column: np.ndarray) -> np.ndarray:
-    """True where a value differs from the one before."""
-    return np.append(True, column[1:] != column[:-1])
-
-
 def shared(group: np.ndarray, tag: np.ndarray) -> np.ndarray:
     """True where another row of the group has the same tag; tag 0 is shared with none."""
     _, inverse, counts = np.unique(group << 16 | tag, return_inverse=True, return_counts=True)
