@@ -59,9 +59,14 @@ def money(value: Column) -> Column:
     return value.cast(MONEY)
 
 
+def fitting_money(value: Column) -> Column:
+    """``value`` as money, NULL where it has too many digits, so that one row cannot end a run."""
+    return value.try_cast(MONEY)
+
+
 def percent_of(amount: Column, pct: Column) -> Column:
-    """``round(amount * pct / 100)`` as money; NULL when ``amount`` is NULL."""
-    return money(round_pesos(amount * pct / F.lit(HUNDRED)))
+    """``round(amount * pct / 100)`` as money; NULL when ``amount`` is NULL or the result does not fit."""
+    return fitting_money(round_pesos(amount * pct / F.lit(HUNDRED)))
 
 
 def ticket_average(total_sales: Column, receipts: Column) -> Column:

@@ -29,12 +29,12 @@ def carry_previous(
 ) -> DataFrame:
     """Add ``out``: a value carried from the rows strictly before each row.
 
-    ``how="last"`` takes the latest non-null ``value`` before the row, and
-    ``how="max"`` the greatest one.  With ``reverse=True`` the scan runs
+    ``how="last"`` takes the latest non-null ``value`` before the row,
+    ``how="max"`` the greatest one and ``how="sum"`` their sum, 0 if there are none.  With ``reverse=True`` the scan runs
     backwards: ``last`` then gives the nearest non-null value *after* the row.
     Order is ``order`` within ``keys``; ``bucket`` must not decrease along it.
     """
-    if how not in ("last", "max"):
+    if how not in ("last", "max", "sum"):
         raise ValueError(f"unknown scan {how!r}")
     keys = list(keys)
     bucket_name = "_scan_bucket"
@@ -51,7 +51,8 @@ def carry_previous(
     if how == "last":
         local = F.last(value, ignorenulls=True).over(inside)
     else:
-        local = F.max(value).over(inside)
+        fold = F.max if how == "max" else F.sum
+        local = fold(value).over(inside)
     with_local = framed.withColumn("_scan_local", local)
 
     rank = F.when(F.col(value).isNotNull(), F.struct(*order))
@@ -59,7 +60,7 @@ def carry_previous(
         pick = F.min_by if reverse else F.max_by
         summary = framed.groupBy(*keys, bucket_name).agg(pick(value, rank).alias("_scan_bucket_value"))
     else:
-        summary = framed.groupBy(*keys, bucket_name).agg(F.max(value).alias("_scan_bucket_value"))
+        summary = framed.groupBy(*keys, bucket_name).agg(fold(value).alias("_scan_bucket_value"))
     across = (
         Window.partitionBy(*keys)
         .orderBy(direction(bucket_name))
@@ -68,7 +69,7 @@ def carry_previous(
     if how == "last":
         carried = F.last("_scan_bucket_value", ignorenulls=True).over(across)
     else:
-        carried = F.max("_scan_bucket_value").over(across)
+        carried = fold("_scan_bucket_value").over(across)
     join_cols = [*keys, bucket_name]
     carry = summary.select(
         *[F.col(c).alias(f"_scan_key_{i}") for i, c in enumerate(join_cols)],
@@ -84,6 +85,8 @@ def carry_previous(
     )
     if how == "last":
         combined = F.coalesce("_scan_local", "_scan_carry")
+    elif how == "sum":
+        combined = F.coalesce("_scan_local", F.lit(0)) + F.coalesce("_scan_carry", F.lit(0))
     else:
         combined = F.greatest("_scan_local", "_scan_carry")
     return joined.withColumn(out, combined).drop("_scan_local", "_scan_carry", bucket_name)

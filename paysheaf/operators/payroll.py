@@ -20,8 +20,8 @@ from paysheaf.functions.columns import (
     PUBLIC_INSURER,
     SALES_SHARE,
     TENURE_YEAR,
+    fitting_money,
     full_name,
-    money,
     percent_of,
     whole_pesos,
 )
@@ -156,7 +156,7 @@ def payroll_frame(
         "education_status",
         "tenure_allowance",
         "education_allowance",
-        money(
+        fitting_money(
             F.col("base_salary") + F.col("tenure_allowance") + F.col("education_allowance")
         ).alias("total_earnings"),
     )

@@ -190,6 +190,50 @@ def _threshold_floor(
     )
 
 
+def repricing_candidates(
+    guarded: DataFrame, receipts: DataFrame, lines: DataFrame, factor: Decimal = PRICE_FACTOR
+) -> DataFrame:
+    """Applied price updates above a threshold that the moving one cannot go below.
+
+    Before an update, a product's sales in a year are its original total or its
+    quantity at one of its earlier update prices.  The least of these, summed over
+    all products, bounds the average from below.  Each new least total is a drop,
+    and the sum of earlier drops is carried to every update.
+    """
+    updates = materialize(applied_updates(guarded))
+    years = materialize(updates.select("base_year").distinct())
+    dated = receipts.join(F.broadcast(years), F.year("receipt_ts") == F.col("base_year"), "left_semi")
+    stats = materialize(product_year_stats(dated, lines))
+    totals = stats.groupBy("year").agg(F.sum("T").alias("_total"))
+
+    by_year = stats.groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("year", F.struct("Q", "T")))).alias("_sums")
+    )
+    # One row per update and baseline year, of which a feed has few.
+    placed = split_join(updates, by_year, "product_id", "left").crossJoin(
+        F.broadcast(years.withColumnRenamed("base_year", "year"))
+    )
+    sums = F.try_element_at("_sums", F.col("year"))
+    placed = placed.select(
+        *updates.columns, "year", sums["T"].alias("_t"),
+        (-(sums["Q"] * F.col("unit_price"))).cast("decimal(38,2)").alias("_off"),
+    )
+    bucket, order = order_bucket(FEED_ORDER), list(FEED_ORDER)
+    placed = carry_previous(placed, "_off", order, bucket, keys=["year", "product_id"], how="max", out="_best")
+    least = F.least("_t", -F.col("_best"))
+    drop = F.greatest(least + F.col("_off"), F.lit(Decimal(0)))
+    placed = placed.withColumn("_drop", F.when(F.col("_off").isNotNull(), drop).cast("decimal(28,2)"))
+    placed = carry_previous(placed, "_drop", order, bucket, keys=["year"], how="sum", out="_dropped")
+
+    base = totals.join(receipt_years(receipts), "year", "right").select("year", "_total", "N")
+    tested = placed.where(F.col("year") == F.col("base_year")).join(F.broadcast(base), "year", "left")
+    lowest = F.coalesce("_total", F.lit(Decimal(0))) - F.col("_dropped")
+    bound = ticket_average(lowest, F.coalesce("N", F.lit(0))) * F.lit(factor)
+    return tested.withColumn("lower_bound", bound.cast("decimal(20,1)")).where("unit_price > lower_bound").select(
+        "change_id", "product_id", "changed_at", "unit_price", "lower_bound"
+    )
+
+
 def _walk(factor: Decimal):
     """The ordered walk over candidate updates, one chunk after another in a task.
 

@@ -35,6 +35,16 @@ def receipts_in_year(receipts: DataFrame, year: int) -> DataFrame:
     return receipts.where(in_calendar_year(F.col("receipt_ts"), year))
 
 
+def lines_near(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The lines between the smallest and the largest id of ``receipts``; no other can join them.
+
+    Ids roughly follow time, so for the receipts of one year the scan skips most
+    row groups of the other years.
+    """
+    smallest, largest = (receipts.agg(end("receipt_id")).scalar() for end in (F.min, F.max))
+    return lines.where((F.col("receipt_id") >= smallest) & (F.col("receipt_id") <= largest))
+
+
 def dated_receipts(receipts: DataFrame) -> DataFrame:
     """Receipts with a timestamp, with their calendar year."""
     return receipts.where(F.col("receipt_ts").isNotNull()).withColumn(
@@ -51,7 +61,7 @@ def annual_receipt_count(receipts: DataFrame, year: int) -> DataFrame:
 def annual_sales_total(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
     """Sum of line totals of the year's receipts; NULL when none is priced."""
     dated = receipts_in_year(receipts, year).select("receipt_id")
-    summed = dated.join(receipt_totals(lines), "receipt_id").agg(
+    summed = dated.join(receipt_totals(lines_near(lines, dated)), "receipt_id").agg(
         money(F.sum("total_sales")).alias("total_sales")
     )
     return summed.select(F.lit(year).cast("int").alias("year"), "total_sales")
@@ -64,7 +74,7 @@ def average_ticket(receipts: DataFrame, lines: DataFrame, year: int) -> DataFram
     average is 0; with receipts but no priced line it is NULL.
     """
     dated = receipts_in_year(receipts, year).select("receipt_id")
-    joined = dated.join(receipt_totals(lines), "receipt_id", "left")
+    joined = dated.join(receipt_totals(lines_near(lines, dated)), "receipt_id", "left")
     summed = joined.agg(
         F.sum("total_sales").alias("total_sales"),
         F.count(F.lit(1)).alias("receipts"),
@@ -100,7 +110,7 @@ def seller_groups(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame
     are the sellers' sales, so one pass over the lines serves both.
     """
     dated = receipts_in_year(receipts, year).select("receipt_id", "employee_id")
-    joined = dated.join(receipt_totals(lines), "receipt_id", "left")
+    joined = dated.join(receipt_totals(lines_near(lines, dated)), "receipt_id", "left")
     return joined.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("total_sales").alias("sales_exact")
     )
@@ -127,7 +137,7 @@ def seller_sales(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame:
         .where(F.col("employee_id").isNotNull())
         .select("receipt_id", "employee_id")
     )
-    joined = dated.join(receipt_totals(lines), "receipt_id")
+    joined = dated.join(receipt_totals(lines_near(lines, dated)), "receipt_id")
     return joined.groupBy("employee_id").agg(F.sum("total_sales").alias("sales_exact"))
 
 

@@ -524,6 +524,74 @@ SELECT p.product_id, p.unit_price, a.average,
 FROM products p LEFT JOIN c ON p.product_id = c.product_id CROSS JOIN a"""
 
 
+SELLER_TENURE_COST_SQL = _payroll_ctes() + """,
+paid_staff AS (SELECT * FROM payroll WHERE NOT unstorable AND tenure_allowance <> 0)
+SELECT b.min_years, b.max_years, b.pct, CAST(count(p.employee_id) AS BIGINT) AS employees,
+       CAST(coalesce(sum(p.base_salary), 0) AS DECIMAL(28,2)) AS base_salary,
+       CAST(coalesce(sum(p.tenure_allowance), 0) AS DECIMAL(28,2)) AS tenure_allowance
+FROM (SELECT DISTINCT min_years, max_years, pct FROM tenure_bands) b
+LEFT JOIN paid_staff p ON p.service_years BETWEEN b.min_years AND b.max_years
+GROUP BY b.min_years, b.max_years, b.pct"""
+
+PAYROLL_MONTH_COMPARISON_SQL = _payroll_ctes() + f""",
+{_MERGED},
+old AS (SELECT DISTINCT * FROM merged WHERE year = 2024 AND month = 5),
+new AS (SELECT DISTINCT * FROM merged WHERE year = 2024 AND month = 6)
+SELECT coalesce(o.employee_id, n.employee_id) AS employee_id,
+       CASE WHEN o.employee_id IS NULL THEN 'new' WHEN n.employee_id IS NULL THEN 'missing'
+            WHEN o.base_salary IS NOT DISTINCT FROM n.base_salary
+             AND o.tenure_allowance IS NOT DISTINCT FROM n.tenure_allowance
+             AND o.education_allowance IS NOT DISTINCT FROM n.education_allowance
+             AND o.total_earnings IS NOT DISTINCT FROM n.total_earnings THEN 'same'
+            ELSE 'changed' END AS status,
+       o.total_earnings AS earnings_before, n.total_earnings AS earnings_after,
+       n.base_salary - o.base_salary AS salary_change,
+       n.tenure_allowance - o.tenure_allowance AS tenure_change,
+       n.education_allowance - o.education_allowance AS education_change
+FROM old o FULL JOIN new n ON o.employee_id = n.employee_id"""
+
+PAYROLL_YEAR_TURN_SQL = f"""WITH december AS ({_payroll_ctes(2024, 12, 2023)} SELECT * FROM payroll),
+january AS ({_payroll_ctes(2025, 1, 2024)} SELECT * FROM payroll)
+SELECT d.employee_id, d.sales AS sales_before, j.sales AS sales_after,
+       d.tenure_allowance AS allowance_before, j.tenure_allowance AS allowance_after
+FROM december d JOIN january j USING (employee_id)
+WHERE d.tenure_allowance IS DISTINCT FROM j.tenure_allowance"""
+
+PAYROLL_ERROR_FOLLOWUP_SQL = _payroll_ctes() + f""",
+{_ERROR_CANDIDATES},
+logged AS (
+    SELECT employee_id, routine, count(*) AS logged, max(error_id) AS last_error_id,
+           arg_max(reason, error_id) AS last_reason
+    FROM error_log GROUP BY employee_id, routine
+)
+SELECT l.*, c.reason AS current_reason,
+       CASE WHEN l.employee_id IS NULL THEN 'unassigned'
+            WHEN l.employee_id NOT IN (SELECT employee_id FROM employees) THEN 'gone'
+            WHEN c.reason IS NOT NULL THEN 'open' ELSE 'cleared' END AS status
+FROM logged l LEFT JOIN candidates c ON l.employee_id = c.employee_id AND l.routine = c.routine"""
+
+REPRICING_CANDIDATES_SQL = _guard_ctes() + f""",
+updates AS (
+    SELECT change_id, product_id, changed_at, unit_price, year(changed_at) - 1 AS base_year
+    FROM guarded WHERE op = 'UPDATE' AND outcome = 'applied'
+),
+sums AS (
+    SELECT l.product_id, year(r.receipt_ts) AS year, sum(l.quantity) AS q, coalesce(sum(l.line_total), 0) AS t
+    FROM receipt_lines l JOIN receipts r USING (receipt_id) WHERE r.receipt_ts IS NOT NULL GROUP BY ALL
+),
+tested AS (
+    SELECT u.*,
+        (SELECT coalesce(sum(least(s.t, (
+            SELECT min(e.unit_price * s.q) FROM updates e
+            WHERE e.product_id = s.product_id AND (e.changed_at, e.change_id) < (u.changed_at, u.change_id)
+        ))), 0) FROM sums s WHERE s.year = u.base_year) AS low,
+        (SELECT count(*) FROM receipts r WHERE year(r.receipt_ts) = u.base_year) AS n
+    FROM updates u
+),
+bounded AS (SELECT *, CAST({_average("low", "n")} * 1.1 AS DECIMAL(20,1)) AS lower_bound FROM tested)
+SELECT change_id, product_id, changed_at, unit_price, lower_bound FROM bounded WHERE unit_price > lower_bound"""
+
+
 def all_sql() -> dict[str, str]:
     """Every SQL oracle by job name."""
     return {

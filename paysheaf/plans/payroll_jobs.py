@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysheaf.operators import errors, lookups, payroll
+from paysheaf.operators import errors, lookups, payroll, payroll_reviews
 from paysheaf.operators.settlements import merge_period, upsert_counts
 from paysheaf.plans.common import (
     AS_OF,
@@ -322,3 +322,30 @@ def settlement_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     computed = payroll.compute_payroll(errors.storable_settlements(_frame(t)))
     return payroll.settlement_drift(t.settlements, computed)
+
+
+def seller_tenure_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What each tenure band costs in the June 2024 run, to price a change of the bands."""
+    t = tables(spark, folder)
+    return payroll_reviews.tenure_cost_by_band(_frame(t), t.tenure_bands)
+
+
+def payroll_month_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The June 2024 run against May, employee by employee, to review it before paying out."""
+    store = fresh_store(spark, folder, "comparison")
+    run_monthly_payroll(store, as_of=AS_OF)
+    return payroll_reviews.compare_periods(settlements_of(store), (PAY_YEAR, PAY_MONTH - 1), (PAY_YEAR, PAY_MONTH))
+
+
+def payroll_year_turn(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose tenure allowance starts or stops in January 2025, when the sales year turns."""
+    t = tables(spark, folder)
+    return payroll_reviews.tenure_allowance_changes(
+        _frame(t, PAY_YEAR, 12, f"{PAY_YEAR}-12-31"), _frame(t, PAY_YEAR + 1, 1, f"{PAY_YEAR + 1}-01-31")
+    )
+
+
+def payroll_error_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Which logged errors the June 2024 run still raises, and which are cleared."""
+    t = tables(spark, folder)
+    return payroll_reviews.follow_up_errors(t.error_log, errors.error_candidates(_frame(t)), t.employees)

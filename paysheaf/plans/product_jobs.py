@@ -178,6 +178,12 @@ def payroll_after_product_changes(spark: SparkSession, folder: str) -> DataFrame
     return payroll.compute_payroll(_frame(t, lines=repriced))
 
 
+def repricing_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Applied price updates that could breach the moving threshold, to watch the feed's price typos."""
+    t = tables(spark, folder)
+    return repricing.repricing_candidates(_guarded(t), t.receipts, t.receipt_lines)
+
+
 def breach_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How close every catalogue price is to repricing its lines, against the 2023 average."""
     t = tables(spark, folder)
