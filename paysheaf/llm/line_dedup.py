@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or nearly.
 
-An exact set-similarity join: a line is the set of its word 5-grams, ordered by
-rarity.  Two sets as similar as asked share one of their first, rarest n-grams;
+An exact set-similarity join: a line is the set of its word 5-grams, or its whole
+word sequence if it is shorter, ordered by rarity.  Two sets as similar as asked share one of their first, rarest n-grams;
 their lengths and the places of the shared n-gram rule out most other pairs.
 The rest is compared in full.  Of each group of similar lines the first stays.
 """
@@ -12,21 +12,28 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysheaf.llm.hashing import changes, order_within, run_hashes, span_hashes, word_spans
+from paysheaf.llm.hashing import all_hashes, changes, order_within, range_hashes, running_sums, span_hashes, word_spans
 from paysheaf.llm.similar_sets import scan_sets, similar_roots
 from paysheaf.llm.windows import key_columns, keyed
 
 
 def line_grams(body: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(line number, hash) of the distinct word n-grams of each line, sorted by both."""
+    """(line number, hash) of the distinct word n-grams of each line, sorted by both.
+
+    A line of fewer words has one n-gram, its whole word sequence; a line
+    without words has none.
+    """
     starts, ends = word_spans(body)
-    grams = run_hashes(span_hashes(body.lower(), starts, ends), length)
-    if not len(grams):
-        return np.zeros(0, dtype=np.int64), grams
+    sums = running_sums(span_hashes(body.lower(), starts, ends))
+    grams = all_hashes(sums, length)
     breaks = np.flatnonzero(np.frombuffer(body, dtype=np.uint8) == 10)
     line = np.searchsorted(breaks, starts)
     inside = line[: len(grams)] == line[length - 1 :]
-    line, grams = line[: len(grams)][inside], grams[inside]
+    first = np.flatnonzero(changes(line))
+    last = np.append(first[1:], len(line))
+    short = last - first < length
+    grams = np.concatenate([grams[inside], range_hashes(sums, first[short], last[short])])
+    line = np.concatenate([line[: len(inside)][inside], line[first[short]]])
     order = order_within(line, grams)
     line, grams = line[order], grams[order]
     new = changes(line) | changes(grams)
@@ -59,8 +66,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, length: int = 5) -
 
     Lines match when their sets of word n-grams have a Jaccard similarity of
     ``percent`` or more; groups follow matches from line to line, and the first
-    line by doc_id and position stays.  Lines of fewer words than ``length`` are
-    left alone.  Returns the columns of ``docs`` with the new text and its
+    line by doc_id and position stays.  Fewer words than ``length`` are one
+    n-gram, so short lines match word for word.  Lines without words are left
+    alone.  Returns the columns of ``docs`` with the new text and its
     n_chars, and ``n_lines_removed``.  A missing text stays missing.  Rows with
     the same doc_id and text count as one document.
     """

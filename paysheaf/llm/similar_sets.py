@@ -49,11 +49,14 @@ def by_rarity(grams: np.ndarray, rank: np.ndarray) -> np.ndarray:
 def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent: int, seen: set[int]):
     """(n-gram by rarity, node, set size, place) of the n-grams of which similar sets share one.
 
-    Sets whose node is in ``seen`` are left out; the others are added to it.
+    Sets whose node is in ``seen`` are left out; the others are added to it.  So
+    are sets so small that one n-gram more or less makes them too different:
+    they are similar to equal sets only, which are the same node.
     """
     starts, nodes = set_nodes(owner, grams)
     sizes = np.diff(np.append(starts, len(owner)))
-    new = np.array([n not in seen and not seen.add(n) for n in nodes.tolist()])
+    new = 100 * sizes >= percent * (sizes + 1)
+    new[new] = [n not in seen and not seen.add(n) for n in nodes[new].tolist()]
     if len(seen) > 1_000_000:
         seen.clear()
     if not new.any():

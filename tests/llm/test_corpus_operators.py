@@ -108,6 +108,13 @@ def test_later_lines_go_and_columns_stay(docs):
     assert by_id[11].text == texts()[11].split("\n")[0]
 
 
+def test_short_lines_go_when_repeated(spark):
+    made = ["Read more\n\nfour words of text\nnew", "read  more\n\nmore read\nfour words of text\nRead more now"]
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.text, r.n_lines_removed) for r in remove_repeated_lines(df).collect()}
+    assert found == {0: (made[0], 0), 1: ("\nmore read\nRead more now", 2)}
+
+
 def test_quality_rules_count_and_reject(docs):
     by_id = {r.doc_id: r for r in quality_report(docs).collect()}
     assert by_id[0].kept and not by_id[5].kept and not by_id[10].kept

@@ -74,7 +74,7 @@ def test_repeated_lines_equal_all_pairs(spark, bodies):
     lines = [words for words in bodies if words]
     rows = [(n // 7, lines[n : n + 7]) for n in range(0, len(lines), 7)]
     docs = spark.createDataFrame([(n, "\n".join(map(" ".join, part))) for n, part in rows], "doc_id bigint, text string")
-    sets = {n: shingle_set(words) if len(words) >= 5 else set() for n, words in enumerate(lines)}
+    sets = {n: shingle_set(words) for n, words in enumerate(lines)}
     root = components(sets)
     want = {n: "\n".join(" ".join(words) for i, words in enumerate(part) if root[7 * n + i] == 7 * n + i) for n, part in rows}
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == want
