@@ -8,6 +8,7 @@ score is the sum of one table entry per feature and pair.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
 from operator import eq
@@ -46,9 +47,7 @@ def text_features(text: bytes) -> tuple[float, ...]:
     counts = np.bincount(np.frombuffer(text, dtype=np.uint8), minlength=256)
     share = {name: float(counts[list(chars)].sum()) / size for name, chars in _SETS.items()}
     lines = [line for line in text.split(b"\n") if line.strip()]
-    distinct = set(words)
-    # A word's count is only taken for the words next to a copy of themselves
-    # and for the first few, which bounds the work on long texts.
+    distinct = Counter(words)
     neighbours = sum(map(eq, words, words[1:]))
     return (
         float(np.log1p(n)),
@@ -56,7 +55,7 @@ def text_features(text: bytes) -> tuple[float, ...]:
         sum(len(w) > 20 for w in distinct) / len(distinct),
         len(distinct) / n**0.8,
         neighbours / n,
-        max(words.count(w) for w in words[:5]) / n,
+        max(distinct.values()) / n,
         share["capitals"],
         sum(map(bytes.isupper, distinct)) / len(distinct),
         share["digits"], share["symbols"], share["marks"], share["bars"], share["stops"], share["commas"],

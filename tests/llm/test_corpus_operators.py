@@ -19,7 +19,7 @@ from paysheaf.llm.mixing import mix_sources
 from paysheaf.llm.ngram_join import near_copies
 from paysheaf.llm.personal_data import find_personal_data, redact
 from paysheaf.llm.phrase_dedup import remove_recurring_passages
-from paysheaf.llm.quality_model import score_quality
+from paysheaf.llm.quality_model import FEATURES, score_quality, text_features
 from paysheaf.llm.quality_rules import judge_quality, quality_report
 from paysheaf.llm.substring_dedup import remove_repeated_strings
 
@@ -145,6 +145,11 @@ def test_quality_model_learns_from_labels(spark):
     assert len(held_out) > 60 and all(r.predicted == r.doc_id % 2 for r in held_out)
 
 
+def test_most_frequent_word_counts_wherever_it_starts():
+    text = b"one two three four five " + b"spam and " * 20
+    assert text_features(text)[FEATURES.index("top_word")] == 20 / 45
+
+
 def test_benchmark_passages_are_found(spark, docs):
     item = " ".join(texts()[13].split()[20:55])
     changed = " ".join(["novel", *item.split()[1:]])
