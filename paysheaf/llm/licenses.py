@@ -2,7 +2,9 @@
 
 A template is the wording of a notice with two kinds of markup: ``[[...]]``
 encloses words that may be missing, and ``{n}`` stands for up to n words of any
-kind, such as a copyright holder.  Each template is compiled into a token
+kind, such as a copyright holder.  Licences that are short enough to be quoted in
+full are there from the grant to the disclaimer, so a text that changes their
+terms is not taken for them.  Each template is compiled into a token
 automaton that accepts a text only where all other words stand exactly as
 written.  Naming a licence by one of a few short phrases counts as well.
 """
@@ -25,9 +27,16 @@ PHRASES = {
 
 TEMPLATES = {
     "mit": [
-        "permission is hereby granted free of charge to any "
-        "person obtaining a copy of this software and associated documentation files the software to deal in the "
-        "software without restriction",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction including without limitation "
+        "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
+        "permit persons to whom the software is furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice [[including the next paragraph]] shall be included in "
+        "all copies or substantial portions of the software "
+        "the software is provided as is without warranty of any kind express or implied including but not limited to "
+        "the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+        "{12} be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+        "arising from out of or in connection with the software or the use or other dealings in the software",
         "licensed under the [[terms of the]] mit license",
         "released under the [[terms of the]] mit license",
     ],
@@ -46,12 +55,34 @@ TEMPLATES = {
     ],
     "bsd": [
         "redistribution and use in source and binary forms with or without modification are permitted provided that "
-        "the following conditions are met",
+        "the following conditions are met "
+        "[[1]] [[a]] redistributions of source code must retain the above copyright notice this list of conditions "
+        "and the following disclaimer "
+        "[[2]] [[b]] redistributions in binary form must reproduce the above copyright notice this list of conditions "
+        "and the following disclaimer in the documentation and or other materials provided with the distribution "
+        "[[ [[3]] [[c]] all advertising materials mentioning features or use of this software must display the "
+        "following [[acknowledgement]] [[acknowledgment]] this product includes software developed by {20} ]] "
+        "[[ [[3]] [[4]] [[c]] [[d]] neither the name {13} nor the names {13} may be used to endorse or promote "
+        "products derived from this software without specific prior written permission ]] "
+        "[[ [[3]] [[4]] [[c]] [[d]] the name of {12} may not be used to endorse or promote products derived from this "
+        "software without specific prior written permission ]] "
+        "this software is provided by {12} as is and any express or implied warranties including but not limited to "
+        "the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event "
+        "shall {12} be liable for any direct indirect incidental special exemplary or consequential damages including "
+        "but not limited to procurement of substitute goods or services loss of use data or profits or business "
+        "interruption however caused and on any theory of liability whether in contract strict liability or tort "
+        "including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+        "possibility of such damage",
         "licensed under the [[terms of the]] [[2]] [[3]] [[new]] [[simplified]] [[clause]] bsd [[2]] [[3]] [[clause]] license",
     ],
     "isc": [
-        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-        "granted provided that the above copyright notice and this permission notice appear in all copies",
+        "permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is "
+        "hereby granted provided that the above copyright notice and this permission notice appear in all copies "
+        "the software is provided as is and {12} disclaims all warranties with regard to this software including all "
+        "implied warranties of merchantability and fitness in no event shall {12} be liable for any special direct "
+        "indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+        "whether in an action of contract negligence or other tortious action arising out of or in connection with "
+        "the use or performance of this software",
     ],
     "mpl-2.0": ["subject to the terms of the mozilla public license v 2 0"],
     "cc-by-nc": ["licensed under [[a]] [[the]] [[creative commons]] cc by nc [[sa]] [[nd]] [[{1} 0]]"],

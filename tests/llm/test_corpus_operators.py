@@ -136,6 +136,38 @@ def test_license_templates_match_only_whole_wordings(spark):
     assert found == {0: (1, "mit", 1.0), 1: (1, "cc-by,cc-by-sa", 1.0), 2: (0, "", 0.0), 3: (2, "mit", 0.5)}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_full_licences_match_only_with_all_their_terms(spark):
+    """The MIT text itself, then with its conditions left out, with one added, and with a changed disclaimer."""
+    grant, notice, disclaimer = MIT.split("\n\n")
+    made = [
+        MIT,
+        grant.replace(", subject to the following conditions:", ".") + "\n\n" + disclaimer,
+        "\n\n".join([grant, notice, "The Software shall be used for Good, not Evil.", disclaimer]),
+        MIT.replace("WITHOUT WARRANTY", "WITH A WARRANTY"),
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Send the author a postcard.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies. No resale.",
+    ]
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.labels, r.score) for r in scan_licenses(df).collect()}
+    assert found == {0: ("mit", 1.0)} | {i: ("", 0.0) for i in range(1, 6)}
+
+
 def test_quality_model_learns_from_labels(spark):
     rng = random.Random(3)
     made = [(i, sentence(rng, 60) if i % 2 else "BUY!! " * rng.randint(20, 90)) for i in range(600)]
