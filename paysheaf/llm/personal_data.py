@@ -3,13 +3,15 @@
 Well-formed e-mail addresses, IPv4 addresses, card and phone numbers are found by
 format and check digits.  Looser patterns then propose more spans, overlapping
 ones included, and boosted trees judge these by format and neighbouring words.
-The trees learn from the well-formed spans of a bounded sample of the corpus, and
-the threshold is the lowest that keeps them precise on the sample's other half.
+The trees learn from the well-formed spans of a bounded sample of the corpus,
+rewritten into looser forms, against made-up look-alikes in the same places.  The
+threshold is the lowest that keeps them precise on the sample's other half.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from dataclasses import dataclass
 
@@ -30,9 +32,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Looser patterns, by the kind of the spans they propose.
 PROPOSALS = {
-    "email": re.compile(r"[A-Za-z0-9_-]{1,64}(?:\.[A-Za-z0-9_-]{1,64}){0,4} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,64}(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z]{2,20}"),
+    "email": re.compile(r"[A-Za-z0-9_-]{1,64}(?:\.[A-Za-z0-9_-]{1,64}){0,4} ?[(\[]at[)\]] ?(?:[A-Za-z0-9-]{1,64}(?: ?[(\[]dot[)\]] ?|\.)){1,5}[A-Za-z]{2,20}"),
     "card": re.compile(r"(?<![0-9.])[0-9]{4}(?:[ ./-][0-9]{4}){2,3}[0-9]{0,3}(?![0-9])"),
-    "phone": re.compile(r"(?<![0-9+.])(?:\(?[0-9]{2,5}\)?[ ./-]?){1,4}[0-9]{3,5}(?![0-9])"),
+    "phone": re.compile(r"(?<![0-9+.])(?:[0-9][ ./-]?)?(?:\(?[0-9]{2,5}\)?[ ./-]?){1,4}[0-9]{3,5}(?![0-9])"),
 }
 CONTEXT = {
     "phone": ["phone", "call", "tel", "mobile", "fax", "dial"],
@@ -89,18 +91,52 @@ def proposals(text: str) -> list[tuple[int, int, int]]:
 
 
 def describe(text: str, start: int, kind: int, end: int) -> list[float]:
-    """Format and context of a span, without the checks that ``well_formed`` makes."""
+    """Format and context of a span."""
     span = text[start:end]
     before = text[max(0, start - 40) : start].lower()
     return [
         float(kind), float(len(span)), float(len(digits_in(span))), float(len(re.findall("[0-9]+", span))),
         float(max(map(len, re.findall("[0-9]+", span)), default=0)),
         float(text[max(0, start - 1) : start] == "+"), float(span.count("-")), float(span.count(" ")),
-        float(span.count(".")), float("(" in span),
+        float(span.count(".")), float("(" in span), float("dot" in span), float(span[-3:].lower() != span[-3:]),
+        float(kind == 2 and luhn(digits_in(span))),
+        float(text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum()),
         *(float(any(word in before for word in words)) for words in CONTEXT.values()),
     ]
 
 
+def loosened(kind: int, span: str, rng: random.Random) -> str:
+    """A well-formed span as people write it who keep to no format."""
+    if kind == 0:
+        # Many names have no digits, even where all of a sample's well-formed ones do.
+        name, host = rng.choice([span, re.sub("[0-9]", "", span)]).split("@")
+        at, dot = rng.choice([(" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "[dot]"), ("(at)", "."), (" [at] ", ".")])
+        return name + at + host.replace(".", dot)
+    if kind == 2:
+        return rng.choice("./").join(re.findall("[0-9]{1,4}", digits_in(span)))
+    country, *groups = re.findall("[0-9]+", span)
+    if len(groups) < 2:
+        return span[1:]
+    mark = rng.choice(" .-/")
+    return rng.choice([span[1:], mark.join([country, *groups]), mark.join(groups), f"({groups[0]}) {mark.join(groups[1:])}"])
+
+
+def look_alike(kind: int, rng: random.Random) -> str:
+    """Something that a looser pattern proposes as ``kind``, but that is no personal data."""
+    if kind == 0:
+        words = rng.choice(["meet", "open", "sold", "looked"]), rng.choice(["noon", "home", "school", "cost"])
+        return f"{words[0]} (at) {words[1]}.{rng.choice(['Then', 'They', 'We', 'But', 'The'])}"
+    digits = "".join(rng.choices("0123456789", k=20))
+    if kind == 2:
+        wrong = digits[:15] + next(d for d in "01" if not luhn(digits[:15] + d))
+        return rng.choice(" ./-").join(re.findall("[0-9]{4}", wrong))
+    day, month, year = rng.randint(10, 28), rng.randint(10, 12), rng.randint(1900, 2050)
+    return rng.choice([
+        digits[: rng.randint(7, 20)], digits[:16], f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{year}{month}{day}",
+        f"{year}-{year + 5}", f"{digits[:2]} {digits[2:5]} 000", f"{digits[0]}.{digits[1:4]}.000", f"c{digits[:9]}f",
+    ])
+
+
 @dataclass
 class CandidateModel:
     """Boosted trees over binned features, with the margin from which a span counts."""
@@ -132,9 +168,10 @@ def fit_candidate_model(
     scores, truth = model.score(features[1::2]), labels[1::2]
     order = np.argsort(-scores, kind="stable")
     right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
-    last = np.flatnonzero((right >= precision) & (np.append(np.diff(scores[order]), -1.0) < 0))
-    if len(last) and scores[order][last[-1]] >= 0.5:
-        model.threshold = float(scores[order][last[-1]])
+    last = np.flatnonzero((right >= precision) & (scores[order] >= 0.5) & (np.append(np.diff(scores[order]), -1.0) < 0))
+    if len(last):
+        # Half-way to the next lower score, as nothing in between speaks against a span.
+        model.threshold = max(0.5, float(np.append(scores[order], 0.0)[last[-1] : last[-1] + 2].mean()))
     return model
 
 
@@ -143,21 +180,30 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
 
 
 def train_on(docs: DataFrame, max_documents: int) -> CandidateModel:
-    """A model from the proposals of ``max_documents`` documents, taken by a hash of doc_id.
+    """A model from the well-formed spans of ``max_documents`` documents, taken by a hash of doc_id.
 
-    A proposal counts as personal data where it overlaps a well-formed span of its kind.
+    Each span is replaced by loosened forms of itself, which count as personal
+    data, and by look-alikes, which do not.  Half of them follow a word that
+    tells which they are.
     """
 
     def examples(text: str):
-        known = well_formed(text)
-        for start, kind, end in proposals(text)[:200]:
-            label = any(k == kind and s < end and start < e for s, k, e in known)
-            yield ([*describe(text, start, kind, end), float(label)],)
+        for start, kind, end in [span for span in well_formed(text) if span[1] != 1][:200]:
+            rng = random.Random(text[start:end])
+            for real in (True, False) * 4:
+                words = rng.choice([[""], CONTEXT[KINDS[kind]] if real else CONTEXT["other"]])
+                before = f"{text[max(0, start - 40) : start]}{rng.choice(words)} "
+                made = loosened(kind, text[start:end], rng) if real else look_alike(kind, rng)
+                place, whole = len(before), f"{before}{made} {text[end : end + 20]}"
+                for s, k, e in proposals(whole):
+                    if s < place + len(made) and place < e:
+                        yield ([*describe(whole, s, k, e), float(real and k == kind)],)
 
     chosen = docs.where("text IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").limit(max_documents)
     rows = map_rows(sample, examples, "example array<double>").toPandas()["example"].tolist()
-    table = np.array(rows, dtype=float) if rows else np.zeros((0, 11 + len(CONTEXT)))
+    table = np.array(rows, dtype=float) if rows else np.zeros((0, len(describe("", 0, 0, 0)) + 1))
+    table = np.random.default_rng(7).permutation(table[np.lexsort(table.T)])
     return fit_candidate_model(table[:, :-1], table[:, -1])
 
 

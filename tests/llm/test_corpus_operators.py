@@ -129,6 +129,23 @@ def test_personal_data_is_found_and_redacted(docs):
     assert redact(texts()[13], row.spans).endswith("Ask <email> or <phone>, card <card>, host <ip>.")
 
 
+def test_loose_personal_data_is_added_and_look_alikes_are_not(spark):
+    """All addresses and numbers are made up for the test."""
+    rng = random.Random(11)
+    made = [
+        f"{sentence(rng, 12)} me{i}@mail.example.org {sentence(rng, 12)} +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} "
+        + sentence(rng, 8) for i in range(80)
+    ]
+    loose = ["(414) 555-1791", "jane.roe [at] mail [dot] example [dot] com", "212-555-0143"]
+    made.append(f"Call {loose[0]} or write to {loose[1]} today, or dial {loose[2]}. Order 5968934694866817 is of 24.12.2019.")
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
+    row = find_personal_data(df).where("doc_id = 80").first()
+    places = [part.split(":") for part in row.spans.split(",") if part]
+    assert [(kind, made[80][int(start) : int(end)]) for kind, start, end in places] == [
+        ("phone", loose[0]), ("email", loose[1]), ("phone", loose[2])
+    ]
+
+
 def test_license_templates_match_only_whole_wordings(spark):
     made = ["Licensed under the MIT License.", "Licensed under a CC BY-SA 4.0.", "the mit licence", "MIT License MIT License"]
     df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
