@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -179,16 +180,22 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
 
 
-def train_on(docs: DataFrame, max_documents: int) -> CandidateModel:
+def spread(spans: list[tuple[int, int, int]], most: int) -> list[tuple[int, int, int]]:
+    """At most ``most`` spans of each kind, taken by a hash of their place."""
+    mixed = sorted(spans, key=lambda span: zlib.crc32(b"%d" % span[0]))
+    return [span for kind in range(len(KINDS)) for span in [s for s in mixed if s[1] == kind][:most]]
+
+
+def train_on(docs: DataFrame, max_documents: int, max_spans: int) -> CandidateModel:
     """A model from the well-formed spans of ``max_documents`` documents, taken by a hash of doc_id.
 
-    Each span is replaced by loosened forms of itself, which count as personal
+    Each document gives at most ``max_spans`` spans of each kind.  Each span is replaced by loosened forms of itself, which count as personal
     data, and by look-alikes, which do not.  Half of them follow a word that
     tells which they are.
     """
 
     def examples(text: str):
-        for start, kind, end in [span for span in well_formed(text) if span[1] != 1][:200]:
+        for start, kind, end in spread([span for span in well_formed(text) if span[1] != 1], max_spans):
             rng = random.Random(text[start:end])
             for real in (True, False) * 4:
                 words = rng.choice([[""], CONTEXT[KINDS[kind]] if real else CONTEXT["other"]])
@@ -207,15 +214,21 @@ def train_on(docs: DataFrame, max_documents: int) -> CandidateModel:
     return fit_candidate_model(table[:, :-1], table[:, -1])
 
 
-def find_personal_data(docs: DataFrame, max_training_documents: int = 5_000) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, max_training_documents: int = 5_000, max_training_spans: int = 5
+) -> DataFrame:
     """Spans of personal data in every document, in code points with the end exclusive.
 
     ``n_email`` to ``n_phone`` and ``base_sha256`` describe the well-formed
     spans; ``spans`` lists these and the ones the model adds, which never
     overlap a well-formed one.  A missing or empty text has none.  Repeated rows
     give repeated results.
+
+    The model learns from at most ``max_training_documents`` documents and, in
+    each of them, ``max_training_spans`` spans of each kind, so what the driver
+    holds is bounded; all documents are searched in full.
     """
-    model = train_on(docs, max_training_documents)
+    model = train_on(docs, max_training_documents, max_training_spans)
 
     def find(doc_id: int, text: str) -> list[tuple]:
         text = text or ""

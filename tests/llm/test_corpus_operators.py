@@ -17,7 +17,7 @@ from paysheaf.llm.licenses import scan_licenses
 from paysheaf.llm.line_dedup import remove_repeated_lines
 from paysheaf.llm.mixing import mix_sources
 from paysheaf.llm.ngram_join import near_copies
-from paysheaf.llm.personal_data import find_personal_data, redact
+from paysheaf.llm.personal_data import find_personal_data, redact, spread
 from paysheaf.llm.phrase_dedup import remove_recurring_passages
 from paysheaf.llm.quality_model import FEATURES, score_quality, text_features
 from paysheaf.llm.quality_rules import judge_quality, quality_report
@@ -146,6 +146,12 @@ def test_loose_personal_data_is_added_and_look_alikes_are_not(spark):
     ]
 
 
+def test_training_spans_are_bounded_within_each_kind():
+    spans = [(10 * i, 2, 10 * i + 5) for i in range(1000)] + [(20_000, 3, 20_009)]
+    found = spread(spans, 5)
+    assert [kind for _, kind, _ in found] == [2] * 5 + [3] and max(start for start, kind, _ in found if kind == 2) > 1000
+
+
 def test_license_templates_match_only_whole_wordings(spark):
     made = ["Licensed under the MIT License.", "Licensed under a CC BY-SA 4.0.", "the mit licence", "MIT License MIT License"]
     df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
