@@ -1,10 +1,9 @@
 """Removing long byte strings that have occurred before, anywhere in the corpus.
 
-Works like the construction of a suffix array by prefix doubling: positions are
-ranked by a short string at first, then by pairs of such ranks at growing
-offsets, until a position's string is unique or has the full length.  Spark
-sorts the ranked positions of all documents.  ``paysheaf.llm.windows`` keeps one
-position of every few dozen until a repeat is in sight, and then ranks them all.
+Strings of the full length are compared by hash.  ``paysheaf.llm.windows`` files
+them under a short run of bytes that equal strings share, which leaves one row for
+every few dozen positions, and compares position by position only where a repeat
+is in sight.
 """
 
 from __future__ import annotations
