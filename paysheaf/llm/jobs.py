@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysheaf.llm.alignment import align_tokens
 from paysheaf.llm.decontaminate import find_benchmark_passages
 from paysheaf.llm.licenses import scan_licenses
 from paysheaf.llm.line_dedup import remove_repeated_lines
 from paysheaf.llm.mixing import mix_sources
 from paysheaf.llm.ngram_join import near_copies
+from paysheaf.llm.packing import pack_documents
 from paysheaf.llm.personal_data import find_personal_data
 from paysheaf.llm.phrase_dedup import remove_recurring_passages
 from paysheaf.llm.quality_model import score_quality
 from paysheaf.llm.quality_rules import quality_report
 from paysheaf.llm.substring_dedup import remove_repeated_strings
+from paysheaf.llm.tokens import ByteTokenizer, tokenizer_file
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +84,17 @@ def text_form() -> Column:
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a mix of half the corpus's tokens, without their texts."""
     return mix_sources(table(spark, folder, "documents"), text_form(), MIX_WEIGHTS).drop("text")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens, without its ids."""
+    tokenizer = ByteTokenizer.load(tokenizer_file("byte_bpe_50k.json"))
+    packed = pack_documents(table(spark, folder, "documents"), tokenizer)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document."""
+    tokenizer = ByteTokenizer.load(tokenizer_file("byte_bpe_50k.json"))
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        return align_tokens(table(spark, folder, "documents"), tokenizer, file.read())[0]
