@@ -29,18 +29,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysheaf.functions.columns import PRICE_FACTOR, exceeds, money, ticket_average
+from paysheaf.functions.columns import PRICE_FACTOR, exceeds, in_calendar_year, money, ticket_average
 from paysheaf.functions.joins import split_join
 from paysheaf.functions.materialize import broadcast_if_small, materialize
 from paysheaf.functions.scans import carry_previous, number_rows
 from paysheaf.operators.catalogue import APPLIED, FEED_ORDER, UPDATE, order_bucket
-from paysheaf.operators.sales import dated_receipts, receipt_totals
+from paysheaf.operators.sales import dated_receipts, lines_near
 from paysheaf.sources.schemas import PESOS
 
 REPLAY_COLUMNS = ["change_id", "product_id", "changed_at", "unit_price", "average", "breach"]
@@ -58,17 +60,6 @@ def applied_updates(guarded: DataFrame) -> DataFrame:
     )
 
 
-def year_totals(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per dated year: sales ``S``, priced line count ``C`` and receipts ``N``."""
-    dated = dated_receipts(receipts).select("receipt_id", "year")
-    joined = dated.join(receipt_totals(lines), "receipt_id", "left")
-    return joined.groupBy("year").agg(
-        F.sum("total_sales").alias("S"),
-        F.coalesce(F.sum("priced_lines"), F.lit(0)).cast("bigint").alias("C"),
-        F.count(F.lit(1)).cast("bigint").alias("N"),
-    )
-
-
 def product_year_stats(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (product, dated year): ``Q``, ``T`` (priced total), ``L`` lines, ``P`` priced lines."""
     dated = dated_receipts(receipts).select("receipt_id", "year")
@@ -90,7 +81,7 @@ def receipt_years(receipts: DataFrame) -> DataFrame:
 
 
 def year_totals_from_stats(stats: DataFrame, years: DataFrame) -> DataFrame:
-    """:func:`year_totals` rebuilt from per-product sums and receipt counts.
+    """Per year: sales ``S``, priced line count ``C`` and receipts ``N``, from per-product sums and receipt counts.
 
     Sales of a year are the sum of its products' priced totals (NULL without a
     priced line), so a stream can keep the small per-product table up to date
@@ -106,6 +97,18 @@ def year_totals_from_stats(stats: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
+def baseline_sales(updates: DataFrame, receipts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-product sums and year totals of the years that ``updates`` are tested against.
+
+    A feed has few such years, so only their receipts are read, and of the lines only
+    those near them.
+    """
+    years = [row.base_year for row in updates.select("base_year").distinct().collect()]
+    dated = receipts.where(reduce(or_, (in_calendar_year(F.col("receipt_ts"), y) for y in years), F.lit(False)))
+    stats = materialize(product_year_stats(dated, lines_near(lines, dated)))
+    return stats, year_totals_from_stats(stats, receipt_years(dated))
+
+
 def restate_stats(stats: DataFrame, breaches: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Per-product sums after the breaches rewrote their products' lines."""
     prices = broadcast_if_small(materialize(last_breach_prices(breaches, order)))
@@ -141,8 +144,8 @@ def price_breaches_fixed(
     guarded: DataFrame, receipts: DataFrame, lines: DataFrame, factor: Decimal = PRICE_FACTOR
 ) -> DataFrame:
     """Applied updates above ``factor`` times the average taken before any repricing."""
-    updates = applied_updates(guarded)
-    averages = baseline_averages(updates, year_totals(receipts, lines)).select(
+    updates = materialize(applied_updates(guarded))
+    averages = baseline_averages(updates, baseline_sales(updates, receipts, lines)[1]).select(
         F.col("year").alias("base_year"), "average"
     )
     tested = updates.join(F.broadcast(averages), "base_year", "left")
@@ -443,8 +446,10 @@ def repricing_replay(
     order = list(order)
     # Each of these feeds several branches below; compute each once.
     updates = materialize(applied_updates(guarded))
-    stats = materialize(product_year_stats(receipts, lines) if stats is None else stats)
-    totals = year_totals(receipts, lines) if totals is None else totals
+    if stats is None or totals is None:
+        stats, totals = baseline_sales(updates, receipts, lines)
+    else:
+        stats = materialize(stats)
     base = materialize(baseline_averages(updates, totals))
 
     floor = _threshold_floor(updates, stats, base, factor)
@@ -539,6 +544,12 @@ def last_breach_prices(breaches: DataFrame, order: Sequence[str] = FEED_ORDER) -
     )
 
 
+def prices_after(prices: DataFrame, breaches: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+    """(product_id, unit_price) of all repriced products, given those before ``breaches``."""
+    new = last_breach_prices(breaches, order).withColumnRenamed("_new_price", "unit_price")
+    return prices.join(new.select("product_id"), "product_id", "left_anti").unionByName(new)
+
+
 def reprice_lines(
     lines: DataFrame, breaches: DataFrame, order: Sequence[str] = FEED_ORDER
 ) -> DataFrame:
@@ -565,16 +576,21 @@ def reprice_lines(
 def repriced_row_counts(lines: DataFrame, breaches: DataFrame) -> DataFrame:
     """Lines rewritten by each breach: all lines of its product, 0 if none."""
     breached = materialize(breaches.select("product_id").distinct())
-    counts = (
-        split_join(lines, breached, "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-    )
+    return counts_by_breach(breaches, line_counts(split_join(lines, breached, "product_id", "left_semi")))
+
+
+def line_counts(lines: DataFrame) -> DataFrame:
+    """(product_id, n_lines), orphan lines included."""
+    return lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def counts_by_breach(breaches: DataFrame, counts: DataFrame) -> DataFrame:
+    """Lines rewritten by each breach, from the line counts of all products."""
     joined = breaches.select("change_id", "product_id").join(counts, "product_id", "left")
     return joined.select(
         "change_id",
         "product_id",
-        F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("lines_repriced"),
+        F.coalesce(F.col("n_lines"), F.lit(0)).cast("bigint").alias("lines_repriced"),
     )
 
 

@@ -33,7 +33,12 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def fresh_store(spark: SparkSession, folder: str, job: str) -> TableStore:
-    """A new, empty versioned store for one run of ``job``, seeded from ``folder``."""
-    root = f"{shared_work_dir(spark)}/paysheaf/{job}-{uuid.uuid4().hex[:12]}"
+def job_store(spark: SparkSession, folder: str, job: str, run: str | None = None) -> TableStore:
+    """The versioned store of one run of ``job``, seeded from ``folder``.
+
+    A run that is called by name finds its tables and checkpoints again; without a
+    name, the store is new and empty.
+    """
+    root = f"{shared_work_dir(spark)}/paysheaf/{job}-{run or uuid.uuid4().hex[:12]}"
     return TableStore(spark, root, seed_folder=folder)
+

@@ -26,9 +26,10 @@ from paysheaf.plans.common import (
     TENURE_YEAR,
     UPSERT_AS_OF,
     UPSERT_MONTH,
-    fresh_store,
+    job_store,
     tables,
 )
+from paysheaf.sources.priced_lines import current_lines
 from paysheaf.sources.schemas import MONEY_TOTAL, SETTLEMENT_COLUMNS
 from paysheaf.sources.tables import TableStore
 
@@ -54,7 +55,7 @@ def _frame(t, year=PAY_YEAR, month=PAY_MONTH, as_of=AS_OF, tenure_year=TENURE_YE
 PERIOD = ["year", "month"]
 
 
-def _runs(store: TableStore) -> list[dict]:
+def stored_runs(store: TableStore) -> list[dict]:
     """What each run of this store was asked to do, in order."""
     if not store.committed(RUNS_TABLE):
         return []
@@ -69,7 +70,7 @@ def _settle(store: TableStore, run: dict) -> None:
         computed = payroll.payroll_frame(
             store.read("employees"),
             store.read("receipts"),
-            store.read("receipt_lines"),
+            current_lines(store),
             store.read("tenure_bands"),
             store.read("education_rates"),
             year,
@@ -111,7 +112,7 @@ def run_monthly_payroll(
     asked = {
         "year": year, "month": month, "as_of": as_of or date.today().isoformat(), "tenure_year": tenure_year,
     }
-    runs = _runs(store)
+    runs = stored_runs(store)
     applied = set(store.committed("settlements_applied"))
     for stopped in (run for run in runs if run["run_id"] not in applied and run["run_id"] != run_id):
         _settle(store, stopped)
@@ -150,14 +151,14 @@ def backfill_payroll_year(
     """
     as_of = as_of or date.today().isoformat()
     same = [
-        run for run in _runs(store)
+        run for run in stored_runs(store)
         if (run["year"], run["as_of"], run["tenure_year"], run["month"]) == (year, as_of, tenure_year, months[0])
     ]
     applied = set(store.committed("settlements_applied"))
     first, done = None, set()
     if same:
         latest = same[-1]["run_id"]
-        family = [run for run in _runs(store) if run["frame_run"] == latest]
+        family = [run for run in stored_runs(store) if run["frame_run"] == latest]
         settled = {run["month"] for run in family if run["run_id"] in applied}
         if len(family) > 1 and not settled.issuperset(months):
             first, done = latest, settled
@@ -233,41 +234,41 @@ def compute_payroll(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the monthly payroll and returns the employees it kept out of settlements."""
-    store = fresh_store(spark, folder, "quarantine")
+    store = job_store(spark, folder, "quarantine")
     run_id = run_monthly_payroll(store, as_of=AS_OF)
     return errors.quarantine_settlements(store.read_version(FRAME_TABLE, run_id))
 
 
 def payroll_error_log(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the monthly payroll and returns the error rows it appended."""
-    store = fresh_store(spark, folder, "error-log")
+    store = job_store(spark, folder, "error-log")
     run_monthly_payroll(store, as_of=AS_OF)
     return store.read_appends("error_log")
 
 
 def monthly_payroll_run(spark: SparkSession, folder: str) -> DataFrame:
-    store = fresh_store(spark, folder, "monthly-run")
+    store = job_store(spark, folder, "monthly-run")
     run_monthly_payroll(store, as_of=AS_OF)
     return settlements_of(store)
 
 
 def payroll_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The same period run twice; returns the error rows both runs appended."""
-    store = fresh_store(spark, folder, "rerun")
+    store = job_store(spark, folder, "rerun")
     run_monthly_payroll(store, as_of=AS_OF)
     run_monthly_payroll(store, as_of=AS_OF)
     return store.read_appends("error_log")
 
 
 def payroll_year_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    store = fresh_store(spark, folder, "backfill")
+    store = job_store(spark, folder, "backfill")
     backfill_payroll_year(store, as_of=AS_OF)
     return settlements_of(store)
 
 
 def upsert_settlements_job(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the May run into the settlements table and write the merged table."""
-    store = fresh_store(spark, folder, "upsert")
+    store = job_store(spark, folder, "upsert")
     t = tables(spark, folder)
     frame = _frame(t, month=UPSERT_MONTH, as_of=UPSERT_AS_OF)
     updates = payroll.compute_payroll(errors.storable_settlements(frame))
@@ -278,13 +279,13 @@ def upsert_settlements_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_report(spark: SparkSession, folder: str) -> DataFrame:
-    store = fresh_store(spark, folder, "seller-report")
+    store = job_store(spark, folder, "seller-report")
     run_monthly_payroll(store, as_of=AS_OF)
     return payroll.seller_report(settlements_of(store), store.read("employees"))
 
 
 def payroll_cost_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    store = fresh_store(spark, folder, "cost")
+    store = job_store(spark, folder, "cost")
     run_monthly_payroll(store, as_of=AS_OF)
     settled = settlements_of(store)
     sums = [
@@ -332,7 +333,7 @@ def seller_tenure_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def payroll_month_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The June 2024 run against May, employee by employee, to review it before paying out."""
-    store = fresh_store(spark, folder, "comparison")
+    store = job_store(spark, folder, "comparison")
     run_monthly_payroll(store, as_of=AS_OF)
     return payroll_reviews.compare_periods(settlements_of(store), (PAY_YEAR, PAY_MONTH - 1), (PAY_YEAR, PAY_MONTH))
 

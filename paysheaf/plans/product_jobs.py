@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysheaf.functions.materialize import materialize
-from paysheaf.operators import catalogue, repricing, sales
-from paysheaf.plans.common import AS_OF, CATALOGUE_CUTOFF, SALES_YEAR, fresh_store, tables
+from paysheaf.operators import catalogue, feed_orders, repricing, sales
+from paysheaf.plans.common import AS_OF, CATALOGUE_CUTOFF, SALES_YEAR, job_store, tables
 from paysheaf.plans.payroll_jobs import _frame
 from paysheaf.operators import payroll
+from paysheaf.sources import priced_lines
 from paysheaf.sources.tables import TableStore
 
+GUARDED = "guarded_changes"
+LINE_PRICES = "line_prices"
+
 OUTCOME_COLUMNS = [
     "change_id",
     "op",
@@ -55,25 +58,32 @@ def run_product_changes(
     call again with its number and the same feed; a new one is refused until then.
     """
     done = store.committed("change_outcomes")
-    stopped = sorted(set(store.committed("guarded_changes")) - set(done) - {batch})
+    stopped = sorted(set(store.committed(GUARDED)) - set(done) - {batch})
     if stopped:
         raise RuntimeError(f"batch {stopped[0]} stopped half-way; finish it first, with batch={stopped[0]} and its feed")
     if batch is None:
         batch = max(done, default=0) + 1
     products = store.read_before("products", batch)
     receipts = store.read("receipts")
-    lines = store.read_before("receipt_lines", batch)
+    lines = priced_lines.current_lines(store)
     feed = store.read("product_changes") if changes is None else changes
 
-    store.write("guarded_changes", catalogue.guard_product_changes(products, feed), version=batch)
-    guarded = store.read_version("guarded_changes", batch)
+    store.write(GUARDED, catalogue.guard_product_changes(products, feed), version=batch)
+    guarded = store.read_version(GUARDED, batch)
     store.write("repricing_replay", repricing.repricing_replay(guarded, receipts, lines), version=batch)
     replay = store.read_version("repricing_replay", batch)
     breaches = repricing.price_breaches_ordered(replay)
 
     store.write("products", catalogue.apply_product_changes(products, guarded), version=batch)
-    store.write("receipt_lines", repricing.reprice_lines(lines, breaches), version=batch)
-    counts = repricing.repriced_row_counts(lines, breaches)
+    if not breaches.isEmpty():
+        earlier = [v for v in store.committed(LINE_PRICES) if v < batch]
+        before = (
+            store.read_version(LINE_PRICES, earlier[-1]) if earlier
+            else store.spark.createDataFrame([], priced_lines.PRICES)
+        )
+        store.write(LINE_PRICES, repricing.prices_after(before, breaches), version=batch)
+        priced_lines.write_prices(store, before, store.read_version(LINE_PRICES, batch), batch)
+    counts = repricing.repriced_row_counts(priced_lines.current_lines(store), breaches)
     store.write("change_outcomes", change_outcomes(guarded, replay, counts), version=batch)
     return store.read_version("change_outcomes", batch)
 
@@ -97,7 +107,7 @@ def guard_product_changes(spark: SparkSession, folder: str) -> DataFrame:
 def apply_product_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the catalogue after the feed as a new table version and returns it."""
     t = tables(spark, folder)
-    store = fresh_store(spark, folder, "catalogue")
+    store = job_store(spark, folder, "catalogue")
     store.write("products", catalogue.apply_product_changes(t.products, _guarded(t)))
     return store.read("products")
 
@@ -136,7 +146,7 @@ def price_breaches_ordered(spark: SparkSession, folder: str) -> DataFrame:
 def reprice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the repriced receipt lines as a new table version and returns them."""
     t = tables(spark, folder)
-    store = fresh_store(spark, folder, "reprice")
+    store = job_store(spark, folder, "reprice")
     breaches = repricing.price_breaches_ordered(_replay(t))
     store.write("receipt_lines", repricing.reprice_lines(t.receipt_lines, breaches))
     return store.read("receipt_lines")
@@ -162,7 +172,7 @@ def repricing_impact_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_change_batch(spark: SparkSession, folder: str) -> DataFrame:
-    store = fresh_store(spark, folder, "change-batch")
+    store = job_store(spark, folder, "change-batch")
     return run_product_changes(store).select(*OUTCOME_COLUMNS)
 
 
@@ -172,9 +182,7 @@ def payroll_after_product_changes(spark: SparkSession, folder: str) -> DataFrame
     before = t.product_changes.where(F.col("changed_at") < F.lit(AS_OF).cast("timestamp_ntz"))
     guarded = catalogue.guard_product_changes(t.products, before)
     replay = repricing.repricing_replay(guarded, t.receipts, t.receipt_lines)
-    repriced = materialize(
-        repricing.reprice_lines(t.receipt_lines, repricing.price_breaches_ordered(replay))
-    )
+    repriced = repricing.reprice_lines(t.receipt_lines, repricing.price_breaches_ordered(replay))
     return payroll.compute_payroll(_frame(t, lines=repriced))
 
 
@@ -184,6 +192,12 @@ def repricing_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return repricing.repricing_candidates(_guarded(t), t.receipts, t.receipt_lines)
 
 
+def feed_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that end up differently if the feed applies by change id instead of by time of change."""
+    t = tables(spark, folder)
+    return feed_orders.compare_feed_orders(t.products, t.product_changes, t.receipts, t.receipt_lines)
+
+
 def breach_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How close every catalogue price is to repricing its lines, against the 2023 average."""
     t = tables(spark, folder)

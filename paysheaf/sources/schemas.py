@@ -99,6 +99,11 @@ CHANGE_OUTCOMES = _struct(
     ("lines_repriced", T.LongType()),
 )
 
+# Receipt lines kept by product: their current total, the one they came with, and the partition.
+PRICED_LINES = T.StructType(
+    [*RECEIPT_LINES.fields, T.StructField("received_total", MONEY), T.StructField("bucket", T.IntegerType())]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
     "receipts": RECEIPTS,
@@ -110,6 +115,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "settlements": SETTLEMENTS,
     "error_log": ERROR_LOG,
     "change_outcomes": CHANGE_OUTCOMES,
+    "received_changes": PRODUCT_CHANGES,
+    "priced_lines": PRICED_LINES,
 }
 
 SETTLEMENT_COLUMNS = [f.name for f in SETTLEMENTS.fields]

@@ -38,6 +38,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The files of a table as a stream: those in its folder, or ``<name>*.parquet`` where each is a file."""
+    path = table_path(folder, name)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
 class Tables:
     """Lazy access to the input tables of one folder, by attribute name."""
 
@@ -142,7 +153,10 @@ class TableStore:
 
         With ``below``, only the appends of versions lower than it.
         """
-        versions = [v for v in self.committed(name) if below is None or v < below]
+        return self.read_versions(name, [v for v in self.committed(name) if below is None or v < below])
+
+    def read_versions(self, name: str, versions: list[int]) -> DataFrame:
+        """The rows of several committed versions together."""
         paths = [self._version_path(name, v) for v in versions]
         schema = SCHEMAS.get(name)
         if not paths:
@@ -180,11 +194,15 @@ class TableStore:
     def _live_path(self, name: str) -> str:
         return f"{self.root}/{name}/live"
 
-    def ensure_partitioned(self, name: str, partition_by: list[str]) -> None:
-        """Create the live partitioned copy of a seed table, once per store."""
-        if self._exists(f"{self._live_path(name)}/_SUCCESS"):
+    def is_partitioned(self, name: str) -> bool:
+        return self._exists(f"{self._live_path(name)}/_SUCCESS")
+
+    def ensure_partitioned(self, name: str, partition_by: list[str], seed: DataFrame | None = None) -> None:
+        """Create the live partitioned copy of ``seed``, by default the seed table, once per store."""
+        if self.is_partitioned(name):
             return
-        seed = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.seed_folder, name))
+        if seed is None:
+            seed = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.seed_folder, name))
         seed.write.mode("overwrite").partitionBy(*partition_by).parquet(self._live_path(name))
 
     def read_partitioned(self, name: str) -> DataFrame:

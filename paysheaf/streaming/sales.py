@@ -20,23 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysheaf.functions.columns import money, ticket_average, whole_pesos
-from paysheaf.sources.schemas import MONEY, RECEIPT_LINES, RECEIPTS
-from paysheaf.sources.tables import TableStore
+from paysheaf.sources.schemas import MONEY
+from paysheaf.sources.tables import TableStore, stream_table
 
 STATE_TOTAL = "decimal(28,2)"
 
 
-def read_stream(
-    spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    schema = {"receipts": RECEIPTS, "receipt_lines": RECEIPT_LINES}[name]
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob or f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """``receipts`` or ``receipt_lines`` as an unbounded stream."""
+    return stream_table(spark, folder, name, files_per_batch)
 
 
 def sales_events(receipts: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:

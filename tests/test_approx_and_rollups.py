@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from helpers import same_rows
 from paysheaf.plans import sales_reports
-from paysheaf.plans.common import fresh_store
+from paysheaf.plans.common import job_store
 from paysheaf.streaming import sales as sales_stream
 
 
@@ -49,14 +49,14 @@ def test_live_rollups_survive_restart_and_equal_batch(spark, sf001):
     # Lines arrive well before their receipts: all line files first, receipts later.
     _write_parts(sf001, staged, "receipt_lines", 3, [0, 1, 2])
     _write_parts(sf001, staged, "receipts", 3, [0])
-    store = fresh_store(spark, staged, "rollup-test")
+    store = job_store(spark, staged, "rollup-test")
     keys = ["employee_id", "year"]
 
     def run():
         query = sales_stream.start_sales_stream(
             store,
-            sales_stream.read_stream(spark, staged, "receipts"),
-            sales_stream.read_stream(spark, staged, "receipt_lines"),
+            sales_stream.read_stream(spark, staged, "receipts", 1),
+            sales_stream.read_stream(spark, staged, "receipt_lines", 1),
             keys,
             "rollup",
             f"{store.root}/_checkpoints/rollup",

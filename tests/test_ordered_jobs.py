@@ -15,8 +15,9 @@ import bruteforce as bf
 from helpers import duck, same_rows
 from paysheaf.operators import catalogue, repricing
 from paysheaf.plans import product_jobs
-from paysheaf.plans.common import fresh_store, tables
+from paysheaf.plans.common import job_store, tables
 from paysheaf.plans.oracle_sql import COMPUTE_PAYROLL_SQL
+from paysheaf.sources import priced_lines
 from paysheaf.streaming import changes as change_stream
 
 
@@ -158,10 +159,10 @@ def test_stream_survives_restart_and_matches_arrival_order(spark, folder):
     _copy_tables(folder, staged)
     _write_feed_parts(folder, staged, 3, [0, 1])
 
-    store = fresh_store(spark, staged, "stream-test")
+    store = job_store(spark, staged, "stream-test")
     checkpoint = f"{store.root}/_checkpoints/changes"
     first = change_stream.start_change_stream(
-        store, change_stream.read_change_stream(spark, staged), checkpoint
+        store, change_stream.read_change_stream(spark, staged, 1), checkpoint
     )
     first.awaitTermination()
     assert len(store.committed(change_stream.OUTCOMES)) == 2
@@ -173,7 +174,7 @@ def test_stream_survives_restart_and_matches_arrival_order(spark, folder):
 
     _write_feed_parts(folder, staged, 3, [2])
     second = change_stream.start_change_stream(
-        store, change_stream.read_change_stream(spark, staged), checkpoint
+        store, change_stream.read_change_stream(spark, staged, 1), checkpoint
     )
     second.awaitTermination()
     assert len(store.committed(change_stream.OUTCOMES)) == 3
@@ -188,7 +189,7 @@ def test_stream_survives_restart_and_matches_arrival_order(spark, folder):
     ok, why = same_rows([tuple(r) for r in got.collect()], expected)
     assert ok, why
 
-    final_lines = change_stream.current_lines(store).collect()
+    final_lines = priced_lines.current_lines(store).collect()
     _, current = bf.replay(expected_guard, d["receipts"], d["receipt_lines"])
     ok, why = same_rows(
         [tuple(r) for r in final_lines],
