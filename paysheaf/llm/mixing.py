@@ -46,13 +46,18 @@ def share_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, budget: float, weights: dict[str, dict[str, float]], max_epochs: int) -> DataFrame:
-    """``leaves`` (the levels and ``tokens``) with the tokens each is to give, ``given``."""
+    """``leaves`` (the levels and ``tokens``) with the tokens each is to give, ``given``.
+
+    What a weight of 0 rules out at any level counts nowhere, so no budget waits for it.
+    """
     have = leaves.where("tokens > 0").withColumn("most", F.col("tokens") * F.lit(float(max_epochs)))
+    for name in LEVELS:
+        have = have.where(weight_of(name, weights.get(name, {}), 1.0) > 0)
     given: DataFrame | None = None
     for depth in range(1, len(LEVELS) + 1):
         names, parents = LEVELS[:depth], LEVELS[: depth - 1]
         nodes = have.groupBy(*names).agg(F.sum("most").alias("most"), F.sum("tokens").alias("tokens"))
-        nodes = nodes.withColumn("weight", weight_of(names[-1], weights.get(names[-1], {}), 1.0)).where("weight > 0")
+        nodes = nodes.withColumn("weight", weight_of(names[-1], weights.get(names[-1], {}), 1.0))
         if given is None:
             nodes = nodes.withColumn("budget", F.lit(float(budget)))
         else:
@@ -73,7 +78,8 @@ def mix_sources(
     and name; names not listed weigh 1, and those of weight 0 are left out.  No
     document is taken more than ``max_epochs`` times; epochs count from 1.
     Missing names are names of their own.  Texts without words are never taken.
-    Rows alike in doc_id and text are taken or left together.
+    Rows alike in doc_id and text are taken or left together.  All columns come back
+    as they were, but for those named ``domain``, ``epoch`` or ``n_tokens``.
     """
     names = [c for c in docs.columns if c not in ("domain", "epoch", "n_tokens")]
     leaf = {
@@ -111,11 +117,13 @@ def mix_sources(
     )
     chosen = stored(plan.join(ends, LEVELS, "left").select(*LEVELS, "full", "rest", "end"))
 
-    marked = docs.select(names).withColumns(leaf | {"document": document, "n_tokens": tokens}).where("n_tokens > 0")
+    marked = docs.select(
+        F.struct(*names).alias("row"), *[c.alias(n) for n, c in leaf.items()], document.alias("document"), tokens.alias("n_tokens")
+    ).where("n_tokens > 0")
     partly = (F.col("rest") > 0) & (F.col("end").isNull() | (rank < F.col("end")))
     copies = F.col("full") + partly.cast("int")
     return (
         marked.join(chosen, LEVELS).withColumn("copies", copies).where("copies > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*names, "domain", "epoch", "n_tokens")
+        .select("row.*", "domain", "epoch", "n_tokens")
     )
