@@ -3,7 +3,7 @@
 An exact set-similarity join: a line is the set of its word 5-grams, or its whole
 word sequence if it is shorter, ordered by rarity.  Two sets as similar as asked share one of their first, rarest n-grams;
 their lengths and the places of the shared n-gram rule out most other pairs.
-The rest is compared in full.  Of each group of similar lines the first stays.
+The rest is compared in full, and a line goes if one that matches it stands earlier.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysheaf.functions.joins import split_join
 from paysheaf.llm.hashing import all_hashes, changes, order_within, range_hashes, running_sums, span_hashes, word_spans
-from paysheaf.llm.similar_sets import scan_sets, similar_roots
+from paysheaf.llm.similar_sets import candidate_texts, earliest_matches, scan_sets
 from paysheaf.llm.windows import key_columns, keyed
 
 
@@ -46,27 +47,25 @@ def repeated_lines(documents: DataFrame, percent: int, length: int) -> DataFrame
     def sets(body: bytes):
         return line_grams(body, length)
 
+    def parts(body: bytes):
+        return body.split(b"\n")
+
     scanned, counts = scan_sets(documents, sets)
-    lines = scanned.where("n_shingles > 0").withColumnRenamed("owner", "line")
-    place = F.struct("doc", "tag", "line")
-    placed = lines.join(similar_roots(documents, scanned, sets, counts, percent), "node", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "node"))
-    firsts = (
-        placed.groupBy("root").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first < last").select("root", "first")
-    )
-    return (
-        placed.join(firsts, "root").where(place > F.col("first"))
-        .groupBy("doc", "tag").agg(F.collect_set("line").alias("lines"))
-    )
+    place = F.struct("doc", "tag", "owner")
+    matches = earliest_matches(candidate_texts(documents, scanned, sets, counts, percent, parts), sets, percent)
+    # A node is a set of n-grams; it comes first where one of its own lines or a similar one stands.
+    lines = scanned.where("n_shingles > 0").select("node", "doc", "tag", "owner")
+    nodes = lines.unionByName(matches).groupBy("node").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    later = split_join(lines, nodes.where("first < last").select("node", "first"), "node", "inner")
+    return later.where(place > F.col("first")).groupBy("doc", "tag").agg(F.collect_set("owner").alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """``docs`` without the lines that match an earlier line of any document.
 
     Lines match when their sets of word n-grams have a Jaccard similarity of
-    ``percent`` or more; groups follow matches from line to line, and the first
-    line by doc_id and position stays.  Fewer words than ``length`` are one
+    ``percent`` or more.  Lines stand in order of doc_id and position; an earlier line
+    counts though it goes itself.  Fewer words than ``length`` are one
     n-gram, so short lines match word for word.  Lines without words are left
     alone.  Returns the columns of ``docs`` with the new text and its
     n_chars, and ``n_lines_removed``.  A missing text stays missing.  Rows with

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysheaf.llm.hashing import shingles
-from paysheaf.llm.similar_sets import scan_sets, similar_roots
+from paysheaf.llm.similar_sets import candidate_texts, linked_sets, scan_sets
 from paysheaf.llm.windows import keyed, real_id
 
 
@@ -34,7 +34,7 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
 
     # Equal sets are one node, however many documents have them.
     nodes, counts = scan_sets(documents, sets)
-    roots = similar_roots(documents, nodes, sets, counts, percent)
+    roots = linked_sets(candidate_texts(documents, nodes, sets, counts, percent), sets, percent)
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     doc_id = real_id(F.col("doc"))
     first = placed.where("n_shingles > 0").groupBy("root").agg(F.min(doc_id).alias("first"))

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paysheaf.llm.arrow import map_arrays, map_rows, rows_of
 from paysheaf.llm.components import connected_components
@@ -30,6 +32,14 @@ _SMALL_GROUP = 32
 # About so many sets of a large group are compared with all others first.
 _PIVOTS = 8
 
+PLACE = "doc bigint, tag int, owner bigint"
+# A set in a group of candidates: how the group is cut, the set's first place, and its text.
+MEMBER = f"root bigint, blocks int, pivot boolean, node bigint, {PLACE}, size int, body binary"
+# The same, sent to be compared with all sets that have the same first three values.
+COMPARED = f"root bigint, low int, high int, node bigint, {PLACE}, seeks boolean, size int, body binary"
+# The size given for texts that are not compressed.
+RAW = -1
+
 
 def bucket_of(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(48)).astype(np.int64)
@@ -206,8 +216,13 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
     return stored(connected_components(found.where("NOT outer").select("a", "b").union(across)))
 
 
-def similar_roots(documents: DataFrame, scanned: DataFrame, sets, counts: np.ndarray, percent: int) -> DataFrame:
-    """(node, root) of the sets of ``scan_sets`` that are linked to another one."""
+def candidate_texts(documents: DataFrame, scanned: DataFrame, sets, counts: np.ndarray, percent: int, parts=None) -> DataFrame:
+    """The ``MEMBER`` rows of all sets of ``scan_sets`` that may be similar to another one.
+
+    Each set comes as the text it is made from, compressed, which is much smaller than
+    its n-grams.  ``parts`` gives the parts of a document by owner; by default a
+    document is one set.
+    """
     groups = candidate_groups(documents, sets, counts, percent)
     chosen = scanned.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc", "tag", "owner")).alias("one"), F.first("n_shingles").alias("n_shingles")
@@ -217,17 +232,19 @@ def similar_roots(documents: DataFrame, scanned: DataFrame, sets, counts: np.nda
         .agg(F.collect_list(F.struct("one.owner", "node", "root", "blocks", "pivot")).alias("wanted"))
     )
 
-    def members(size: int, body: bytes, wanted: list[dict]):
-        owner, grams = sets(unpacked(size, body))
+    def members(doc: int, tag: int, size: int, body: bytes, wanted: list[dict]):
+        texts = parts(unpacked(size, body)) if parts else None
         for w in wanted:
-            start, end = np.searchsorted(owner, [w["owner"], w["owner"] + 1])
-            yield w["root"], w["blocks"], w["pivot"], w["node"], grams[start:end].tobytes()
+            text = (size, body) if texts is None else (RAW, texts[w["owner"]])
+            yield w["root"], w["blocks"], w["pivot"], w["node"], doc, tag, w["owner"], *text
 
-    found = map_rows(
-        packed(documents).join(wanted, ["doc", "tag"]).select("size", "body", "wanted"), members,
-        "root bigint, blocks int, pivot boolean, node bigint, grams binary",
-    )
-    return linked_sets(found, percent)
+    found = packed(documents).join(wanted, ["doc", "tag"]).select("doc", "tag", "size", "body", "wanted")
+    return map_rows(found, members, MEMBER)
+
+
+def grams_of(sets, size: int, body: bytes) -> np.ndarray:
+    """The n-grams of a set from its text, as ``MEMBER`` holds it."""
+    return sets(body if size == RAW else unpacked(size, body))[1]
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, fragment: int = 4096) -> np.ndarray:
@@ -260,55 +277,120 @@ def smallest_linked(links: np.ndarray) -> np.ndarray:
         label = low
 
 
-def links_of(found: dict[int, bytes], percent: int) -> list[tuple[int, int]]:
-    """Links that join the similar ones of a few sets, given by node."""
-    names = sorted(found)
-    sets = [np.frombuffer(found[n], dtype=np.uint64) for n in names]
-    if len(sets) == 2:
-        both = np.sort(np.concatenate(sets))
-        overlap = int((both[1:] == both[:-1]).sum())
-        return [(names[1], names[0])] if 100 * overlap >= percent * (len(both) - overlap) else []
-    return [(names[i], names[j]) for i, j in enumerate(smallest_linked(similar_pairs(sets, percent)).tolist()) if i != j]
+def links_of(sets, percent: int):
+    """A function that gives links (a, b), by node, that join the similar ones of a few sets."""
+
+    def links(root: int, members: list[tuple]) -> list[tuple[int, int]]:
+        texts = {member[0]: member[-2:] for member in members}
+        if len(texts) < 2:
+            return []
+        names = sorted(texts)
+        grams = [grams_of(sets, *texts[n]) for n in names]
+        if len(grams) == 2:
+            both = np.sort(np.concatenate(grams))
+            overlap = int((both[1:] == both[:-1]).sum())
+            return [(names[1], names[0])] if 100 * overlap >= percent * (len(both) - overlap) else []
+        return [(names[i], names[j]) for i, j in enumerate(smallest_linked(similar_pairs(grams, percent)).tolist()) if i != j]
+
+    return links
+
+
+def earliest_of(sets, percent: int):
+    """A function that gives (root, node, doc, tag, owner) for every seeking set: the place of the first one similar to it.
+
+    Sets without a similar one before them are left out.
+    """
+
+    def earliest(root: int, members: list[tuple]) -> list[tuple]:
+        placed = sorted({member[1:4]: member for member in members}.items())
+        if len(placed) < 2:
+            return []
+        similar = similar_pairs([grams_of(sets, *member[-2:]) for _, member in placed], percent)
+        first = similar.argmax(axis=0).tolist()
+        return [
+            (root, node, *placed[first[j]][0])
+            for j, (_, (node, _, _, _, seeks, *_)) in enumerate(placed) if seeks and similar[first[j], j] and first[j] < j
+        ]
+
+    return earliest
+
 
+def compare(rows: DataFrame, judge, schema: str) -> DataFrame:
+    """What ``judge`` finds among the sets that share root, low and high, given as ``COMPARED`` rows."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-def compare(rows: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the sets (node, grams) that share root, low and high."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, members, found = None, [], []
+
+        def judged() -> Iterator[pa.RecordBatch]:
+            columns = zip(*found)
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, fields)], schema=fields)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, found, links = None, {}, []
         for batch in batches:
-            for *now, node, grams in rows_of(batch):
-                if now != key:
-                    links += links_of(found, percent) if len(found) > 1 else []
-                    key, found = now, {}
-                found[node] = grams
-        links += links_of(found, percent) if len(found) > 1 else []
-        if links:
-            yield from in_batches(dict(zip("ab", np.array(links, dtype=np.int64).T)))
+            for row in rows_of(batch):
+                if row[:3] != key:
+                    if len(members) > 1:
+                        found += judge(key[0], members)
+                    key, members = row[:3], []
+                    if len(found) > 100_000:
+                        yield from judged()
+                        found = []
+                members.append(row[3:])
+        if len(members) > 1:
+            found += judge(key[0], members)
+        if found:
+            yield from judged()
 
     order = ["root", "low", "high"]
-    return (
-        rows.select(*order, "node", "grams").repartition(*order).sortWithinPartitions(*order)
-        .mapInArrow(link, "a bigint, b bigint")
+    return rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
+def within_blocks(members: DataFrame) -> DataFrame:
+    """``COMPARED`` rows that bring each set together with its own block, and with the pivots of its group."""
+
+    def own_block(root: int, blocks: int, pivot: bool, node: int, *rest):
+        place, text = rest[:3], rest[3:]
+        return [(root, i, i, node, *place, True, *text) for i in (range(blocks) if pivot else [node % blocks])]
+
+    return map_rows(members, own_block, COMPARED)
+
+
+def across_blocks(large: DataFrame, seeking: DataFrame) -> DataFrame:
+    """``COMPARED`` rows that bring the ``seeking`` sets (root, node) together with all others of their groups."""
+    size = large.groupBy("root").agg(F.count("*").alias("n"))
+    shares = seeking.groupBy("root").count().join(size, "root").select("root", (F.col("count") / F.col("n")).alias("share"))
+    again = (
+        large.join(shares, "root")
+        .join(seeking.select("root", "node", F.lit(True).alias("seeks")), ["root", "node"], "left")
+        .select(
+            "root", "blocks", F.ceil(F.col("blocks") * F.col("share")).cast("int").alias("cuts"), "node",
+            "doc", "tag", "owner", F.coalesce("seeks", F.lit(False)).alias("seeks"), "size", "body",
+        )
     )
 
+    def against_all(root: int, blocks: int, cuts: int, node: int, doc: int, tag: int, owner: int, seeks: bool, *text):
+        own = node % blocks
+        if 2 * cuts > blocks:
+            places = {(min(own, block), max(own, block)) for block in range(blocks) if block != own}
+        else:
+            places = {(cut, own) for cut in range(cuts)}
+            if seeks:
+                places |= {(node % cuts, block) for block in range(blocks)}
+        return [(root, cut, block, node, doc, tag, owner, seeks, *text) for cut, block in places]
 
-def linked_sets(members: DataFrame, percent: int) -> DataFrame:
-    """(node, root) of the sets linked by a similarity of ``percent`` or more.
+    return map_rows(again, against_all, COMPARED)
 
-    ``members`` has a row (root, blocks, pivot, node, grams) for each set of a group
-    of candidates, ``grams`` being its hashes as bytes.  Groups are cut into blocks
-    of bounded size.  First, sets are compared within their block and with the
-    group's few pivots, which mostly links a large group.  Then whatever is
-    outside the group's largest component is compared with all other blocks.
-    """
-    members = stored(members.select("root", "blocks", "pivot", "node", "grams"))
-    place = "root bigint, low int, high int, node bigint, grams binary"
 
-    def own_block(root: int, blocks: int, pivot: bool, node: int, grams: bytes):
-        return [(root, i, i, node, grams) for i in (range(blocks) if pivot else [node % blocks])]
+def linked_sets(members: DataFrame, sets, percent: int) -> DataFrame:
+    """(node, root) of the sets linked by a similarity of ``percent`` or more.
 
-    links = stored(compare(map_rows(members, own_block, place), percent))
+    ``members`` are ``MEMBER`` rows.  Groups are cut into blocks of bounded size.
+    First, sets are compared within their block and with the group's few pivots,
+    which mostly links a large group.  Then whatever is outside the group's largest
+    component is compared with all other blocks.
+    """
+    members, judge, link = stored(members), links_of(sets, percent), "a bigint, b bigint"
+    links = stored(compare(within_blocks(members), judge, link))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return connected_components(links)
@@ -316,34 +398,38 @@ def linked_sets(members: DataFrame, percent: int) -> DataFrame:
     placed = stored(
         large.select("root", "node").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     )
-    sizes = placed.groupBy("root", "part").count()
-    main = sizes.groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.sum("count").alias("n"))
-    apart = stored(placed.join(main, "root").where("part != main").select("root", "node", "n"))
+    main = placed.groupBy("root", "part").count().groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    apart = stored(placed.join(main, "root").where("part != main").select("root", "node"))
     if apart.isEmpty():
         return connected_components(links)
-    share = F.count("*") / F.first("n")
-    shares = apart.groupBy("root").agg(share.alias("share"))
-    again = (
-        large.join(shares, "root")
-        .join(apart.select("root", "node", F.lit(True).alias("apart")), ["root", "node"], "left")
-        .select("root", "blocks", F.ceil(F.col("blocks") * F.col("share")).cast("int").alias("cuts"), "node", "apart", "grams")
-    )
+    return connected_components(links.union(compare(across_blocks(large, apart), judge, link)))
 
-    def against_all(root: int, blocks: int, cuts: int, node: int, apart: bool | None, grams: bytes):
-        own = node % blocks
-        if 2 * cuts > blocks:
-            places = {(min(own, block), max(own, block)) for block in range(blocks) if block != own}
-        else:
-            places = {(cut, own) for cut in range(cuts)}
-            if apart:
-                places |= {(node % cuts, block) for block in range(blocks)}
-        return [(root, cut, block, node, grams) for cut, block in places]
 
-    return connected_components(links.union(compare(map_rows(again, against_all, place), percent)))
+def earliest_matches(members: DataFrame, sets, percent: int) -> DataFrame:
+    """(node, doc, tag, owner): the places of sets that are similar to a later one, the first of all among them.
+
+    ``members`` are ``MEMBER`` rows.  Sets are compared within their block and with the
+    first set of the group, which stands in every block.  Whatever matches that one
+    is settled; in a group of several blocks, the rest is compared with all others.
+    """
+    members, judge, match = stored(members), earliest_of(sets, percent), f"root bigint, node bigint, {PLACE}"
+    found = stored(compare(within_blocks(members), judge, match))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        place = F.struct("doc", "tag", "owner")
+        first = large.groupBy("root").agg(F.min(place).alias("first"))
+        settled = found.join(first, "root").where(place == F.col("first")).select("root", "node")
+        rest = large.join(first, "root").where(place != F.col("first")).select("root", "node")
+        rest = stored(rest.join(settled, ["root", "node"], "left_anti"))
+        if not rest.isEmpty():
+            found = found.union(compare(across_blocks(large, rest), judge, match))
+    return found.drop("root")
 
 
 def with_blocks(groups: DataFrame, percent: int, block: int = 400_000, sets: int = 1_000) -> DataFrame:
-    """Groups of candidates (node, root, n_shingles) with the number of blocks each is cut into, and its pivots.
+    """Groups of candidates (node, root, one, n_shingles) with the number of blocks each is cut into, and its pivots.
+
+    ``one`` is the place of a set; the first of each group is a pivot.
 
     A block holds about ``block`` n-grams and ``sets`` sets at most.  Groups of
     several blocks are first cut by size: similar sets are in the same size class
@@ -352,12 +438,13 @@ def with_blocks(groups: DataFrame, percent: int, block: int = 400_000, sets: int
 
     def measured(table: DataFrame) -> DataFrame:
         blocks = F.greatest(F.ceil(F.sum("n_shingles") / block), F.ceil(F.count("*") / sets)).cast("int")
-        return table.join(table.groupBy("root").agg(blocks.alias("blocks"), F.count("*").alias("n_sets")), "root")
+        sizes = table.groupBy("root").agg(blocks.alias("blocks"), F.count("*").alias("n_sets"), F.min("one").alias("first"))
+        return table.join(sizes, "root")
 
     # Classes are a little wider than the ratio of similar sizes, so that rounding parts no pair.
     size_class = F.floor(F.log("n_shingles") / (1.001 * max(-math.log(percent / 100), 0.01)))
     whole = measured(groups)
     cut = whole.where("blocks > 1").withColumn("class", F.explode(F.array(size_class - 1, size_class)))
-    cut = measured(cut.withColumn("root", F.xxhash64("root", "class")).drop("class", "blocks", "n_sets"))
-    pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node"), F.col("n_sets")) < _PIVOTS)
-    return whole.where("blocks = 1").unionByName(cut).withColumn("pivot", pivot).drop("n_sets")
+    cut = measured(cut.withColumn("root", F.xxhash64("root", "class")).drop("class", "blocks", "n_sets", "first"))
+    pivot = (F.pmod(F.xxhash64("node"), F.col("n_sets")) < _PIVOTS) | (F.col("one") == F.col("first"))
+    return whole.where("blocks = 1").unionByName(cut).withColumn("pivot", (F.col("blocks") > 1) & pivot).drop("n_sets", "first")

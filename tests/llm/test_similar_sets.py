@@ -6,11 +6,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysheaf.llm import similar_sets
+from paysheaf.llm.hashing import shingles
 from paysheaf.llm.line_dedup import remove_repeated_lines
 from paysheaf.llm.ngram_join import near_copies
-from paysheaf.llm.similar_sets import linked_sets, with_blocks
+from paysheaf.llm.similar_sets import RAW, earliest_matches, linked_sets, with_blocks
 
 
 def components(sets: dict[int, set], percent: int = 80) -> dict[int, int]:
@@ -24,6 +26,14 @@ def components(sets: dict[int, set], percent: int = 80) -> dict[int, int]:
     return root
 
 
+def first_matches(sets: dict[int, set], percent: int = 80) -> dict[int, int]:
+    """The smallest key whose set is similar to that of each key, itself included."""
+    return {
+        b: next(a for a in sorted(sets) if a == b or 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
+        for b in sets
+    }
+
+
 def edited(rng: random.Random, words: list[str], changes: int) -> list[str]:
     words = list(words)
     for _ in range(changes):
@@ -49,14 +59,24 @@ def bodies() -> list[list[str]]:
 
 @pytest.mark.parametrize("block", [400, 10**6])
 def test_blocks_lose_no_link(spark, bodies, block):
-    texts = {n: {hash(g) & (2**63 - 1) for g in shingle_set(words)} for n, words in enumerate(bodies) if words}
-    sizes = [(n, 0, len(s)) for n, s in texts.items()]
-    groups = with_blocks(spark.createDataFrame(sizes, "node bigint, root bigint, n_shingles bigint"), 80, block)
-    grams = spark.createDataFrame(
-        [(n, bytearray(np.array(sorted(s), dtype=np.uint64).tobytes())) for n, s in texts.items()], "node bigint, grams binary"
+    def sets(body: bytes):
+        grams = shingles(body)
+        return np.zeros(len(grams), dtype=np.int64), grams
+
+    texts = {n: " ".join(words).encode() for n, words in enumerate(bodies) if words}
+    sizes = [(n, 0, (n, 0, 0), len(shingles(t))) for n, t in texts.items()]
+    groups = with_blocks(
+        spark.createDataFrame(sizes, "node bigint, root bigint, one struct<doc:bigint,tag:int,owner:bigint>, n_shingles bigint"), 80, block
     )
-    found = {r.node: r.root for r in linked_sets(groups.join(grams, "node"), 80).collect()}
-    assert {n: found.get(n, n) for n in texts} == components(texts)
+    bodies_of = spark.createDataFrame([(n, bytearray(t)) for n, t in texts.items()], "node bigint, body binary")
+    members = groups.join(bodies_of, "node").select("root", "blocks", "pivot", "node", "one.*", F.lit(RAW).alias("size"), "body")
+    found = {r.node: r.root for r in linked_sets(members, sets, 80).collect()}
+    by_words = {n: shingle_set(words) for n, words in enumerate(bodies) if words}
+    assert {n: found.get(n, n) for n in texts} == components(by_words)
+    first: dict[int, int] = {}
+    for r in earliest_matches(members, sets, 80).collect():
+        first[r.node] = min(first.get(r.node, r.doc), r.doc)
+    assert first == {n: f for n, f in first_matches(by_words).items() if f < n}
 
 
 @pytest.mark.parametrize("pieces", [False, True])
@@ -75,6 +95,14 @@ def test_repeated_lines_equal_all_pairs(spark, bodies):
     rows = [(n // 7, lines[n : n + 7]) for n in range(0, len(lines), 7)]
     docs = spark.createDataFrame([(n, "\n".join(map(" ".join, part))) for n, part in rows], "doc_id bigint, text string")
     sets = {n: shingle_set(words) for n, words in enumerate(lines)}
-    root = components(sets)
-    want = {n: "\n".join(" ".join(words) for i, words in enumerate(part) if root[7 * n + i] == 7 * n + i) for n, part in rows}
+    first = first_matches(sets)
+    want = {n: "\n".join(" ".join(words) for i, words in enumerate(part) if first[7 * n + i] == 7 * n + i) for n, part in rows}
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == want
+
+
+def test_a_line_stays_if_only_a_later_one_links_it_to_an_earlier_one(spark):
+    """The middle line is similar to the last one, but not to the first; the last is similar to both."""
+    words = [f"w{n}" for n in range(44)]
+    first, last, middle = words[:40], words[2:42], words[4:44]
+    docs = spark.createDataFrame([(n, " ".join(w)) for n, w in enumerate((first, middle, last))], "doc_id bigint, text string")
+    assert {r.doc_id: r.n_lines_removed for r in remove_repeated_lines(docs, percent=85).collect()} == {0: 0, 1: 0, 2: 1}
