@@ -24,8 +24,13 @@ from paysheaf.llm.hashing import changes, mix, order_within
 from paysheaf.llm.storage import stored
 from paysheaf.llm.windows import columns_of, in_batches, packed, unpacked
 
-# N-grams are counted in this many buckets, a table of fixed size that every task gets.
-BUCKETS = 1 << 16
+# N-grams are counted in buckets by their first bits, a table of fixed size that every task gets.
+# Where passages recur, there must be enough buckets for their n-grams to stand out.
+_BITS = np.uint64(20)
+_REST = np.uint64(64) - _BITS
+BUCKETS = 1 << int(_BITS)
+# Each task's counts go out in rows of so many.
+_ROW_COUNTS = 1 << 16
 # Rows of rare n-grams that one task compares.
 _TASK_ROWS = 500_000
 _SMALL_GROUP = 32
@@ -42,7 +47,7 @@ RAW = -1
 
 
 def bucket_of(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(48)).astype(np.int64)
+    return (grams >> _REST).astype(np.int64)
 
 
 def set_nodes(owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +58,7 @@ def set_nodes(owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def by_rarity(grams: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """N-grams under new numbers, those of rare buckets first: the bucket's rank replaces the bucket."""
-    return rank[bucket_of(grams)] << np.uint64(48) | grams & np.uint64((1 << 48) - 1)
+    return rank[bucket_of(grams)] << _REST | grams & ((np.uint64(1) << _REST) - np.uint64(1))
 
 
 def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent: int, seen: set[int]):
@@ -139,10 +144,11 @@ def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
     names = ["doc", "tag", "owner", "node", "n_shingles"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for every set, and at the end one of owner -1 for every bucket's count."""
-        counts = np.zeros(BUCKETS, dtype=np.int64)
+        """A row for every set, and at the end rows of owner -1 with the counts of all buckets."""
+        total = np.zeros(BUCKETS, dtype=np.uint32)
+        buckets, waiting = [], 0
         for batch in batches:
-            parts, buckets, waiting = [], [], 0
+            parts = []
             for doc, tag, body in rows_of(batch):
                 owner, grams = sets(body)
                 if not len(owner):
@@ -153,26 +159,39 @@ def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
                 parts.append((np.full(len(nodes), doc), np.full(len(nodes), tag), owner[starts], nodes, sizes))
                 buckets.append(bucket_of(grams))
                 waiting += len(grams)
-                if waiting > 1_000_000:
-                    counts += np.bincount(np.concatenate(buckets), minlength=BUCKETS)
+                if waiting > 2_000_000:
+                    total += np.bincount(np.concatenate(buckets), minlength=BUCKETS).astype(np.uint32)
                     buckets, waiting = [], 0
-            if buckets:
-                counts += np.bincount(np.concatenate(buckets), minlength=BUCKETS)
             if parts:
                 yield from rows(*map(np.concatenate, zip(*parts)))
-        used = np.flatnonzero(counts)
-        if len(used):
-            none = np.zeros(len(used), dtype=np.int64)
-            yield from rows(used, none, none - 1, counts[used], none)
+        if buckets:
+            total += np.bincount(np.concatenate(buckets), minlength=BUCKETS).astype(np.uint32)
+        if total.any():
+            cuts = total.reshape(-1, _ROW_COUNTS)
+            none = np.zeros(len(cuts), dtype=np.int64)
+            yield from rows(np.arange(len(cuts)), none, none - 1, none, none, [cut.tobytes() for cut in cuts])
 
     def rows(doc, tag, *rest) -> Iterator[pa.RecordBatch]:
-        return in_batches(dict(zip(names, [doc, tag.astype(np.int32), *rest])))
+        columns = dict(zip([*names, "counts"], [doc, tag.astype(np.int32), *rest]))
+        for batch in in_batches(columns):
+            yield batch if len(rest) > 3 else batch.append_column("counts", pa.nulls(batch.num_rows, pa.binary()))
 
-    scanned = stored(documents.mapInArrow(scan, "doc bigint, tag int, owner bigint, node bigint, n_shingles bigint"))
-    totals = scanned.where("owner < 0").groupBy("doc").agg(F.sum("node").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[totals["doc"].to_numpy(dtype=np.int64)] = totals["n"].to_numpy(dtype=np.int64)
-    return scanned.where("owner >= 0"), counts
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, counts in rows_of(batch, 16):
+                totals[row] = totals.get(row, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
+        if totals:
+            yield from in_batches({"row": np.array([*totals]), "counts": [t.tobytes() for t in totals.values()]})
+
+    scanned = stored(
+        documents.mapInArrow(scan, "doc bigint, tag int, owner bigint, node bigint, n_shingles bigint, counts binary")
+    )
+    cuts = scanned.where("owner < 0").select("doc", "counts").repartition("doc").mapInArrow(summed, "row bigint, counts binary")
+    counts = np.zeros((BUCKETS // _ROW_COUNTS, _ROW_COUNTS), dtype=np.int64)
+    for row in cuts.collect():
+        counts[row.row] = np.frombuffer(row.counts, dtype=np.int64)
+    return scanned.where("owner >= 0").select(*names), counts.reshape(-1)
 
 
 def piece_counts(counts: np.ndarray, partitions: int) -> np.ndarray:
@@ -426,7 +445,7 @@ def earliest_matches(members: DataFrame, sets, percent: int) -> DataFrame:
     return found.drop("root")
 
 
-def with_blocks(groups: DataFrame, percent: int, block: int = 400_000, sets: int = 1_000) -> DataFrame:
+def with_blocks(groups: DataFrame, percent: int, block: int = 2_000_000, sets: int = 2_000) -> DataFrame:
     """Groups of candidates (node, root, one, n_shingles) with the number of blocks each is cut into, and its pivots.
 
     ``one`` is the place of a set; the first of each group is a pivot.
