@@ -26,11 +26,13 @@ from paysheaf.llm.windows import columns_of, in_batches, packed, unpacked
 
 # N-grams are counted in buckets by their first bits, a table of fixed size that every task gets.
 # Where passages recur, there must be enough buckets for their n-grams to stand out.
-_BITS = np.uint64(20)
+_BITS = np.uint64(22)
 _REST = np.uint64(64) - _BITS
 BUCKETS = 1 << int(_BITS)
 # Each task's counts go out in rows of so many.
 _ROW_COUNTS = 1 << 16
+# By rarity, buckets are put into so many classes, each of the same number.
+_CLASSES = 1 << 16
 # Rows of rare n-grams that one task compares.
 _TASK_ROWS = 500_000
 _SMALL_GROUP = 32
@@ -50,6 +52,15 @@ def bucket_of(grams: np.ndarray) -> np.ndarray:
     return (grams >> _REST).astype(np.int64)
 
 
+def narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest one needs; ``wide`` reads them."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def wide(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, dtype=f"u{len(counts) // _ROW_COUNTS}").astype(np.int64)
+
+
 def set_nodes(owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each owner's n-grams start, and a hash of each owner's set."""
     starts = np.flatnonzero(changes(owner))
@@ -57,8 +68,8 @@ def set_nodes(owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def by_rarity(grams: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """N-grams under new numbers, those of rare buckets first: the bucket's rank replaces the bucket."""
-    return rank[bucket_of(grams)] << _REST | grams & ((np.uint64(1) << _REST) - np.uint64(1))
+    """N-grams under new numbers, those of rare buckets first: the bucket's class replaces the first 16 bits."""
+    return rank[bucket_of(grams)].astype(np.uint64) << np.uint64(48) | grams & np.uint64((1 << 48) - 1)
 
 
 def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent: int, seen: set[int]):
@@ -169,7 +180,7 @@ def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
         if total.any():
             cuts = total.reshape(-1, _ROW_COUNTS)
             none = np.zeros(len(cuts), dtype=np.int64)
-            yield from rows(np.arange(len(cuts)), none, none - 1, none, none, [cut.tobytes() for cut in cuts])
+            yield from rows(np.arange(len(cuts)), none, none - 1, none, none, [narrow(cut) for cut in cuts])
 
     def rows(doc, tag, *rest) -> Iterator[pa.RecordBatch]:
         columns = dict(zip([*names, "counts"], [doc, tag.astype(np.int32), *rest]))
@@ -180,9 +191,9 @@ def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, counts in rows_of(batch, 16):
-                totals[row] = totals.get(row, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
+                totals[row] = totals.get(row, 0) + wide(counts)
         if totals:
-            yield from in_batches({"row": np.array([*totals]), "counts": [t.tobytes() for t in totals.values()]})
+            yield from in_batches({"row": np.array([*totals]), "counts": [narrow(t) for t in totals.values()]})
 
     scanned = stored(
         documents.mapInArrow(scan, "doc bigint, tag int, owner bigint, node bigint, n_shingles bigint, counts binary")
@@ -190,7 +201,7 @@ def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
     cuts = scanned.where("owner < 0").select("doc", "counts").repartition("doc").mapInArrow(summed, "row bigint, counts binary")
     counts = np.zeros((BUCKETS // _ROW_COUNTS, _ROW_COUNTS), dtype=np.int64)
     for row in cuts.collect():
-        counts[row.row] = np.frombuffer(row.counts, dtype=np.int64)
+        counts[row.row] = wide(bytes(row.counts))
     return scanned.where("owner >= 0").select(*names), counts.reshape(-1)
 
 
@@ -210,9 +221,9 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
     least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(least, -(-rows // _TASK_ROWS))
     order = np.argsort(counts, kind="stable")
-    rank = np.zeros(BUCKETS, dtype=np.uint64)
-    rank[order] = np.arange(BUCKETS, dtype=np.uint64)
-    pieces = piece_counts(counts, partitions)[order]
+    rank = np.zeros(BUCKETS, dtype=np.uint16)
+    rank[order] = np.repeat(np.arange(_CLASSES, dtype=np.uint16), BUCKETS // _CLASSES)
+    pieces = piece_counts(counts, partitions)[order].reshape(_CLASSES, -1).max(axis=1)
     seen: set[int] = set()
 
     def rare(doc: int, tag: int, body: bytes):
@@ -221,7 +232,7 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
         if found is None:
             return None
         gram, node, size, place = found
-        cut = pieces[bucket_of(gram)]
+        cut = pieces[(gram >> np.uint64(48)).astype(np.int64)]
         piece = np.where(cut > 0, 1 + (node & 0xFFFFFFFF) % (cut + 1), 0)
         return gram.view(np.int64), piece, size, node, place
 
