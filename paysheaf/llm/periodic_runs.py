@@ -13,8 +13,6 @@ suffixes from the largest down and lengthens the group to the left of each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
