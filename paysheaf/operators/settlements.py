@@ -9,6 +9,8 @@ at keys of that period.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,19 @@ def merge_period(target: DataFrame, updates: DataFrame, year: int, month: int) -
     return kept.select(*SETTLEMENT_COLUMNS).unionByName(new_rows)
 
 
+def missed_rows(frame: DataFrame, employees: DataFrame, settled: DataFrame, year: int, months: Sequence[int]) -> DataFrame:
+    """Rows of ``frame``, the payroll of ``year``, for each of ``months`` in which an employee was left out.
+
+    Someone was left out of a month if hired by its last day and without a row for it in
+    ``settled``; without a hire date, never.
+    """
+    hired = employees.where(F.col("hire_date").isNotNull()).select("employee_id", "hire_date")
+    monthly = frame.join(hired, "employee_id").withColumn("month", F.explode(F.array(*[F.lit(m) for m in months])))
+    due = monthly.where(F.col("hire_date") <= F.last_day(F.make_date("year", "month", F.lit(1))))
+    known = settled.where((F.col("year") == year) & F.col("month").isin(list(months))).select(*SETTLEMENT_KEY)
+    return due.join(known, SETTLEMENT_KEY, "left_anti").select(*frame.columns)
+
+
 def upsert_counts(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Rows inserted, updated, matched unchanged and kept by one upsert, per period."""
     new_rows = updates.select(*SETTLEMENT_COLUMNS).withColumn("_new", F.lit(True))

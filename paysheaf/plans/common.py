@@ -23,6 +23,8 @@ TENURE_YEAR = 2024
 # The upsert example merges the May run into a table that already holds May.
 UPSERT_MONTH = 5
 UPSERT_AS_OF = "2024-05-31"
+# The first month that the catch-up run looks at.
+MISSED_SINCE = "2023-07"
 # Single-year sales reports default to the year before the change feed.
 SALES_YEAR = 2023
 # The catalogue snapshot moment.

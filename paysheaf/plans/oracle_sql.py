@@ -592,6 +592,35 @@ bounded AS (SELECT *, CAST({_average("low", "n")} * 1.1 AS DECIMAL(20,1)) AS low
 SELECT change_id, product_id, changed_at, unit_price, lower_bound FROM bounded WHERE unit_price > lower_bound"""
 
 
+TILL_PRICE_AUDIT_SQL = f"""WITH history AS ({PRODUCT_PRICE_HISTORY_SQL}),
+sold AS (
+    SELECT h.product_id, h.version_change_id, CAST(year(r.receipt_ts) AS INTEGER) AS year, h.unit_price, l.line_total,
+           CASE WHEN l.line_total IS NOT NULL THEN l.quantity * h.unit_price END AS listed
+    FROM receipt_lines l JOIN receipts r USING (receipt_id) JOIN history h ON h.product_id = l.product_id
+     AND (h.valid_from IS NULL OR h.valid_from <= r.receipt_ts) AND (h.valid_to IS NULL OR r.receipt_ts < h.valid_to)
+    WHERE r.receipt_ts IS NOT NULL
+)
+SELECT product_id, version_change_id, year, unit_price, count(*) AS lines,
+       count(*) FILTER (abs(line_total) = abs(listed)) AS at_price,
+       count(*) FILTER (abs(line_total) < abs(listed)) AS below_price,
+       count(*) FILTER (abs(line_total) > abs(listed)) AS above_price,
+       sum(line_total) FILTER (listed IS NOT NULL) AS charged, sum(listed) AS list_value
+FROM sold GROUP BY product_id, version_change_id, year, unit_price"""
+
+MISSED_SETTLEMENTS_SQL = f"""WITH payrolls AS (
+    ({_payroll_ctes(2023, 7, 2022)} SELECT * FROM payroll)
+    UNION ALL ({_payroll_ctes(2024, 5, 2023)} SELECT * FROM payroll)
+),
+periods AS (
+    SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, last_day(d) AS last_day
+    FROM (SELECT unnest(generate_series(DATE '2023-07-01', DATE '2024-05-01', INTERVAL 1 MONTH)) AS d)
+)
+SELECT q.month, q.year, p.employee_id, employee_name, base_salary, tenure_allowance, education_allowance, total_earnings
+FROM payrolls p JOIN periods q ON p.year = q.year AND p.hire_date <= q.last_day
+WHERE NOT unstorable AND NOT EXISTS (
+    SELECT 1 FROM settlements s WHERE s.year = q.year AND s.month = q.month AND s.employee_id = p.employee_id)"""
+
+
 def all_sql() -> dict[str, str]:
     """Every SQL oracle by job name."""
     return {

@@ -12,30 +12,33 @@ resumes where the run stopped.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysheaf.operators import errors, lookups, payroll, payroll_reviews
-from paysheaf.operators.settlements import merge_period, upsert_counts
+from paysheaf.operators.settlements import merge_period, missed_rows, upsert_counts
 from paysheaf.plans.common import (
     AS_OF,
     PAY_MONTH,
     PAY_YEAR,
+    MISSED_SINCE,
     TENURE_YEAR,
     UPSERT_AS_OF,
     UPSERT_MONTH,
     job_store,
     tables,
 )
-from paysheaf.sources.priced_lines import current_lines
-from paysheaf.sources.schemas import MONEY_TOTAL, SETTLEMENT_COLUMNS
+from paysheaf.sources.sales_totals import sales_lines
+from paysheaf.sources.schemas import MONEY_TOTAL, PAYROLL_RUNS, SETTLEMENT_COLUMNS
 from paysheaf.sources.tables import TableStore
 
 FRAME_TABLE = "payroll_frame"
 RUNS_TABLE = "payroll_runs"
-RUN_SCHEMA = "run_id int, year int, month int, as_of string, tenure_year int, frame_run int"
+MISSED_TABLE = "missed_payroll"
 
 
 def _frame(t, year=PAY_YEAR, month=PAY_MONTH, as_of=AS_OF, tenure_year=TENURE_YEAR, lines=None):
@@ -63,28 +66,56 @@ def stored_runs(store: TableStore) -> list[dict]:
     return sorted((row.asDict() for row in rows), key=lambda run: run["run_id"])
 
 
+def _stored_frame(store: TableStore, year: int, month: int, as_of: str, tenure_year: int) -> DataFrame:
+    return payroll.payroll_frame(
+        store.read("employees"),
+        store.read("receipts"),
+        sales_lines(store),
+        store.read("tenure_bands"),
+        store.read("education_rates"),
+        year,
+        month,
+        as_of,
+        tenure_year,
+    )
+
+
+def _log_errors(store: TableStore, frame: DataFrame, run_id: int) -> None:
+    if not store.has_version("error_log", run_id):
+        numbered = errors.number_errors(errors.error_candidates(frame), store.read_log("error_log"))
+        store.append("error_log", numbered, version=run_id)
+
+
+def _settle_missed(store: TableStore, run: dict) -> None:
+    """Carry out a catch-up run, or the rest of it; who was missed is stored before anything is settled."""
+    run_id, (first_year, first_month) = run["run_id"], map(int, run["since"].split("-"))
+    store.ensure_partitioned("settlements", PERIOD)
+    settled = store.read_partitioned("settlements")
+    if not store.has_version(MISSED_TABLE, run_id):
+        missed = []
+        for year in range(first_year, run["year"] + 1):
+            months = range(first_month if year == first_year else 1, (run["month"] if year == run["year"] else 12) + 1)
+            frame = _stored_frame(store, year, months[-1], f"{year}-12-31", run["tenure_year"])
+            missed.append(missed_rows(frame, store.read("employees"), settled, year, months))
+        store.write(MISSED_TABLE, reduce(DataFrame.unionByName, missed), version=run_id)
+    frame = store.read_version(MISSED_TABLE, run_id)
+    _log_errors(store, frame, run_id)
+    new = payroll.compute_payroll(errors.storable_settlements(frame))
+    periods = F.broadcast(new.select(*PERIOD).distinct())
+    merged = settled.join(periods, PERIOD, "left_semi").select(*SETTLEMENT_COLUMNS).unionByName(new)
+    store.replace_partitions("settlements", merged, PERIOD, version=run_id)
+
+
 def _settle(store: TableStore, run: dict) -> None:
     """Carry out a run, or the rest of it; steps that are done are left alone."""
+    if run["since"]:
+        _settle_missed(store, run)
+        return
     run_id, year, month = run["run_id"], run["year"], run["month"]
     if run["frame_run"] == run_id and not store.has_version(FRAME_TABLE, run_id):
-        computed = payroll.payroll_frame(
-            store.read("employees"),
-            store.read("receipts"),
-            current_lines(store),
-            store.read("tenure_bands"),
-            store.read("education_rates"),
-            year,
-            month,
-            run["as_of"],
-            run["tenure_year"],
-        )
-        store.write(FRAME_TABLE, computed, version=run_id)
+        store.write(FRAME_TABLE, _stored_frame(store, year, month, run["as_of"], run["tenure_year"]), version=run_id)
     frame = store.read_version(FRAME_TABLE, run["frame_run"]).withColumn("month", F.lit(month).cast("int"))
-    if not store.has_version("error_log", run_id):
-        numbered = errors.number_errors(
-            errors.error_candidates(frame), store.read_log("error_log")
-        )
-        store.append("error_log", numbered, version=run_id)
+    _log_errors(store, frame, run_id)
     store.ensure_partitioned("settlements", PERIOD)
     updates = payroll.compute_payroll(errors.storable_settlements(frame))
     period = merge_period(store.read_partitioned("settlements"), updates, year, month)
@@ -110,8 +141,24 @@ def run_monthly_payroll(
     wrote; a number already used for other parameters is refused.
     """
     asked = {
-        "year": year, "month": month, "as_of": as_of or date.today().isoformat(), "tenure_year": tenure_year,
+        "year": year, "month": month, "as_of": as_of or date.today().isoformat(), "tenure_year": tenure_year, "since": None,
     }
+    return _run(store, asked, run_id, frame_run)
+
+
+def settle_missed(store: TableStore, since: str, year: int, month: int, tenure_year: int = TENURE_YEAR) -> int:
+    """Settle whoever was employed but left without a settlement from month ``since`` (yyyy-mm) to (year, month).
+
+    Existing settlements stay as they are.  Each month is settled with the sales of the
+    year before it.  A run that stopped half-way is finished first, as in a monthly run;
+    returns the run number.
+    """
+    last_day = date(year, month, monthrange(year, month)[1]).isoformat()
+    return _run(store, {"year": year, "month": month, "as_of": last_day, "tenure_year": tenure_year, "since": since})
+
+
+def _run(store: TableStore, asked: dict, run_id: int | None = None, frame_run: int | None = None) -> int:
+    """Finish stopped runs, then record and carry out what is asked, unless one of them was just that."""
     runs = stored_runs(store)
     applied = set(store.committed("settlements_applied"))
     for stopped in (run for run in runs if run["run_id"] not in applied and run["run_id"] != run_id):
@@ -123,7 +170,7 @@ def run_monthly_payroll(
     known = next((run for run in runs if run["run_id"] == run_id), None)
     if known is None:
         known = {"run_id": run_id, **asked, "frame_run": frame_run or run_id}
-        store.write(RUNS_TABLE, store.spark.createDataFrame([known], RUN_SCHEMA), version=run_id)
+        store.write(RUNS_TABLE, store.spark.createDataFrame([known], PAYROLL_RUNS), version=run_id)
     elif not asked.items() <= known.items():
         raise ValueError(f"run {run_id} was for {known}, not for {asked}")
     _settle(store, known)
@@ -152,7 +199,8 @@ def backfill_payroll_year(
     as_of = as_of or date.today().isoformat()
     same = [
         run for run in stored_runs(store)
-        if (run["year"], run["as_of"], run["tenure_year"], run["month"]) == (year, as_of, tenure_year, months[0])
+        if (run["year"], run["as_of"], run["tenure_year"], run["month"], run["since"])
+        == (year, as_of, tenure_year, months[0], None)
     ]
     applied = set(store.committed("settlements_applied"))
     first, done = None, set()
@@ -346,6 +394,13 @@ def payroll_year_turn(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def missed_settlements(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The settlements that a catch-up run adds for employees whom July 2023 to May 2024 left out."""
+    store = job_store(spark, folder, "missed", run)
+    run_id = settle_missed(store, MISSED_SINCE, PAY_YEAR, PAY_MONTH - 1)
+    return payroll.compute_payroll(errors.storable_settlements(store.read_version(MISSED_TABLE, run_id)))
+
+
 def payroll_error_followup(spark: SparkSession, folder: str) -> DataFrame:
     """Which logged errors the June 2024 run still raises, and which are cleared."""
     t = tables(spark, folder)

@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysheaf.operators import catalogue, feed_orders, repricing, sales
+from paysheaf.operators import catalogue, feed_orders, repricing, sales, till_prices
 from paysheaf.plans.common import AS_OF, CATALOGUE_CUTOFF, SALES_YEAR, job_store, tables
 from paysheaf.plans.payroll_jobs import _frame
 from paysheaf.operators import payroll
-from paysheaf.sources import priced_lines
+from paysheaf.sources import priced_lines, sales_totals
 from paysheaf.sources.tables import TableStore
 
 GUARDED = "guarded_changes"
-LINE_PRICES = "line_prices"
+LINE_PRICES = priced_lines.PRICE_TABLE
 
+SELLER_CHANGE_SCHEMA = (
+    "employee_id string, year int, changed_receipts bigint, sales_before decimal(18,0), sales_after decimal(18,0)"
+)
 OUTCOME_COLUMNS = [
     "change_id",
     "op",
@@ -76,11 +79,7 @@ def run_product_changes(
 
     store.write("products", catalogue.apply_product_changes(products, guarded), version=batch)
     if not breaches.isEmpty():
-        earlier = [v for v in store.committed(LINE_PRICES) if v < batch]
-        before = (
-            store.read_version(LINE_PRICES, earlier[-1]) if earlier
-            else store.spark.createDataFrame([], priced_lines.PRICES)
-        )
+        before = priced_lines.prices_at(store, batch - 1)
         store.write(LINE_PRICES, repricing.prices_after(before, breaches), version=batch)
         priced_lines.write_prices(store, before, store.read_version(LINE_PRICES, batch), batch)
     counts = repricing.repriced_row_counts(priced_lines.current_lines(store), breaches)
@@ -198,6 +197,28 @@ def feed_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return feed_orders.compare_feed_orders(t.products, t.product_changes, t.receipts, t.receipt_lines)
 
 
+def till_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the tills charged the catalogue price in force, per price version and year."""
+    t = tables(spark, folder)
+    history = catalogue.product_price_history(t.products, _guarded(t))
+    return till_prices.till_price_audit(history, t.receipts, t.receipt_lines)
+
+
+def sales_totals_refresh(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Sellers and years whose kept sales totals the change feed's repricing moved.
+
+    Called with the same ``run``, it goes on after a stop.
+    """
+    store = job_store(spark, folder, "sales-totals", run)
+    sales_totals.build_totals(store)
+    if not store.has_version("change_outcomes", 1):
+        run_product_changes(store, batch=1)
+    sales_totals.refresh_totals(store)
+    if not store.has_version(sales_totals.SELLER_CHANGES, 1):
+        return spark.createDataFrame([], SELLER_CHANGE_SCHEMA)
+    return store.read_version(sales_totals.SELLER_CHANGES, 1).where("changed_receipts > 0").drop("added")
+
+
 def breach_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How close every catalogue price is to repricing its lines, against the 2023 average."""
     t = tables(spark, folder)

@@ -18,6 +18,8 @@ from paysheaf.sources.tables import TableStore
 
 TABLE = "priced_lines"
 BUCKETS = 64
+# The prices of all repriced products, a version for every batch of changes that brought new ones.
+PRICE_TABLE = "line_prices"
 PRICES = "product_id bigint, unit_price decimal(18,2)"
 
 
@@ -31,6 +33,27 @@ def current_lines(store: TableStore) -> DataFrame:
     return lines.select(*RECEIPT_LINES.fieldNames())
 
 
+def prices_at(store: TableStore, version: int) -> DataFrame:
+    """The prices of all products repriced up to ``version``."""
+    earlier = [v for v in store.committed(PRICE_TABLE) if v <= version]
+    return store.read_version(PRICE_TABLE, earlier[-1]) if earlier else store.spark.createDataFrame([], PRICES)
+
+
+def changed_prices(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(product_id, _old, unit_price) of the products whose price differs between the two."""
+    old = before.select("product_id", F.col("unit_price").alias("_old"))
+    return old.join(after.select("product_id", "unit_price"), "product_id", "full").where("NOT _old <=> unit_price")
+
+
+def touched_buckets(changed: DataFrame) -> list[int]:
+    return [row.bucket for row in changed.select(product_bucket().alias("bucket")).distinct().collect()]
+
+
+def total_at(price: Column) -> Column:
+    """A line's total at the price its product was given, else the one it was received with."""
+    return F.when(price.isNotNull(), money(F.col("quantity") * price)).otherwise(F.col("received_total"))
+
+
 def write_prices(store: TableStore, before: DataFrame, after: DataFrame, version: int) -> None:
     """Revalue the lines of every product whose price differs between ``before`` and ``after``.
 
@@ -38,9 +61,7 @@ def write_prices(store: TableStore, before: DataFrame, after: DataFrame, version
     only in ``before`` gets the totals its lines were received with.  Buckets without
     such a product are left alone.  A second call with the same version changes nothing.
     """
-    old = before.select("product_id", F.col("unit_price").alias("_old"))
-    changed = old.join(after.select("product_id", "unit_price"), "product_id", "full").where("NOT _old <=> unit_price")
-    touched = [row.bucket for row in changed.select(product_bucket().alias("bucket")).distinct().collect()]
+    touched = touched_buckets(changed_prices(before, after))
     if not touched:
         return
     received = store.read("receipt_lines").withColumns(
@@ -50,6 +71,5 @@ def write_prices(store: TableStore, before: DataFrame, after: DataFrame, version
     store.ensure_partitioned(TABLE, ["bucket"], received.hint("rebalance", "bucket"))
     lines = store.read_partitioned(TABLE).where(F.col("bucket").isin(touched)).drop("line_total")
     priced = split_join(lines, materialize(after.select("product_id", "unit_price")), "product_id", "left")
-    total = F.when(F.col("unit_price").isNotNull(), money(F.col("quantity") * F.col("unit_price")))
-    priced = priced.withColumn("line_total", total.otherwise(F.col("received_total"))).drop("unit_price")
+    priced = priced.withColumn("line_total", total_at(F.col("unit_price"))).drop("unit_price")
     store.replace_partitions(TABLE, priced.hint("rebalance", "bucket"), ["bucket"], version)

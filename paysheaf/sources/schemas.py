@@ -104,6 +104,33 @@ PRICED_LINES = T.StructType(
     [*RECEIPT_LINES.fields, T.StructField("received_total", MONEY), T.StructField("bucket", T.IntegerType())]
 )
 
+# What each payroll run was asked to do; ``since`` is the first month of a catch-up run.
+PAYROLL_RUNS = _struct(
+    ("run_id", T.IntegerType()),
+    ("year", T.IntegerType()),
+    ("month", T.IntegerType()),
+    ("as_of", T.StringType()),
+    ("tenure_year", T.IntegerType()),
+    ("frame_run", T.IntegerType()),
+    ("since", T.StringType()),
+)
+
+# Kept sales totals, per receipt and per seller and year.
+RECEIPT_TOTALS = _struct(
+    ("receipt_id", T.LongType()),
+    ("employee_id", T.StringType()),
+    ("total", MONEY_TOTAL),
+    ("priced_lines", T.LongType()),
+    ("year", T.IntegerType()),
+)
+SELLER_TOTALS = _struct(
+    ("employee_id", T.StringType()),
+    ("receipts", T.LongType()),
+    ("total", MONEY_TOTAL),
+    ("sales", PESOS),
+    ("year", T.IntegerType()),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
     "receipts": RECEIPTS,
@@ -117,6 +144,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "change_outcomes": CHANGE_OUTCOMES,
     "received_changes": PRODUCT_CHANGES,
     "priced_lines": PRICED_LINES,
+    "payroll_runs": PAYROLL_RUNS,
+    "receipt_totals": RECEIPT_TOTALS,
+    "seller_totals": SELLER_TOTALS,
 }
 
 SETTLEMENT_COLUMNS = [f.name for f in SETTLEMENTS.fields]
