@@ -128,3 +128,24 @@ def shingles(data: bytes, length: int = 5) -> np.ndarray:
         return words
     grams = np.sort(run_hashes(words, min(length, len(words))))
     return grams[changes(grams)]
+
+
+def part_shingles(data: bytes, breaks: np.ndarray, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """(part, hash) of the ``shingles`` of each part of a text, sorted by both; ``breaks`` are the places between parts.
+
+    Hashing many short parts together costs a fraction of hashing them one by one.
+    """
+    starts, ends = word_spans(data)
+    sums = running_sums(span_hashes(data.lower(), starts, ends))
+    grams = all_hashes(sums, length)
+    part = np.searchsorted(breaks, starts)
+    inside = part[: len(grams)] == part[length - 1 :]
+    first = np.flatnonzero(changes(part))
+    last = np.append(first[1:], len(part))
+    short = last - first < length
+    grams = np.concatenate([grams[inside], range_hashes(sums, first[short], last[short])])
+    part = np.concatenate([part[: len(inside)][inside], part[first[short]]])
+    order = order_within(part, grams)
+    part, grams = part[order], grams[order]
+    new = changes(part) | changes(grams)
+    return part[new], grams[new]

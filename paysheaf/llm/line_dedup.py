@@ -13,39 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysheaf.functions.joins import split_join
-from paysheaf.llm.hashing import all_hashes, changes, order_within, range_hashes, running_sums, span_hashes, word_spans
+from paysheaf.llm.hashing import part_shingles
 from paysheaf.llm.similar_sets import candidate_texts, earliest_matches, scan_sets
 from paysheaf.llm.windows import key_columns, keyed
 
 
-def line_grams(body: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(line number, hash) of the distinct word n-grams of each line, sorted by both.
+def line_grams(body: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line number, hash) of the distinct word n-grams of each line, sorted by both, and each document's first line.
 
-    A line of fewer words has one n-gram, its whole word sequence; a line
-    without words has none.
+    ``body`` holds documents joined by line breaks, which stand at ``ends``.  A line
+    of fewer words has one n-gram, its whole word sequence; a line without words has none.
     """
-    starts, ends = word_spans(body)
-    sums = running_sums(span_hashes(body.lower(), starts, ends))
-    grams = all_hashes(sums, length)
     breaks = np.flatnonzero(np.frombuffer(body, dtype=np.uint8) == 10)
-    line = np.searchsorted(breaks, starts)
-    inside = line[: len(grams)] == line[length - 1 :]
-    first = np.flatnonzero(changes(line))
-    last = np.append(first[1:], len(line))
-    short = last - first < length
-    grams = np.concatenate([grams[inside], range_hashes(sums, first[short], last[short])])
-    line = np.concatenate([line[: len(inside)][inside], line[first[short]]])
-    order = order_within(line, grams)
-    line, grams = line[order], grams[order]
-    new = changes(line) | changes(grams)
-    return line[new], grams[new]
+    return *part_shingles(body, breaks, length), np.append(0, np.searchsorted(breaks, ends) + 1)
 
 
 def repeated_lines(documents: DataFrame, percent: int, length: int) -> DataFrame:
     """``keyed`` documents' (doc, tag, lines): the numbers of the lines that have an earlier match."""
 
-    def sets(body: bytes):
-        return line_grams(body, length)
+    def sets(body: bytes, ends: np.ndarray):
+        return line_grams(body, ends, length)
 
     def parts(body: bytes):
         return body.split(b"\n")

@@ -11,11 +11,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysheaf.llm.hashing import shingles
+from paysheaf.llm.hashing import part_shingles, shingles
 from paysheaf.llm.similar_sets import candidate_texts, linked_sets, scan_sets
 from paysheaf.llm.windows import keyed, real_id
 
 
+def document_grams(body: bytes, ends: np.ndarray, length: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document number, hash) of the distinct word n-grams of each document, sorted by both, and the numbers from 0.
+
+    ``body`` holds the documents joined by line breaks, which stand at ``ends``.
+    """
+    numbers = np.arange(len(ends) + 1)
+    if len(ends):
+        return *part_shingles(body, ends, length), numbers
+    grams = shingles(body, length)
+    return np.zeros(len(grams), dtype=np.int64), grams, numbers
+
+
 def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -28,9 +40,8 @@ def near_copies(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFram
     """
     documents = keyed(docs)
 
-    def sets(body: bytes):
-        grams = shingles(body, length)
-        return np.zeros(len(grams), dtype=np.int64), grams
+    def sets(body: bytes, ends: np.ndarray):
+        return document_grams(body, ends, length)
 
     # Equal sets are one node, however many documents have them.
     nodes, counts = scan_sets(documents, sets)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paysheaf.llm.arrow import map_arrays, map_rows, rows_of
+from paysheaf.llm.arrow import map_rows, rows_of
 from paysheaf.llm.components import connected_components
 from paysheaf.llm.hashing import changes, mix, order_within
 from paysheaf.llm.storage import stored
@@ -46,6 +46,30 @@ MEMBER = f"root bigint, blocks int, pivot boolean, node bigint, {PLACE}, size in
 COMPARED = f"root bigint, low int, high int, node bigint, {PLACE}, seeks boolean, size int, body binary"
 # The size given for texts that are not compressed.
 RAW = -1
+# Texts are hashed together, about so many bytes at a time.
+_TOGETHER = 300_000
+
+
+def together(batch: pa.RecordBatch, text: int, size: int | None = None) -> Iterator[tuple[list[tuple], bytes, np.ndarray]]:
+    """The rows of a batch, some at a time: with their texts, joined by line breaks, and where these breaks stand.
+
+    ``text`` is the place of the text in a row, ``size`` that of its size if it may be compressed.
+    """
+    rows, texts, waiting = [], [], 0
+
+    def joined() -> tuple[list[tuple], bytes, np.ndarray]:
+        return rows, b"\n".join(texts), np.cumsum([len(t) + 1 for t in texts[:-1]], dtype=np.int64) - 1
+
+    for row in rows_of(batch):
+        body = row[text] if size is None or row[size] == RAW else unpacked(row[size], row[text])
+        if rows and waiting + len(body) > _TOGETHER:
+            yield joined()
+            rows, texts, waiting = [], [], 0
+        rows.append(row)
+        texts.append(body)
+        waiting += len(body)
+    if rows:
+        yield joined()
 
 
 def bucket_of(grams: np.ndarray) -> np.ndarray:
@@ -149,8 +173,10 @@ def link_candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
 def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
     """A row (doc, tag, owner, node, n_shingles) for every set, and how often the n-grams of each bucket occur.
 
-    ``sets`` gives the (owner, n-gram) arrays of a document's sets, sorted by both.
-    A document without any has one row with n_shingles 0.
+    ``sets`` takes documents joined by line breaks and the places of these breaks.  It
+    gives the (number of the set, n-gram) arrays of all their sets, sorted by both, and
+    the number at which each document starts; ``owner`` counts from there.
+    A document without any set has one row with n_shingles 0.
     """
     names = ["doc", "tag", "owner", "node", "n_shingles"]
 
@@ -159,22 +185,24 @@ def scan_sets(documents: DataFrame, sets) -> tuple[DataFrame, np.ndarray]:
         total = np.zeros(BUCKETS, dtype=np.uint32)
         buckets, waiting = [], 0
         for batch in batches:
-            parts = []
-            for doc, tag, body in rows_of(batch):
-                owner, grams = sets(body)
-                if not len(owner):
-                    parts.append(([doc], [tag], [0], [doc], [0]))
-                    continue
-                starts, nodes = set_nodes(owner, grams)
-                sizes = np.diff(np.append(starts, len(owner)))
-                parts.append((np.full(len(nodes), doc), np.full(len(nodes), tag), owner[starts], nodes, sizes))
-                buckets.append(bucket_of(grams))
-                waiting += len(grams)
+            for documents, body, ends in together(batch, text=2):
+                number, grams, first = sets(body, ends)
+                doc, tag = (np.array(column, dtype=np.int64) for column in list(zip(*documents))[:2])
+                without = np.ones(len(doc), dtype=bool)
+                if len(number):
+                    starts, nodes = set_nodes(number, grams)
+                    at = np.searchsorted(first, number[starts], side="right") - 1
+                    without[at] = False
+                    sizes = np.diff(np.append(starts, len(number)))
+                    yield from rows(doc[at], tag[at], number[starts] - first[at], nodes, sizes)
+                    buckets.append(bucket_of(grams))
+                    waiting += len(grams)
+                if without.any():
+                    none = np.zeros(without.sum(), dtype=np.int64)
+                    yield from rows(doc[without], tag[without], none, doc[without], none)
                 if waiting > 2_000_000:
                     total += np.bincount(np.concatenate(buckets), minlength=BUCKETS).astype(np.uint32)
                     buckets, waiting = [], 0
-            if parts:
-                yield from rows(*map(np.concatenate, zip(*parts)))
         if buckets:
             total += np.bincount(np.concatenate(buckets), minlength=BUCKETS).astype(np.uint32)
         if total.any():
@@ -226,18 +254,23 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
     pieces = piece_counts(counts, partitions)[order].reshape(_CLASSES, -1).max(axis=1)
     seen: set[int] = set()
 
-    def rare(doc: int, tag: int, body: bytes):
-        owner, grams = sets(body)
-        found = rare_grams(owner, grams, rank, percent, seen) if len(owner) else None
-        if found is None:
-            return None
-        gram, node, size, place = found
-        cut = pieces[(gram >> np.uint64(48)).astype(np.int64)]
-        piece = np.where(cut > 0, 1 + (node & 0xFFFFFFFF) % (cut + 1), 0)
-        return gram.view(np.int64), piece, size, node, place
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, body, ends in together(batch, text=2):
+                number, grams, _ = sets(body, ends)
+                found = rare_grams(number, grams, rank, percent, seen) if len(number) else None
+                if found is None:
+                    continue
+                gram, node, size, place = found
+                cut = pieces[(gram >> np.uint64(48)).astype(np.int64)]
+                piece = np.where(cut > 0, 1 + (node & 0xFFFFFFFF) % (cut + 1), 0)
+                yield from in_batches({
+                    "gram": gram.view(np.int64), "piece": piece.astype(np.int32), "size": size.astype(np.int32),
+                    "node": node, "place": place.astype(np.int32),
+                })
 
     found = stored(
-        map_arrays(documents, rare, "gram bigint, piece int, size int, node bigint, place int")
+        documents.mapInArrow(rare, "gram bigint, piece int, size int, node bigint, place int")
         .repartition(partitions, "gram", "piece")
         .mapInArrow(lambda batches: link_candidates(batches, percent), "a bigint, b bigint, gram bigint, outer boolean")
     )
@@ -272,11 +305,6 @@ def candidate_texts(documents: DataFrame, scanned: DataFrame, sets, counts: np.n
     return map_rows(found, members, MEMBER)
 
 
-def grams_of(sets, size: int, body: bytes) -> np.ndarray:
-    """The n-grams of a set from its text, as ``MEMBER`` holds it."""
-    return sets(body if size == RAW else unpacked(size, body))[1]
-
-
 def similar_pairs(sets: list[np.ndarray], percent: int, fragment: int = 4096) -> np.ndarray:
     """A matrix that is true for the pairs of sets whose Jaccard similarity is ``percent`` or more."""
     sizes = np.array([len(s) for s in sets])
@@ -307,15 +335,15 @@ def smallest_linked(links: np.ndarray) -> np.ndarray:
         label = low
 
 
-def links_of(sets, percent: int):
+def links_of(percent: int):
     """A function that gives links (a, b), by node, that join the similar ones of a few sets."""
 
     def links(root: int, members: list[tuple]) -> list[tuple[int, int]]:
-        texts = {member[0]: member[-2:] for member in members}
-        if len(texts) < 2:
+        sets = {member[0]: member[-1] for member in members}
+        if len(sets) < 2:
             return []
-        names = sorted(texts)
-        grams = [grams_of(sets, *texts[n]) for n in names]
+        names = sorted(sets)
+        grams = [sets[n] for n in names]
         if len(grams) == 2:
             both = np.sort(np.concatenate(grams))
             overlap = int((both[1:] == both[:-1]).sum())
@@ -325,7 +353,7 @@ def links_of(sets, percent: int):
     return links
 
 
-def earliest_of(sets, percent: int):
+def earliest_of(percent: int):
     """A function that gives (root, node, doc, tag, owner) for every seeking set: the place of the first one similar to it.
 
     Sets without a similar one before them are left out.
@@ -335,7 +363,7 @@ def earliest_of(sets, percent: int):
         placed = sorted({member[1:4]: member for member in members}.items())
         if len(placed) < 2:
             return []
-        similar = similar_pairs([grams_of(sets, *member[-2:]) for _, member in placed], percent)
+        similar = similar_pairs([member[-1] for _, member in placed], percent)
         first = similar.argmax(axis=0).tolist()
         return [
             (root, node, *placed[first[j]][0])
@@ -345,8 +373,11 @@ def earliest_of(sets, percent: int):
     return earliest
 
 
-def compare(rows: DataFrame, judge, schema: str) -> DataFrame:
-    """What ``judge`` finds among the sets that share root, low and high, given as ``COMPARED`` rows."""
+def compare(rows: DataFrame, sets, judge, schema: str) -> DataFrame:
+    """What ``judge`` finds among the sets that share root, low and high, given as ``COMPARED`` rows.
+
+    It gets them with their n-grams in place of their text.
+    """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,15 +388,18 @@ def compare(rows: DataFrame, judge, schema: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, fields)], schema=fields)
 
         for batch in batches:
-            for row in rows_of(batch):
-                if row[:3] != key:
-                    if len(members) > 1:
-                        found += judge(key[0], members)
-                    key, members = row[:3], []
-                    if len(found) > 100_000:
-                        yield from judged()
-                        found = []
-                members.append(row[3:])
+            for some, body, ends in together(batch, text=-1, size=-2):
+                number, grams, first = sets(body, ends)
+                cuts = np.append(np.searchsorted(number, first), len(number))
+                for i, row in enumerate(some):
+                    if row[:3] != key:
+                        if len(members) > 1:
+                            found += judge(key[0], members)
+                        key, members = row[:3], []
+                        if len(found) > 100_000:
+                            yield from judged()
+                            found = []
+                    members.append((*row[3:-2], grams[cuts[i] : cuts[i + 1]]))
         if len(members) > 1:
             found += judge(key[0], members)
         if found:
@@ -419,8 +453,8 @@ def linked_sets(members: DataFrame, sets, percent: int) -> DataFrame:
     which mostly links a large group.  Then whatever is outside the group's largest
     component is compared with all other blocks.
     """
-    members, judge, link = stored(members), links_of(sets, percent), "a bigint, b bigint"
-    links = stored(compare(within_blocks(members), judge, link))
+    members, judge, link = stored(members), links_of(percent), "a bigint, b bigint"
+    links = stored(compare(within_blocks(members), sets, judge, link))
     large = members.where("blocks > 1")
     if large.isEmpty():
         return connected_components(links)
@@ -432,7 +466,7 @@ def linked_sets(members: DataFrame, sets, percent: int) -> DataFrame:
     apart = stored(placed.join(main, "root").where("part != main").select("root", "node"))
     if apart.isEmpty():
         return connected_components(links)
-    return connected_components(links.union(compare(across_blocks(large, apart), judge, link)))
+    return connected_components(links.union(compare(across_blocks(large, apart), sets, judge, link)))
 
 
 def earliest_matches(members: DataFrame, sets, percent: int) -> DataFrame:
@@ -442,8 +476,8 @@ def earliest_matches(members: DataFrame, sets, percent: int) -> DataFrame:
     first set of the group, which stands in every block.  Whatever matches that one
     is settled; in a group of several blocks, the rest is compared with all others.
     """
-    members, judge, match = stored(members), earliest_of(sets, percent), f"root bigint, node bigint, {PLACE}"
-    found = stored(compare(within_blocks(members), judge, match))
+    members, judge, match = stored(members), earliest_of(percent), f"root bigint, node bigint, {PLACE}"
+    found = stored(compare(within_blocks(members), sets, judge, match))
     large = members.where("blocks > 1")
     if not large.isEmpty():
         place = F.struct("doc", "tag", "owner")
@@ -452,7 +486,7 @@ def earliest_matches(members: DataFrame, sets, percent: int) -> DataFrame:
         rest = large.join(first, "root").where(place != F.col("first")).select("root", "node")
         rest = stored(rest.join(settled, ["root", "node"], "left_anti"))
         if not rest.isEmpty():
-            found = found.union(compare(across_blocks(large, rest), judge, match))
+            found = found.union(compare(across_blocks(large, rest), sets, judge, match))
     return found.drop("root")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysheaf.llm import similar_sets
 from paysheaf.llm.hashing import shingles
 from paysheaf.llm.line_dedup import remove_repeated_lines
-from paysheaf.llm.ngram_join import near_copies
+from paysheaf.llm.ngram_join import document_grams, near_copies
 from paysheaf.llm.similar_sets import RAW, earliest_matches, linked_sets, with_blocks
 
 
@@ -57,12 +57,18 @@ def bodies() -> list[list[str]]:
     return out + [["one", "two"], ["one", "two"], ["one"], [], []]
 
 
+def test_texts_hashed_together_give_the_same_ngrams(bodies):
+    """Among them empty texts, and one of white space only."""
+    texts = [" ".join(words).encode() for words in bodies] + [b" \n\t", b"One  TWO\nthree four five six"]
+    ends = np.cumsum([len(t) + 1 for t in texts[:-1]]) - 1
+    number, grams, first = document_grams(b"\n".join(texts), ends)
+    assert first.tolist() == list(range(len(texts)))
+    for n, text in enumerate(texts):
+        assert sorted(grams[number == n].tolist()) == shingles(text).tolist()
+
+
 @pytest.mark.parametrize("block", [400, 10**6])
 def test_blocks_lose_no_link(spark, bodies, block):
-    def sets(body: bytes):
-        grams = shingles(body)
-        return np.zeros(len(grams), dtype=np.int64), grams
-
     texts = {n: " ".join(words).encode() for n, words in enumerate(bodies) if words}
     sizes = [(n, 0, (n, 0, 0), len(shingles(t))) for n, t in texts.items()]
     groups = with_blocks(
@@ -70,11 +76,11 @@ def test_blocks_lose_no_link(spark, bodies, block):
     )
     bodies_of = spark.createDataFrame([(n, bytearray(t)) for n, t in texts.items()], "node bigint, body binary")
     members = groups.join(bodies_of, "node").select("root", "blocks", "pivot", "node", "one.*", F.lit(RAW).alias("size"), "body")
-    found = {r.node: r.root for r in linked_sets(members, sets, 80).collect()}
+    found = {r.node: r.root for r in linked_sets(members, document_grams, 80).collect()}
     by_words = {n: shingle_set(words) for n, words in enumerate(bodies) if words}
     assert {n: found.get(n, n) for n in texts} == components(by_words)
     first: dict[int, int] = {}
-    for r in earliest_matches(members, sets, 80).collect():
+    for r in earliest_matches(members, document_grams, 80).collect():
         first[r.node] = min(first.get(r.node, r.doc), r.doc)
     assert first == {n: f for n, f in first_matches(by_words).items() if f < n}
 
