@@ -13,7 +13,7 @@ def lines_with_versions(history: DataFrame, receipts: DataFrame, lines: DataFram
     """Lines sold while a version of ``history`` was in force, with that version.
 
     Versions and lines are put in order of time together, and each line takes the
-    last version that started before it.  The scan is cut by hour, so neither the
+    last version that started before it.  The scan is cut by day, so neither the
     versions nor the lines of a product that sells a lot meet in one task.
     """
     version = F.struct("version_change_id", "unit_price", "valid_to")
@@ -40,7 +40,7 @@ def lines_with_versions(history: DataFrame, receipts: DataFrame, lines: DataFram
         starts.unionByName(sold),
         "version",
         ["at", "sold", "version_change_id"],
-        F.date_trunc("hour", F.col("at")),
+        F.date_trunc("day", F.col("at")),
         keys=["product_id"],
         out="in_force",
     )
