@@ -74,6 +74,24 @@ def tenure_allowance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.select("employee_id", "sales_before", "sales_after", "allowance_before", "allowance_after")
 
 
+def back_pay(paid: DataFrame, due: DataFrame) -> DataFrame:
+    """What is owed to each employee with a month in which ``paid`` and ``due`` settlements have other totals.
+
+    ``paid`` and ``due`` are summed over those months alone.  A missing settlement or
+    total counts as 0; ``back_pay`` is negative after an overpayment.
+    """
+    amount, nothing = F.coalesce("total_earnings", F.lit(0)), F.lit(0)
+    both = paid.select("year", "month", "employee_id", amount.alias("paid"), nothing.alias("due")).unionByName(
+        due.select("year", "month", "employee_id", nothing.alias("paid"), amount.alias("due"))
+    )
+    by_month = both.groupBy("year", "month", "employee_id").agg(F.sum("paid").alias("paid"), F.sum("due").alias("due"))
+    total = "decimal(28,2)"
+    return by_month.where("paid <> due").groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("months"), F.sum("paid").cast(total).alias("paid"), F.sum("due").cast(total).alias("due"),
+        F.sum(F.col("due") - F.col("paid")).cast(total).alias("back_pay"),
+    )
+
+
 def follow_up_errors(log: DataFrame, current: DataFrame, employees: DataFrame) -> DataFrame:
     """Per employee and routine of the error log, whether the current run still raises an error.
 

@@ -19,6 +19,8 @@ from paysheaf.sources import priced_lines, sales_totals
 from paysheaf.sources.tables import TableStore
 
 GUARDED = "guarded_changes"
+# Changes taken back by a repair; its version is that of the batch that replaces them.
+WITHDRAWN = "withdrawn_changes"
 LINE_PRICES = priced_lines.PRICE_TABLE
 
 SELLER_CHANGE_SCHEMA = (
@@ -61,27 +63,34 @@ def run_product_changes(
     call again with its number and the same feed; a new one is refused until then.
     """
     done = store.committed("change_outcomes")
-    stopped = sorted(set(store.committed(GUARDED)) - set(done) - {batch})
+    begun = {*store.committed(GUARDED), *store.committed(WITHDRAWN)}
+    stopped = sorted(begun - set(done) - {batch})
     if stopped:
         raise RuntimeError(f"batch {stopped[0]} stopped half-way; finish it first, with batch={stopped[0]} and its feed")
     if batch is None:
         batch = max(done, default=0) + 1
-    products = store.read_before("products", batch)
-    receipts = store.read("receipts")
-    lines = priced_lines.current_lines(store)
     feed = store.read("product_changes") if changes is None else changes
+    store.write(GUARDED, catalogue.guard_product_changes(store.read_before("products", batch), feed), version=batch)
+    return apply_batch(store, batch, batch, priced_lines.current_lines(store))
 
-    store.write(GUARDED, catalogue.guard_product_changes(products, feed), version=batch)
+
+def apply_batch(store: TableStore, batch: int, since: int, lines: DataFrame) -> DataFrame:
+    """Apply the guarded changes of ``batch`` to what was there before batch ``since``; returns their outcomes.
+
+    ``lines`` are the receipt lines of that time.  With an earlier ``since``, everything
+    from that batch on is replaced.
+    """
     guarded = store.read_version(GUARDED, batch)
-    store.write("repricing_replay", repricing.repricing_replay(guarded, receipts, lines), version=batch)
+    store.write("repricing_replay", repricing.repricing_replay(guarded, store.read("receipts"), lines), version=batch)
     replay = store.read_version("repricing_replay", batch)
     breaches = repricing.price_breaches_ordered(replay)
 
-    store.write("products", catalogue.apply_product_changes(products, guarded), version=batch)
-    if not breaches.isEmpty():
-        before = priced_lines.prices_at(store, batch - 1)
-        store.write(LINE_PRICES, repricing.prices_after(before, breaches), version=batch)
-        priced_lines.write_prices(store, before, store.read_version(LINE_PRICES, batch), batch)
+    store.write("products", catalogue.apply_product_changes(store.read_before("products", since), guarded), version=batch)
+    if since < batch or not breaches.isEmpty():
+        base = priced_lines.prices_at(store, since - 1)
+        store.write(LINE_PRICES, repricing.prices_after(base, breaches), version=batch)
+        written = priced_lines.prices_at(store, batch - 1)
+        priced_lines.write_prices(store, written, store.read_version(LINE_PRICES, batch), batch)
     counts = repricing.repriced_row_counts(priced_lines.current_lines(store), breaches)
     store.write("change_outcomes", change_outcomes(guarded, replay, counts), version=batch)
     return store.read_version("change_outcomes", batch)

@@ -39,6 +39,13 @@ def prices_at(store: TableStore, version: int) -> DataFrame:
     return store.read_version(PRICE_TABLE, earlier[-1]) if earlier else store.spark.createDataFrame([], PRICES)
 
 
+def lines_at(store: TableStore, version: int) -> DataFrame:
+    """The receipt lines as they were after ``version``, worked out from the received ones."""
+    received = store.read("receipt_lines").withColumn("received_total", F.col("line_total"))
+    priced = split_join(received, prices_at(store, version), "product_id", "left")
+    return priced.withColumn("line_total", total_at(F.col("unit_price"))).select(*RECEIPT_LINES.fieldNames())
+
+
 def changed_prices(before: DataFrame, after: DataFrame) -> DataFrame:
     """(product_id, _old, unit_price) of the products whose price differs between the two."""
     old = before.select("product_id", F.col("unit_price").alias("_old"))
