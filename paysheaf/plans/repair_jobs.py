@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysheaf.operators import catalogue, payroll_reviews
+from paysheaf.operators import catalogue, errors, payroll, payroll_reviews, repricing
 from paysheaf.operators.feed_orders import product_sums
 from paysheaf.operators.price_errors import compare_repair, price_errors
-from paysheaf.plans.closing_jobs import close_year
-from paysheaf.plans.common import PAY_YEAR, job_store
-from paysheaf.plans.payroll_jobs import settlements_of
+from paysheaf.operators.settlements import upsert_settlements
+from paysheaf.plans.common import PAY_YEAR, TENURE_YEAR, job_store
+from paysheaf.plans.payroll_jobs import FRAME_TABLE, PERIOD, settlements_of
 from paysheaf.plans.product_jobs import GUARDED, WITHDRAWN, apply_batch, run_product_changes
 from paysheaf.sources import priced_lines
 from paysheaf.sources.tables import TableStore
@@ -53,6 +55,41 @@ def repaired_products(store: TableStore, repair: int) -> DataFrame:
     )
 
 
+def settle_on_changes(
+    store: TableStore, year: int = PAY_YEAR, tenure_year: int = TENURE_YEAR, months: range = range(1, 13)
+) -> None:
+    """Settle months of a year, each on the lines as the changes made until its end had repriced them.
+
+    Gives the settlements of closing month after month, but takes the store's guarded
+    changes in one pass, works out amounts only for months that bring new line prices,
+    and writes all months together.  Called again, it goes on after a stop.
+    """
+    receipts, lines = store.read("receipts"), store.read("receipt_lines")
+    store.write("repricing_replay", repricing.repricing_replay(store.read_version(GUARDED, 1), receipts, lines), version=1)
+    breaches = repricing.price_breaches_ordered(store.read_version("repricing_replay", 1))
+    starts = [date(year + month // 12, month % 12 + 1, 1).isoformat() for month in months]
+    made = F.col("changed_at")
+    # One row per month at most.
+    passed = F.size(F.filter(F.array(*map(F.lit, starts)), lambda start: start.cast("timestamp_ntz") <= made))
+    repriced = {row.passed for row in breaches.select(passed.alias("passed")).distinct().collect()}
+    settled = []
+    for place, (month, end) in enumerate(zip(months, starts)):
+        if place == 0 or place in repriced:
+            frame_of = month
+            if not store.has_version(FRAME_TABLE, month):
+                before = breaches.where(made < F.lit(end).cast("timestamp_ntz"))
+                frame = payroll.payroll_frame(
+                    store.read("employees"), receipts, repricing.reprice_lines(lines, before), store.read("tenure_bands"),
+                    store.read("education_rates"), year, month, f"{year}-12-31", tenure_year,
+                )
+                store.write(FRAME_TABLE, frame, version=month)
+        settled.append(store.read_version(FRAME_TABLE, frame_of).withColumn("month", F.lit(month).cast("int")))
+    new = payroll.compute_payroll(errors.storable_settlements(reduce(DataFrame.unionByName, settled)))
+    store.ensure_partitioned("settlements", PERIOD)
+    earlier = store.read_partitioned("settlements").where((F.col("year") == year) & F.col("month").isin(list(months)))
+    store.replace_partitions("settlements", upsert_settlements(earlier, new), PERIOD, version=1)
+
+
 # Jobs taking (spark, folder) -------------------------------------------------
 
 
@@ -70,18 +107,20 @@ def price_error_repair(spark: SparkSession, folder: str, run: str | None = None)
 def payroll_back_pay(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """What each employee is owed, or was overpaid, because of price typos in a year's change feed.
 
-    The year is closed twice, each on a store of its own, so that the settlements as
+    The year is settled twice, each on a store of its own, so that the settlements as
     first paid are kept beside the corrected ones.  Called with the same ``run``, it goes
     on after a stop.
     """
     run = run or uuid.uuid4().hex[:12]
     paid, due = (job_store(spark, folder, f"back-pay-{kind}", run) for kind in ("paid", "due"))
-    close_year(paid)
-    if not due.has_version("product_changes", 1):
-        changes, products = due.read("product_changes"), due.read("products")
-        errors = price_errors(products, catalogue.guard_product_changes(products, changes))
-        due.write("product_changes", changes.join(errors.select("change_id"), "change_id", "left_anti"), version=1)
-    close_year(due)
+    products, changes = paid.read("products"), paid.read("product_changes")
+    paid.write(GUARDED, catalogue.guard_product_changes(products, changes), version=1)
+    guarded = paid.read_version(GUARDED, 1)
+    due.write(WITHDRAWN, price_errors(products, guarded), version=1)
+    typos = due.read_version(WITHDRAWN, 1).select("change_id")
+    due.write(GUARDED, guarded.join(typos, "change_id", "left_anti").select(guarded.columns), version=1)
+    for store in (paid, due):
+        settle_on_changes(store)
     return payroll_reviews.back_pay(
         *(settlements_of(store).where(F.col("year") == PAY_YEAR) for store in (paid, due))
     )

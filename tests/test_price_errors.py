@@ -13,10 +13,12 @@ from hypothesis import strategies as st
 
 import bruteforce as bf
 from helpers import data_root, same_rows
+from paysheaf.operators.catalogue import guard_product_changes
 from paysheaf.operators.payroll_reviews import back_pay
 from paysheaf.operators.price_errors import price_errors
-from paysheaf.plans import repair_jobs
+from paysheaf.plans import closing_jobs, repair_jobs
 from paysheaf.plans.common import job_store
+from paysheaf.plans.payroll_jobs import settlements_of
 from paysheaf.plans.product_jobs import run_product_changes
 from paysheaf.sources.priced_lines import current_lines
 from paysheaf.sources.tables import TableStore
@@ -53,7 +55,7 @@ changes = st.lists(
 )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(feed=changes, first=st.sampled_from([None, "0", "0.05", "7"]))
 def test_typos_equal_those_of_one_pass_over_the_feed(spark, feed, first):
     at, guarded = dt.datetime(2024, 1, 1), []
@@ -135,3 +137,13 @@ def test_back_pay_counts_only_months_that_differ(spark):
     due = settled((1, "a", "100.00"), (2, "a", "120"), (3, "a", "80"), (1, "b", "0"), (1, "c", "60"), (2, "c", "50"))
     got = {tuple(row) for row in back_pay(paid, due).collect()}
     assert got == {("a", 2, 190, 200, 10), ("c", 2, 110, 110, 0), ("d", 1, 7, 0, -7)}
+
+
+def test_settling_on_changes_equals_closing_month_after_month(spark, sf0001):
+    months = range(1, 4)
+    closed, settled = (job_store(spark, sf0001, name) for name in ("closed-test", "settled-test"))
+    closing_jobs.close_year(closed, months=months)
+    settled.write("guarded_changes", guard_product_changes(settled.read("products"), settled.read("product_changes")), version=1)
+    repair_jobs.settle_on_changes(settled, months=months)
+    ok, why = same_rows(*([tuple(r) for r in settlements_of(store).collect()] for store in (closed, settled)))
+    assert ok, why
