@@ -14,6 +14,7 @@ import hashlib
 import random
 import re
 import zlib
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paysheaf.llm.arrow import map_rows
 from paysheaf.llm.boosting import Node, bin_edges, binned, fit_tree, predict_tree, prior_margin, probability
+from paysheaf.llm.sampling import hashed_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -186,8 +188,21 @@ def spread(spans: list[tuple[int, int, int]], most: int) -> list[tuple[int, int,
     return [span for kind in range(len(KINDS)) for span in [s for s in mixed if s[1] == kind][:most]]
 
 
+def apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of those ``taken``."""
+    starts, ends = [], []
+    for start, _, end in sorted(taken):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    starts.append(float("inf"))
+    return [span for span in spans if starts[bisect_right(ends, span[0])] >= span[2]]
+
+
 def train_on(docs: DataFrame, max_documents: int, max_spans: int) -> CandidateModel:
-    """A model from the well-formed spans of ``max_documents`` documents, taken by a hash of doc_id.
+    """A model from the well-formed spans of ``max_documents`` documents, taken by a hash of their texts.
 
     Each document gives at most ``max_spans`` spans of each kind.  Each span is replaced by loosened forms of itself, which count as personal
     data, and by look-alikes, which do not.  Half of them follow a word that
@@ -206,8 +221,7 @@ def train_on(docs: DataFrame, max_documents: int, max_spans: int) -> CandidateMo
                     if s < place + len(made) and place < e:
                         yield ([*describe(whole, s, k, e), float(real and k == kind)],)
 
-    chosen = docs.where("text IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").limit(max_documents)
+    sample = hashed_sample(docs.where("text IS NOT NULL").select("text"), F.xxhash64("text"), max_documents).distinct()
     rows = map_rows(sample, examples, "example array<double>").toPandas()["example"].tolist()
     table = np.array(rows, dtype=float) if rows else np.zeros((0, len(describe("", 0, 0, 0)) + 1))
     table = np.random.default_rng(7).permutation(table[np.lexsort(table.T)])
@@ -234,10 +248,7 @@ def find_personal_data(
         text = text or ""
         base = well_formed(text)
         spans = list(base)
-        free = [
-            p for p in proposals(text)
-            if model.threshold <= 1 and not any(start < p[2] and p[0] < end for start, _, end in base)
-        ]
+        free = apart(proposals(text), base) if model.threshold <= 1 else []
         if free:
             scores = model.score(np.array([describe(text, *p) for p in free]))
             spans += [p for p, score in zip(free, scores) if score >= model.threshold]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paysheaf.llm.hashing import word_hashes
 from paysheaf.llm.substring_dedup import merged
-from paysheaf.llm.windows import keyed, real_id, repeated_windows
+from paysheaf.llm.windows import keyed, real_id, repeated_windows, text_bytes
 
 _WHITE = b" \t\n\x0b\x0c\r"
 _TO_SPACE = bytes(0x20 if b in _WHITE else b for b in range(256))
@@ -74,8 +74,8 @@ def remove_recurring_passages(
     others.  Rows with the same doc_id never take words from each other.
     """
     documents = keyed(docs)
-    passages = repeated_windows(documents, word_hashes, window, anchor).where("first_doc < doc")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total = text_bytes(docs)
+    passages = repeated_windows(documents, word_hashes, window, anchor, total).where("first_doc < doc")
     blocks = F.lit(max(1, total // block_bytes))
     # Texts too short for a passage go anywhere: many may share an id and a text.
     block = F.pmod(F.xxhash64("doc", "tag"), blocks)

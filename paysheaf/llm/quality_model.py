@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from paysheaf.functions.materialize import materialize
 from paysheaf.llm.arrow import map_rows, utf8
 from paysheaf.llm.boosting import bin_edges, binned, fit_tree, predict_tree, prior_margin, probability
+from paysheaf.llm.sampling import hashed_sample
 
 FEATURES = [
     "log_words", "word_length", "long_words", "distinct_words", "repeated_neighbours", "top_word",
@@ -154,14 +155,8 @@ def score_quality(
         )
     )
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality IS NOT NULL")
-    sample = (
-        features.where(~in_held_out_fold(F.col("doc_id")))
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
-        .select("features", "quality")
-        .toPandas()
-    )
+    labelled = features.where(~in_held_out_fold(F.col("doc_id"))).join(known, "doc_id")
+    sample = hashed_sample(labelled, F.xxhash64("doc_id"), max_training_rows).select("features", "quality").toPandas()
     x = np.array(sample["features"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     model = fit_additive_model(x, sample["quality"].to_numpy(dtype=float))
 

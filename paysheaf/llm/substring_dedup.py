@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paysheaf.llm.arrow import map_rows
 from paysheaf.llm.hashing import byte_values
-from paysheaf.llm.windows import keyed, packed, real_id, repeated_windows, unpacked
+from paysheaf.llm.windows import keyed, packed, real_id, repeated_windows, text_bytes, unpacked
 
 
 def merged(ranges: list[int]) -> list[tuple[int, int]]:
@@ -39,9 +39,9 @@ def cut(body: bytes, ranges: list[tuple[int, int]]) -> bytes:
     return b"".join([*pieces, body[done:]])
 
 
-def repeated_ranges(docs: DataFrame, length: int, anchor: int) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int, anchor: int, size: int) -> DataFrame:
     """``packed`` documents with the ranges of bytes that occurred before, as ``merged`` reads them."""
-    runs = repeated_windows(docs, byte_values, length, anchor)
+    runs = repeated_windows(docs, byte_values, length, anchor, size)
     span = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("start") + F.col("count") + F.lit(length - 1)
     ranges = runs.groupBy("doc", "tag").agg(F.collect_set(span).alias("ranges"))
     return packed(docs).join(ranges, ["doc", "tag"], "left")
@@ -63,7 +63,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, anchor: int = 12
         kept = cut(body, spans)
         return [(doc_id, len(body), len(body) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept)]
 
-    rows = repeated_ranges(keyed(docs), length, anchor).select(real_id(F.col("doc")), "size", "body", "ranges")
+    rows = repeated_ranges(keyed(docs), length, anchor, text_bytes(docs)).select(real_id(F.col("doc")), "size", "body", "ranges")
     return map_rows(
         rows, remove,
         "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary",

@@ -33,6 +33,8 @@ from paysheaf.llm.storage import stored
 
 _PLACE = np.uint64((1 << 24) - 1)
 _NO_ID = -(1 << 63)
+# Text whose windows one task compares.
+TASK_BYTES = 16_000_000
 
 
 def key_columns() -> tuple[Column, Column]:
@@ -188,12 +190,17 @@ def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     })
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """Length of all texts together."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def repeated_windows(
-    docs: DataFrame, units: Callable[[bytes], np.ndarray], window: int, anchor: int
+    docs: DataFrame, units: Callable[[bytes], np.ndarray], window: int, anchor: int, size: int
 ) -> DataFrame:
     """Runs of windows of ``window`` units whose text also starts at an earlier place.
 
-    ``docs`` is a table as made by ``keyed``; places are ordered by doc, tag and
+    ``docs`` is a table as made by ``keyed``, with about ``size`` bytes of text; places are ordered by doc, tag and
     position.  Gives doc, tag, start, count (of windows), first_doc (a document
     with an earlier occurrence) and text_hash.  Every repeated window lies in a
     run.
@@ -201,7 +208,8 @@ def repeated_windows(
 
     if window - anchor >= 255:
         raise ValueError("a window may be at most 254 units longer than its anchor")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds its partition's runs, so their number follows the text.
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
 
     def runs(doc: int, tag: int, body: bytes):
         found = anchored_runs(units(body), window, anchor)
