@@ -6,6 +6,8 @@ ones included, and boosted trees judge these by format and neighbouring words.
 The trees learn from the well-formed spans of a bounded sample of the corpus,
 rewritten into looser forms, against made-up look-alikes in the same places.  The
 threshold is the lowest that keeps them precise on the sample's other half.
+Tokens, keys and passwords have no format of their own; trees of their own judge
+them (see ``credentials``).
 """
 
 from __future__ import annotations
@@ -21,11 +23,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysheaf.llm import credentials
 from paysheaf.llm.arrow import map_rows
 from paysheaf.llm.boosting import Node, bin_edges, binned, fit_tree, predict_tree, prior_margin, probability
 from paysheaf.llm.sampling import hashed_sample
 
 KINDS = ["email", "ip", "card", "phone"]
+# Listed among the spans after these, but never well-formed.
+SECRET = len(KINDS)
+NAMES = [*KINDS, "secret"]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -179,7 +185,7 @@ def fit_candidate_model(
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:
-    return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
+    return ",".join(f"{NAMES[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
 
 
 def spread(spans: list[tuple[int, int, int]], most: int) -> list[tuple[int, int, int]]:
@@ -201,12 +207,21 @@ def apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]])
     return [span for span in spans if starts[bisect_right(ends, span[0])] >= span[2]]
 
 
-def train_on(docs: DataFrame, max_documents: int, max_spans: int) -> CandidateModel:
-    """A model from the well-formed spans of ``max_documents`` documents, taken by a hash of their texts.
+def fit_examples(rows: list[list[float]]) -> CandidateModel:
+    """A model of examples, each with its label at the end; their order does not matter."""
+    if not rows:
+        return CandidateModel(0.0, [], [], 2.0)
+    table = np.array(rows, dtype=float)
+    table = np.random.default_rng(7).permutation(table[np.lexsort(table.T)])
+    return fit_candidate_model(table[:, :-1], table[:, -1])
+
+
+def train_on(docs: DataFrame, max_documents: int, max_spans: int) -> tuple[CandidateModel, CandidateModel]:
+    """Models of loose forms, and of secrets, from the well-formed spans of ``max_documents`` documents, taken by a hash of their texts.
 
     Each document gives at most ``max_spans`` spans of each kind.  Each span is replaced by loosened forms of itself, which count as personal
     data, and by look-alikes, which do not.  Half of them follow a word that
-    tells which they are.
+    tells which they are.  Secrets are made up, two for each document.
     """
 
     def examples(text: str):
@@ -219,13 +234,12 @@ def train_on(docs: DataFrame, max_documents: int, max_spans: int) -> CandidateMo
                 place, whole = len(before), f"{before}{made} {text[end : end + 20]}"
                 for s, k, e in proposals(whole):
                     if s < place + len(made) and place < e:
-                        yield ([*describe(whole, s, k, e), float(real and k == kind)],)
+                        yield False, [*describe(whole, s, k, e), float(real and k == kind)]
+        yield from ((True, example) for example in credentials.examples(text))
 
     sample = hashed_sample(docs.where("text IS NOT NULL").select("text"), F.xxhash64("text"), max_documents).distinct()
-    rows = map_rows(sample, examples, "example array<double>").toPandas()["example"].tolist()
-    table = np.array(rows, dtype=float) if rows else np.zeros((0, len(describe("", 0, 0, 0)) + 1))
-    table = np.random.default_rng(7).permutation(table[np.lexsort(table.T)])
-    return fit_candidate_model(table[:, :-1], table[:, -1])
+    made = map_rows(sample, examples, "secret boolean, example array<double>").toPandas()
+    return tuple(fit_examples(made["example"][made["secret"] == secret].tolist()) for secret in (False, True))
 
 
 def find_personal_data(
@@ -242,7 +256,7 @@ def find_personal_data(
     each of them, ``max_training_spans`` spans of each kind, so what the driver
     holds is bounded; all documents are searched in full.
     """
-    model = train_on(docs, max_training_documents, max_training_spans)
+    model, secrets = train_on(docs, max_training_documents, max_training_spans)
 
     def find(doc_id: int, text: str) -> list[tuple]:
         text = text or ""
@@ -252,6 +266,10 @@ def find_personal_data(
         if free:
             scores = model.score(np.array([describe(text, *p) for p in free]))
             spans += [p for p, score in zip(free, scores) if score >= model.threshold]
+        hidden = [(start, SECRET, end) for start, end in credentials.proposals(text)] if secrets.threshold <= 1 else []
+        if hidden := apart(hidden, spans):
+            scores = secrets.score(np.array([credentials.describe(text, start, end) for start, _, end in hidden]))
+            spans += [p for p, score in zip(hidden, scores) if score >= secrets.threshold]
         counts = [sum(kind == k for _, kind, _ in base) for k in range(len(KINDS))]
         return [(doc_id, *counts, hashlib.sha256(joined(base).encode()).hexdigest(), joined(spans))]
 

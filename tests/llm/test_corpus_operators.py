@@ -146,6 +146,23 @@ def test_loose_personal_data_is_added_and_look_alikes_are_not(spark):
     ]
 
 
+def test_secrets_are_found_and_checksums_are_not(spark):
+    """All tokens are made up for the test."""
+    rng = random.Random(5)
+
+    def value(size: int) -> str:
+        return "".join(rng.choices("0123456789abcdef", k=size))
+
+    token, key = value(40), value(32)
+    made = [sentence(rng, 30) for _ in range(200)]
+    made.append(f'{sentence(rng, 9)} token = "{token}" {sentence(rng, 9)} api_key: {key}')
+    made.append(f"{sentence(rng, 9)} commit {value(40)} {sentence(rng, 9)} sha256: {value(64)} {sentence(rng, 9)} {value(40)}")
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
+    found = {row.doc_id: row.spans for row in find_personal_data(df).where("spans <> ''").collect()}
+    assert redact(made[200], found.pop(200)) == made[200].replace(token, "<secret>").replace(key, "<secret>")
+    assert not found
+
+
 def test_training_spans_are_bounded_within_each_kind():
     spans = [(10 * i, 2, 10 * i + 5) for i in range(1000)] + [(20_000, 3, 20_009)]
     found = spread(spans, 5)
