@@ -75,21 +75,25 @@ def _sum_up(factor: Decimal):
     return run
 
 
-def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _follow():
     """Rows (product_id, hour, steps, first) in order to (product_id, hour, start)."""
-    product, good = None, 0
-    for batch in batches:
-        starts = []
-        ids, _, steps, firsts = (column.to_pylist() for column in batch.columns)
-        for current, hour_steps, first in zip(ids, steps, firsts):
-            if current != product:
-                product, good = current, first
-            starts.append(good)
-            # Without a good price, any price is taken.
-            good = next((s["price"] for s in hour_steps if good == 0 or good >= s["least"]), good)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(starts, pa.int64())], ["product_id", "hour", "start"]
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product, good = None, 0
+        for batch in batches:
+            starts = []
+            ids, _, steps, firsts = (column.to_pylist() for column in batch.columns)
+            for current, hour_steps, first in zip(ids, steps, firsts):
+                if current != product:
+                    product, good = current, first
+                starts.append(good)
+                # Without a good price, any price is taken.
+                good = next((s["price"] for s in hour_steps if good == 0 or good >= s["least"]), good)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(starts, pa.int64())], ["product_id", "hour", "start"]
+            )
+
+    return run
 
 
 def _mark(factor: Decimal):
@@ -145,7 +149,7 @@ def price_errors(
     starts = (
         steps.join(first, "product_id", "left").select(*key, "steps", F.coalesce("first", F.lit(0)).alias("first"))
         .repartition("product_id").sortWithinPartitions(*key)
-        .mapInArrow(_follow, "product_id bigint, hour bigint, start bigint")
+        .mapInArrow(_follow(), "product_id bigint, hour bigint, start bigint")
     )
     marked = (
         events.join(starts, key).repartition(*key).sortWithinPartitions(*key, *order)
