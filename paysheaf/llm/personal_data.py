@@ -219,8 +219,9 @@ def fit_examples(rows: list[list[float]]) -> CandidateModel:
 def train_on(docs: DataFrame, max_documents: int, max_spans: int) -> tuple[CandidateModel, CandidateModel]:
     """Models of loose forms, and of secrets, from the well-formed spans of ``max_documents`` documents, taken by a hash of their texts.
 
-    Each document gives at most ``max_spans`` spans of each kind.  Each span is replaced by loosened forms of itself, which count as personal
-    data, and by look-alikes, which do not.  Half of them follow a word that
+    Each document gives at most ``max_spans`` spans of each kind.  Each span is
+    replaced by loosened forms of itself, which count as personal data, and by
+    look-alikes, which do not.  Half of them follow a word that
     tells which they are.  Secrets are made up, two for each document.
     """
 
@@ -248,8 +249,8 @@ def find_personal_data(
     """Spans of personal data in every document, in code points with the end exclusive.
 
     ``n_email`` to ``n_phone`` and ``base_sha256`` describe the well-formed
-    spans; ``spans`` lists these and the ones the model adds, which never
-    overlap a well-formed one.  A missing or empty text has none.  Repeated rows
+    spans; ``spans`` lists these and the ones the models add, secrets among
+    them, which never overlap a well-formed one.  A missing or empty text has none.  Repeated rows
     give repeated results.
 
     The model learns from at most ``max_training_documents`` documents and, in
