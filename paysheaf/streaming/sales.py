@@ -1,12 +1,11 @@
 """Live sales rollups maintained from streams of receipts and receipt lines.
 
-Lines may arrive before or after their receipt, without bound, so the streams
-are matched with a stream-stream inner join on ``receipt_id`` with no
-watermark: Spark keeps both sides in its state store (partitioned by receipt id
-and checkpointed) and emits each (receipt, line) pair once, when the second of
-the two arrives.  Receipts also feed the receipt count directly.  The union of
-both event kinds is folded per micro-batch into per-key totals that are
-appended to the result table under the batch id, so a batch writes only the
+Lines may arrive before or after their receipt, without bound.  Each micro-batch
+first commits what it brings to a table of arrivals, with the lines summed per
+receipt.  Then new receipts are joined with all lines that have arrived, and new
+lines with the earlier receipts, so each pair counts once, when the second of the
+two arrives.  The matches and the receipts themselves are folded into per-key totals
+that are appended to the result table under the batch id, so a batch writes only the
 keys it touched, a replayed batch is a no-op and a restart neither loses nor
 double counts rows.  Reading the result folds the appended totals by key.
 """
@@ -32,27 +31,26 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 
 def sales_events(receipts: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Receipt-count events and matched line events, keyed by ``keys``."""
-    keys = list(keys)
+    """Dated receipts, keyed by ``keys``, and lines, whose keys are those of their receipt."""
     dated = receipts.where(F.col("receipt_ts").isNotNull()).select(
         "receipt_id", F.year("receipt_ts").cast("int").alias("year"), "employee_id"
     )
     if "employee_id" in keys:
         dated = dated.where(F.col("employee_id").isNotNull())
-    line_side = lines.select(F.col("receipt_id").alias("_line_receipt"), "line_total")
-    matched = dated.join(line_side, F.col("receipt_id") == F.col("_line_receipt"), "inner")
-    line_events = matched.select(
-        *keys,
-        F.lit(0).cast("bigint").alias("receipts"),
-        F.col("line_total").cast(STATE_TOTAL).alias("sales"),
-        F.when(F.col("line_total").isNotNull(), 1).otherwise(0).cast("bigint").alias("priced"),
-    )
     receipt_events = dated.select(
+        "receipt_id",
         *keys,
         F.lit(1).cast("bigint").alias("receipts"),
-        F.lit(None).cast(STATE_TOTAL).alias("sales"),
+        F.lit(None).cast(MONEY).alias("sales"),
         F.lit(0).cast("bigint").alias("priced"),
     )
+    line_events = lines.where(F.col("receipt_id").isNotNull()).select(
+        "receipt_id",
+        *(F.lit(None).cast(dated.schema[key].dataType).alias(key) for key in keys),
+        F.lit(0).cast("bigint").alias("receipts"),
+        F.col("line_total").cast(MONEY).alias("sales"),
+        F.when(F.col("line_total").isNotNull(), 1).otherwise(0).cast("bigint").alias("priced"),
+    )
     return receipt_events.unionByName(line_events)
 
 
@@ -64,11 +62,36 @@ def _fold(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _matched(receipts: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sales of ``lines`` under the keys of their receipts; a repeated receipt counts them again."""
+    return receipts.select("receipt_id", *keys, F.col("receipts").alias("times")).join(
+        lines.select("receipt_id", "sales", "priced"), "receipt_id"
+    ).select(
+        *keys,
+        F.lit(0).cast("bigint").alias("receipts"),
+        (F.col("sales") * F.col("times")).cast(STATE_TOTAL).alias("sales"),
+        (F.col("priced") * F.col("times")).alias("priced"),
+    )
+
+
 def merge_sales_batch(
     store: TableStore, table: str, keys: Sequence[str], batch: DataFrame, batch_id: int
 ) -> None:
     """Append the batch's per-key totals; a replayed batch id writes nothing."""
-    store.write(table, _fold(batch, keys), version=batch_id + 1)
+    version, arrivals = batch_id + 1, f"{table}_arrivals"
+    if store.has_version(table, version):
+        return
+    store.write(arrivals, _fold(batch, ["receipt_id", *keys]), version=version)
+    new = store.read_version(arrivals, version)
+    new_receipts, new_lines = new.where("receipts > 0"), new.where("receipts = 0")
+    totals = new_receipts.select(*keys, "receipts", "sales", "priced").unionByName(_matched(new_receipts, new_lines, keys))
+    if any(v < version for v in store.committed(arrivals)):
+        # Receipt numbers grow with time, so most files of earlier batches are out of range.
+        low, high = new.agg(F.min("receipt_id"), F.max("receipt_id")).first()
+        old = store.read_appends(arrivals, below=version).where(F.col("receipt_id").between(low, high))
+        totals = totals.unionByName(_matched(new_receipts, old.where("receipts = 0"), keys))
+        totals = totals.unionByName(_matched(old.where("receipts > 0"), new_lines, keys))
+    store.write(table, _fold(totals, keys), version=version)
 
 
 def start_sales_stream(

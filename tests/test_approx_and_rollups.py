@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -70,3 +72,24 @@ def test_live_rollups_survive_restart_and_equal_batch(spark, sf001):
     expected = sales_reports.employee_sales_by_year(spark, sf001)
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
+
+
+def test_live_rollups_keep_no_join_state_and_match_late_lines(spark):
+    # Receipt 1 has lines in three batches, one before it; receipt 2 has none; line 9 has no receipt.
+    store = job_store(spark, tempfile.mkdtemp(prefix="run-rollup-", dir="/tmp"), "rollup-batches")
+    receipt, line = "receipt_id bigint, receipt_ts timestamp_ntz, employee_id string", "receipt_id bigint, line_total decimal(18,2)"
+    at = datetime(2023, 5, 1)
+    batches = [
+        ([(2, at, "a")], [(1, Decimal("1.50")), (9, Decimal("8.00"))]),
+        ([(1, at, "a"), (3, None, "a")], [(1, Decimal("2.00")), (1, Decimal("2.00"))]),
+        ([], [(1, None), (1, Decimal("4.00")), (3, Decimal("9.00"))]),
+    ]
+    for number, (receipts, lines) in enumerate(batches):
+        events = sales_stream.sales_events(
+            spark.createDataFrame(receipts, receipt), spark.createDataFrame(lines, line), ["year"]
+        )
+        assert "Join" not in events._jdf.queryExecution().optimizedPlan().toString()
+        for _ in range(2):  # The second time, the batch is replayed.
+            sales_stream.merge_sales_batch(store, "rollup", ["year"], events, number)
+    rows = sales_stream.current_rollup(store, "rollup", ["year"]).collect()
+    assert [tuple(r) for r in rows] == [(2023, 2, Decimal("9.50"), 4)]
