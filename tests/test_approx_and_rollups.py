@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import pathlib
 import tempfile
 from datetime import datetime
 from decimal import Decimal
@@ -93,3 +94,20 @@ def test_live_rollups_keep_no_join_state_and_match_late_lines(spark):
             sales_stream.merge_sales_batch(store, "rollup", ["year"], events, number)
     rows = sales_stream.current_rollup(store, "rollup", ["year"]).collect()
     assert [tuple(r) for r in rows] == [(2023, 2, Decimal("9.50"), 4)]
+
+
+def test_live_seller_sales_match_receipts_that_come_late_or_twice(spark):
+    store = job_store(spark, tempfile.mkdtemp(prefix="run-rollup-", dir="/tmp"), "seller-batches")
+    receipt, line = "receipt_id bigint, receipt_ts timestamp_ntz, employee_id string", "receipt_id bigint, line_total decimal(18,2)"
+    at, keys = datetime(2023, 5, 1), ["employee_id", "year"]
+    batches = [
+        ([], [(1, Decimal("3.00")), (2, Decimal("5.00"))]),
+        ([(1, at, "a"), (1, at, "a"), (2, at, None)], []),
+        ([(1, at, "b"), (None, at, "b")], [(1, Decimal("4.00")), (None, Decimal("7.00"))]),
+    ]
+    for number, (receipts, lines) in enumerate(batches):
+        events = sales_stream.sales_events(spark.createDataFrame(receipts, receipt), spark.createDataFrame(lines, line), keys)
+        sales_stream.merge_sales_batch(store, "rollup", keys, events, number)
+    assert "rollup_arrivals" in {path.name for path in pathlib.Path(store.root.removeprefix("file:")).iterdir()}
+    rows = sales_stream.employee_sales_view(sales_stream.current_rollup(store, "rollup", keys)).collect()
+    assert sorted(map(tuple, rows)) == [("a", 2023, 2, Decimal(14)), ("b", 2023, 2, Decimal(7))]
