@@ -2,8 +2,10 @@
 
 Sets are ordered by rarity of their n-grams.  Two sets as similar as asked share
 one of their first, rarest n-grams; their sizes and the places of the shared
-n-gram rule out most other pairs.  What is left is compared in full: the overlap
-is counted in each fragment of the n-gram order separately and summed per pair.
+n-gram rule out most other pairs.  In a large corpus, unrelated documents too share
+an n-gram here and there, so documents must share two that are neighbours in both.
+What is left is compared in full: the overlap is counted in each fragment of the
+n-gram order separately and summed per pair.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ BUCKETS = 1 << int(_BITS)
 _ROW_COUNTS = 1 << 16
 # By rarity, buckets are put into so many classes, each of the same number.
 _CLASSES = 1 << 16
+# From this similarity on, in percent, documents have enough pairs of neighbours in common to be found by a few.
+_PAIRED = 75
 # Rows of rare n-grams that one task compares.
 _TASK_ROWS = 500_000
 _SMALL_GROUP = 32
@@ -96,9 +100,32 @@ def by_rarity(grams: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return rank[bucket_of(grams)].astype(np.uint64) << np.uint64(48) | grams & np.uint64((1 << 48) - 1)
 
 
-def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent: int, seen: set[int]):
+def common_share(percent: int, paired: bool) -> int:
+    """Of its n-grams, the share in percent that a set has in common with any similar one.
+
+    Of pairs of neighbours, it is less: each n-gram that only one of the sets has parts
+    one pair that they would have in common.
+    """
+    return 2 * percent - 100 if paired else percent
+
+
+def neighbour_pairs(grams: np.ndarray, sizes: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Each n-gram of each set with the next one by hash, the last with the first, as one number by rarity.
+
+    A pair is as rare as the rarer of the two.
+    """
+    ends = np.cumsum(sizes)
+    after = np.roll(grams, -1)
+    after[ends - 1] = grams[ends - sizes]
+    rarer = np.minimum(rank[bucket_of(grams)], rank[bucket_of(after)])
+    return rarer.astype(np.uint64) << np.uint64(48) | mix(grams + mix(after)) & np.uint64((1 << 48) - 1)
+
+
+def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent: int, seen: set[int], paired: bool = False):
     """(n-gram by rarity, node, set size, place) of the n-grams of which similar sets share one.
 
+    If ``paired``, they are pairs of neighbours instead.
+
     Sets whose node is in ``seen`` are left out; the others are added to it.  So
     are sets so small that one n-gram more or less makes them too different:
     they are similar to equal sets only, which are the same node.
@@ -114,18 +141,18 @@ def rare_grams(owner: np.ndarray, grams: np.ndarray, rank: np.ndarray, percent:
     if not new.all():
         inside = np.repeat(new, sizes)
         grams, nodes, sizes = grams[inside], nodes[new], sizes[new]
-    grams = by_rarity(grams, rank)
+    grams = neighbour_pairs(grams, sizes, rank) if paired else by_rarity(grams, rank)
     if len(sizes) == 1:
         grams = np.sort(grams)
     else:
         grams = grams[order_within(np.repeat(np.arange(len(sizes)), sizes), grams)]
-    early = sizes - -(-percent * sizes // 100) + 1
+    early = sizes - -(-common_share(percent, paired) * sizes // 100) + 1
     place = np.arange(early.sum()) - np.repeat(np.cumsum(early) - early, early)
     at = np.repeat(np.cumsum(sizes) - sizes, early) + place
     return grams[at], np.repeat(nodes, early), np.repeat(sizes, early), place
 
 
-def link_candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def link_candidates(batches: Iterator[pa.RecordBatch], percent: int, paired: bool = False) -> Iterator[pa.RecordBatch]:
     """One partition of rare n-grams: pairs of sets that share one and may be similar.
 
     In a large group, sets are linked in order of size wherever neighbours are
@@ -157,7 +184,7 @@ def link_candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
     for step in range(1, _SMALL_GROUP):
         i = i[after[i] >= step]
         j = i + step
-        least = -(-percent * (size[i] + size[j]) // (100 + percent))
+        least = -(-common_share(percent, paired) * (size[i] + size[j]) // (100 + percent))
         reach = np.minimum(size[i] - place[i], size[j] - place[j]) + np.minimum(place[i], place[j])
         close = (100 * size[i] >= percent * size[j]) & (reach >= least)
         pairs.append(np.stack([node[j], node[i]], axis=1)[close])
@@ -239,13 +266,14 @@ def piece_counts(counts: np.ndarray, partitions: int) -> np.ndarray:
     return counts // max(total // (2 * partitions), 4 * total // BUCKETS, 1000)
 
 
-def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: int) -> DataFrame:
+def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: int, paired: bool = False) -> DataFrame:
     """(node, root) of the sets that may be similar to another one.
 
     ``sets`` and ``counts`` are those of ``scan_sets``.  The n-grams of crowded
-    buckets are dealt out in pieces.
+    buckets are dealt out in pieces.  If ``paired``, sets must share a pair of
+    neighbouring n-grams, which takes more rows but hardly ever happens by chance.
     """
-    rows = int(counts.sum()) * (100 - percent) // 100
+    rows = int(counts.sum()) * (100 - common_share(percent, paired)) // 100
     least = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(least, -(-rows // _TASK_ROWS))
     order = np.argsort(counts, kind="stable")
@@ -258,7 +286,7 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
         for batch in batches:
             for _, body, ends in together(batch, text=2):
                 number, grams, _ = sets(body, ends)
-                found = rare_grams(number, grams, rank, percent, seen) if len(number) else None
+                found = rare_grams(number, grams, rank, percent, seen, paired) if len(number) else None
                 if found is None:
                     continue
                 gram, node, size, place = found
@@ -272,7 +300,7 @@ def candidate_groups(documents: DataFrame, sets, counts: np.ndarray, percent: in
     found = stored(
         documents.mapInArrow(rare, "gram bigint, piece int, size int, node bigint, place int")
         .repartition(partitions, "gram", "piece")
-        .mapInArrow(lambda batches: link_candidates(batches, percent), "a bigint, b bigint, gram bigint, outer boolean")
+        .mapInArrow(lambda batches: link_candidates(batches, percent, paired), "a bigint, b bigint, gram bigint, outer boolean")
     )
     outer = found.where("outer").select("gram", "a")
     across = outer.join(outer.groupBy("gram").agg(F.min("a").alias("b")), "gram").select("a", "b")
@@ -286,7 +314,8 @@ def candidate_texts(documents: DataFrame, scanned: DataFrame, sets, counts: np.n
     its n-grams.  ``parts`` gives the parts of a document by owner; by default a
     document is one set.
     """
-    groups = candidate_groups(documents, sets, counts, percent)
+    # Lines are too short to share much by chance.
+    groups = candidate_groups(documents, sets, counts, percent, paired=parts is None and percent >= _PAIRED)
     chosen = scanned.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct("doc", "tag", "owner")).alias("one"), F.first("n_shingles").alias("n_shingles")
     )

@@ -12,7 +12,8 @@ from paysheaf.llm import similar_sets
 from paysheaf.llm.hashing import shingles
 from paysheaf.llm.line_dedup import remove_repeated_lines
 from paysheaf.llm.ngram_join import document_grams, near_copies
-from paysheaf.llm.similar_sets import RAW, earliest_matches, linked_sets, with_blocks
+from paysheaf.llm.similar_sets import RAW, candidate_texts, earliest_matches, linked_sets, scan_sets, with_blocks
+from paysheaf.llm.windows import keyed
 
 
 def components(sets: dict[int, set], percent: int = 80) -> dict[int, int]:
@@ -96,6 +97,17 @@ def test_near_copies_equal_all_pairs(spark, bodies, pieces, monkeypatch):
     assert got == {n: (len(sets[n]), root) for n, root in components(sets).items()}
 
 
+def test_unrelated_documents_with_an_ngram_in_common_are_no_candidates(spark):
+    """As in a large corpus, where all buckets are equally full, so that no n-gram stands out as common."""
+    rng = random.Random(8)
+    phrases = [" ".join(f"p{n}x{i}" for i in range(5)) for n in range(121)]
+    bodies = [f"{phrases[n]} {' '.join(f'w{rng.randrange(10**9)}' for _ in range(60))} {phrases[n + 1]}" for n in range(120)]
+    documents = keyed(spark.createDataFrame(list(enumerate(bodies)), "doc_id bigint, text string"))
+    nodes, _ = scan_sets(documents, document_grams)
+    counts = np.ones(similar_sets.BUCKETS, dtype=np.int64)
+    assert candidate_texts(documents, nodes, document_grams, counts, 80).count() == 0
+
+
 def test_repeated_lines_equal_all_pairs(spark, bodies):
     lines = [words for words in bodies if words]
     rows = [(n // 7, lines[n : n + 7]) for n in range(0, len(lines), 7)]
