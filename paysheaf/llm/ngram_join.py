@@ -1,7 +1,7 @@
 """Near copies by exact Jaccard similarity of word 5-grams.
 
-All n-grams have one global order.  The first ones of each document give the
-candidates; for these the order is cut into fragments, the overlap is counted
+All n-grams have one global order.  The first ones of each document, each with its
+neighbour by hash, give the candidates; for these the order is cut into fragments, the overlap is counted
 in each fragment separately, and the counts are summed per pair.
 """
 

@@ -108,6 +108,21 @@ def test_unrelated_documents_with_an_ngram_in_common_are_no_candidates(spark):
     assert candidate_texts(documents, nodes, document_grams, counts, 80).count() == 0
 
 
+def test_sets_just_similar_enough_share_a_rare_pair_of_neighbours():
+    """Sets of every size up to 60 with as many differences as a similarity of 80% allows."""
+    rng = np.random.default_rng(4)
+    rank = rng.integers(0, 1 << 16, similar_sets.BUCKETS).astype(np.uint16)
+    for size in [*range(5, 61)] * 4:
+        grams = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        common = -(-80 * size // 100)
+        own = rng.integers(common, size + 1)
+        found = [
+            similar_sets.rare_grams(np.zeros(len(part), dtype=np.int64), np.sort(part), rank, 80, set(), paired=True)
+            for part in (grams[:own], np.append(grams[:common], grams[own:]))
+        ]
+        assert set(found[0][0].tolist()) & set(found[1][0].tolist())
+
+
 def test_repeated_lines_equal_all_pairs(spark, bodies):
     lines = [words for words in bodies if words]
     rows = [(n // 7, lines[n : n + 7]) for n in range(0, len(lines), 7)]
