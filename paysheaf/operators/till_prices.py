@@ -6,47 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysheaf.functions.columns import money
-from paysheaf.functions.scans import carry_previous
+
+
+def _month(ts: Column) -> Column:
+    return F.year(ts) * 12 + F.month(ts)
 
 
 def lines_with_versions(history: DataFrame, receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines sold while a version of ``history`` was in force, with that version.
 
-    Versions and lines are put in order of time together, and each line takes the
-    last version that started before it.  The scan is cut by day, so neither the
-    versions nor the lines of a product that sells a lot meet in one task.
+    Versions are listed for every month in which they held, so each line only meets
+    those of its product and month, and a product that sells a lot is spread over tasks.
     """
-    version = F.struct("version_change_id", "unit_price", "valid_to")
-    starts = history.select(
-        "product_id",
-        F.col("valid_from").alias("at"),
-        F.lit(False).alias("sold"),
-        "version_change_id",
-        F.lit(None).cast("int").alias("quantity"),
-        F.lit(None).cast("decimal(18,2)").alias("line_total"),
-        version.alias("version"),
-    )
-    dated = receipts.where(F.col("receipt_ts").isNotNull()).select("receipt_id", "receipt_ts")
+    dated = receipts.where(F.col("receipt_ts").isNotNull()).select("receipt_id", F.col("receipt_ts").alias("at"))
+    first, last = dated.agg(F.min("at"), F.max("at")).first()
+    # Of versions that start at the same time only the last one is ever in force.
+    versions = history.groupBy("product_id", "valid_from").agg(
+        F.max(F.struct("version_change_id", "unit_price", "valid_to")).alias("_last")
+    ).select("product_id", "valid_from", "_last.*")
+    start = F.greatest(F.col("valid_from"), F.lit(first).cast("timestamp_ntz"))
+    end = F.least(F.col("valid_to"), F.lit(last).cast("timestamp_ntz"))
+    versions = versions.where(start <= end).withColumn("month", F.explode(F.sequence(_month(start), _month(end))))
     sold = lines.join(dated, "receipt_id").select(
-        "product_id",
-        F.col("receipt_ts").alias("at"),
-        F.lit(True).alias("sold"),
-        F.lit(None).cast("bigint").alias("version_change_id"),
-        "quantity",
-        "line_total",
-        F.lit(None).cast(starts.schema["version"].dataType).alias("version"),
+        F.col("product_id").alias("_sold"), _month(F.col("at")).alias("_month"), "at", "quantity", "line_total"
     )
-    scanned = carry_previous(
-        starts.unionByName(sold),
-        "version",
-        ["at", "sold", "version_change_id"],
-        F.date_trunc("day", F.col("at")),
-        keys=["product_id"],
-        out="in_force",
+    in_force = (
+        F.col("_sold").eqNullSafe(F.col("product_id"))
+        & (F.col("_month") == F.col("month"))
+        & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("at")))
+        & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
     )
-    current = F.col("in_force.valid_to").isNull() | (F.col("at") < F.col("in_force.valid_to"))
-    return scanned.where(F.col("sold") & F.col("in_force").isNotNull() & current).select(
-        "product_id", "at", "quantity", "line_total", "in_force.version_change_id", "in_force.unit_price"
+    return sold.join(versions, in_force).select(
+        "product_id", "at", "quantity", "line_total", "version_change_id", "unit_price"
     )
 
 
