@@ -82,13 +82,18 @@ def payroll_frame(
     tenure_year: int = TENURE_YEAR,
     health_code: int = PUBLIC_INSURER,
     share: Decimal = SALES_SHARE,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Every employee with all intermediate values and the settlement columns."""
+    """Every employee with all intermediate values and the settlement columns.
+
+    ``groups`` may carry the :func:`seller_groups` of the year before, if that is also
+    the year of the average; by default they come from ``lines``.
+    """
     baseline = as_date(as_of).year - 1
     if baseline == year - 1:
         # One pass over the lines gives both the average and the sellers' sales;
         # the groups (one row per seller) are written once so both read them.
-        groups = materialize(seller_groups(receipts, lines, baseline))
+        groups = materialize(seller_groups(receipts, lines, baseline) if groups is None else groups)
         ticket = average_from_groups(groups, baseline)
         sales = groups.where(F.col("employee_id").isNotNull()).select("employee_id", "sales_exact")
     else:

@@ -111,8 +111,12 @@ def baseline_sales(updates: DataFrame, receipts: DataFrame, lines: DataFrame) ->
 
 def restate_stats(stats: DataFrame, breaches: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Per-product sums after the breaches rewrote their products' lines."""
-    prices = broadcast_if_small(materialize(last_breach_prices(breaches, order)))
-    joined = stats.join(prices, "product_id", "left")
+    return stats_at_prices(stats, last_breach_prices(breaches, order))
+
+
+def stats_at_prices(stats: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per-product sums with all lines of the products in ``prices`` (product_id, _new_price) at that price."""
+    joined = stats.join(broadcast_if_small(materialize(prices)), "product_id", "left")
     hit = F.col("_new_price").isNotNull()
     return joined.select(
         "product_id",
@@ -354,6 +358,11 @@ def _chunk_starts(
     breach in an earlier chunk.
     """
     spark = candidates.sparkSession
+    if chunks == 1:
+        # Nothing comes before the only chunk.
+        years = F.struct("year", F.coalesce(F.col("S"), F.lit(Decimal(0))).alias("S"), "C", "N")
+        starts = base.agg(F.collect_list(years).alias("start_years")).withColumn("chunk_id", F.lit(0).cast("bigint"))
+        return starts, spark.createDataFrame([], "product_id bigint, chunk_id bigint, start_price decimal(18,2)")
     breaches = candidates.join(flags.where(F.col("flag")), "change_id").select(
         "change_id", "product_id", "position", "chunk_id", "unit_price"
     )

@@ -17,6 +17,8 @@ from paysheaf.functions.columns import in_calendar_year, money, ticket_average,
 from paysheaf.functions.joins import split_join
 from paysheaf.sources.schemas import MONEY
 
+GROUP_TOTAL = "decimal(28,2)"
+
 
 def receipt_totals(lines: DataFrame) -> DataFrame:
     """One row per receipt id found in the lines.
@@ -107,13 +109,48 @@ def seller_groups(receipts: DataFrame, lines: DataFrame, year: int) -> DataFrame
     """Per seller id of ``year``'s receipts, the NULL id included: receipts and sales.
 
     Summing the groups gives the year's average ticket, and the non-null groups
-    are the sellers' sales, so one pass over the lines serves both.
+    are the sellers' sales, so one pass over the lines serves both.  ``priced_lines``
+    tells sales of nothing from sales of 0.
     """
     dated = receipts_in_year(receipts, year).select("receipt_id", "employee_id")
     joined = dated.join(receipt_totals(lines_near(lines, dated)), "receipt_id", "left")
     return joined.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("receipts"), F.sum("total_sales").alias("sales_exact")
+        F.count(F.lit(1)).alias("receipts"),
+        F.sum("total_sales").cast(GROUP_TOTAL).alias("sales_exact"),
+        F.coalesce(F.sum("priced_lines"), F.lit(0)).alias("priced_lines"),
+    )
+
+
+def seller_product_sums(receipts: DataFrame, lines: DataFrame, products: DataFrame, year: int) -> DataFrame:
+    """What each seller, the NULL id included, sold of ``products`` in ``year``: quantity, total and line counts."""
+    dated = receipts_in_year(receipts, year).select("receipt_id", "employee_id")
+    sold = split_join(lines_near(lines, dated), products.select("product_id"), "product_id", "inner")
+    return sold.join(dated, "receipt_id").groupBy("employee_id", "product_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.count("quantity").alias("counted_lines"),
+        F.sum("line_total").cast(GROUP_TOTAL).alias("received"),
+        F.count("line_total").alias("priced_lines"),
+    )
+
+
+def groups_at_prices(groups: DataFrame, sums: DataFrame, prices: DataFrame) -> DataFrame:
+    """:func:`seller_groups` as if every line of the products in ``prices`` had been sold at that price.
+
+    ``sums`` are the :func:`seller_product_sums` of at least these products.
+    """
+    zero = F.lit(0).cast(GROUP_TOTAL)
+    moved = sums.join(prices.select("product_id", "unit_price"), "product_id").select(
+        "employee_id",
+        F.lit(0).cast("bigint").alias("receipts"),
+        (F.coalesce(F.col("quantity") * F.col("unit_price"), zero) - F.coalesce("received", zero))
+        .cast(GROUP_TOTAL).alias("sales_exact"),
+        (F.col("counted_lines") - F.col("priced_lines")).alias("priced_lines"),
+    )
+    summed = groups.unionByName(moved).groupBy("employee_id").agg(
+        F.sum("receipts").alias("receipts"), F.sum("sales_exact").alias("_total"), F.sum("priced_lines").alias("priced_lines")
     )
+    total = F.when(F.col("priced_lines") > 0, F.col("_total")).cast(GROUP_TOTAL)
+    return summed.select("employee_id", "receipts", total.alias("sales_exact"), "priced_lines")
 
 
 def average_from_groups(groups: DataFrame, year: int) -> DataFrame:

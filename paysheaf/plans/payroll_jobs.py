@@ -32,7 +32,8 @@ from paysheaf.plans.common import (
     job_store,
     tables,
 )
-from paysheaf.sources.sales_totals import sales_lines
+from paysheaf.sources import priced_lines, year_sales
+from paysheaf.sources.sales_totals import keeps_totals, sales_lines
 from paysheaf.sources.schemas import MONEY_TOTAL, PAYROLL_RUNS, SETTLEMENT_COLUMNS
 from paysheaf.sources.tables import TableStore
 
@@ -67,16 +68,23 @@ def stored_runs(store: TableStore) -> list[dict]:
 
 
 def _stored_frame(store: TableStore, year: int, month: int, as_of: str, tenure_year: int) -> DataFrame:
+    groups, lines = None, None
+    if keeps_totals(store) or payroll.as_date(as_of).year != year:
+        lines = sales_lines(store)
+    else:
+        prices = priced_lines.prices_at(store, max(store.committed(priced_lines.PRICE_TABLE), default=0))
+        groups = year_sales.seller_groups_at(store, year - 1, prices)
     return payroll.payroll_frame(
         store.read("employees"),
         store.read("receipts"),
-        sales_lines(store),
+        lines,
         store.read("tenure_bands"),
         store.read("education_rates"),
         year,
         month,
         as_of,
         tenure_year,
+        groups=groups,
     )
 
 

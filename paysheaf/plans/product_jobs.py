@@ -15,7 +15,7 @@ from paysheaf.operators import catalogue, feed_orders, repricing, sales, till_pr
 from paysheaf.plans.common import AS_OF, CATALOGUE_CUTOFF, SALES_YEAR, job_store, tables
 from paysheaf.plans.payroll_jobs import _frame
 from paysheaf.operators import payroll
-from paysheaf.sources import priced_lines, sales_totals
+from paysheaf.sources import priced_lines, sales_totals, year_sales
 from paysheaf.sources.tables import TableStore
 
 GUARDED = "guarded_changes"
@@ -71,17 +71,20 @@ def run_product_changes(
         batch = max(done, default=0) + 1
     feed = store.read("product_changes") if changes is None else changes
     store.write(GUARDED, catalogue.guard_product_changes(store.read_before("products", batch), feed), version=batch)
-    return apply_batch(store, batch, batch, priced_lines.current_lines(store))
+    return apply_batch(store, batch, batch)
 
 
-def apply_batch(store: TableStore, batch: int, since: int, lines: DataFrame) -> DataFrame:
+def apply_batch(store: TableStore, batch: int, since: int) -> DataFrame:
     """Apply the guarded changes of ``batch`` to what was there before batch ``since``; returns their outcomes.
 
-    ``lines`` are the receipt lines of that time.  With an earlier ``since``, everything
-    from that batch on is replaced.
+    With an earlier ``since``, everything from that batch on is replaced.
     """
-    guarded = store.read_version(GUARDED, batch)
-    store.write("repricing_replay", repricing.repricing_replay(guarded, store.read("receipts"), lines), version=batch)
+    guarded, receipts, lines = store.read_version(GUARDED, batch), store.read("receipts"), store.read("receipt_lines")
+    if not store.has_version("repricing_replay", batch):
+        stats, totals = year_sales.baseline_sales(store, guarded, priced_lines.prices_at(store, since - 1))
+        store.write(
+            "repricing_replay", repricing.repricing_replay(guarded, receipts, lines, stats=stats, totals=totals), version=batch
+        )
     replay = store.read_version("repricing_replay", batch)
     breaches = repricing.price_breaches_ordered(replay)
 
@@ -91,7 +94,7 @@ def apply_batch(store: TableStore, batch: int, since: int, lines: DataFrame) ->
         store.write(LINE_PRICES, repricing.prices_after(base, breaches), version=batch)
         written = priced_lines.prices_at(store, batch - 1)
         priced_lines.write_prices(store, written, store.read_version(LINE_PRICES, batch), batch)
-    counts = repricing.repriced_row_counts(priced_lines.current_lines(store), breaches)
+    counts = repricing.repriced_row_counts(lines, breaches)
     store.write("change_outcomes", change_outcomes(guarded, replay, counts), version=batch)
     return store.read_version("change_outcomes", batch)
 

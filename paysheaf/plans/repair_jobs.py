@@ -9,16 +9,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysheaf.operators import catalogue, errors, payroll, payroll_reviews, repricing
+from paysheaf.functions.materialize import materialize
+from paysheaf.operators import catalogue, errors, payroll, payroll_reviews, repricing, sales
 from paysheaf.operators.feed_orders import product_sums
 from paysheaf.operators.price_errors import compare_repair, price_errors
 from paysheaf.operators.settlements import upsert_settlements
 from paysheaf.plans.common import PAY_YEAR, TENURE_YEAR, job_store
 from paysheaf.plans.payroll_jobs import FRAME_TABLE, PERIOD, settlements_of
 from paysheaf.plans.product_jobs import GUARDED, WITHDRAWN, apply_batch, run_product_changes
-from paysheaf.sources import priced_lines
+from paysheaf.sources import priced_lines, year_sales
 from paysheaf.sources.tables import TableStore
 
+# What each seller sold of the products that a year's changes reprice.
+REPRICED_SALES = "repriced_sales"
+
 
 def withdraw_price_errors(store: TableStore) -> int:
     """Replace the latest batch of changes by one without its price typos; returns that batch's number.
@@ -40,7 +44,7 @@ def withdraw_price_errors(store: TableStore) -> int:
     # Updates never decide whether a product exists, so all other changes keep their labels.
     left = guarded.join(store.read_version(WITHDRAWN, repair).select("change_id"), "change_id", "left_anti")
     store.write(GUARDED, left.select(guarded.columns), version=repair)
-    apply_batch(store, repair, faulty, priced_lines.lines_at(store, faulty - 1))
+    apply_batch(store, repair, faulty)
     return repair
 
 
@@ -64,9 +68,16 @@ def settle_on_changes(
     changes in one pass, works out amounts only for months that bring new line prices,
     and writes all months together.  Called again, it goes on after a stop.
     """
-    receipts, lines = store.read("receipts"), store.read("receipt_lines")
-    store.write("repricing_replay", repricing.repricing_replay(store.read_version(GUARDED, 1), receipts, lines), version=1)
+    receipts, lines, guarded = store.read("receipts"), store.read("receipt_lines"), store.read_version(GUARDED, 1)
+    if not store.has_version("repricing_replay", 1):
+        stats, totals = year_sales.baseline_sales(store, guarded, priced_lines.prices_at(store, 0))
+        replay = repricing.repricing_replay(guarded, receipts, lines, stats=stats, totals=totals)
+        store.write("repricing_replay", replay, version=1)
     breaches = repricing.price_breaches_ordered(store.read_version("repricing_replay", 1))
+    if not store.has_version(REPRICED_SALES, 1):
+        repriced_products = materialize(breaches.select("product_id").distinct())
+        store.write(REPRICED_SALES, sales.seller_product_sums(receipts, lines, repriced_products, year - 1), version=1)
+    sold = store.read_version(REPRICED_SALES, 1)
     starts = [date(year + month // 12, month % 12 + 1, 1).isoformat() for month in months]
     made = F.col("changed_at")
     # One row per month at most.
@@ -78,9 +89,11 @@ def settle_on_changes(
             frame_of = month
             if not store.has_version(FRAME_TABLE, month):
                 before = breaches.where(made < F.lit(end).cast("timestamp_ntz"))
+                prices = repricing.last_breach_prices(before).withColumnRenamed("_new_price", "unit_price")
                 frame = payroll.payroll_frame(
-                    store.read("employees"), receipts, repricing.reprice_lines(lines, before), store.read("tenure_bands"),
-                    store.read("education_rates"), year, month, f"{year}-12-31", tenure_year,
+                    store.read("employees"), receipts, lines, store.read("tenure_bands"), store.read("education_rates"),
+                    year, month, f"{year}-12-31", tenure_year,
+                    groups=sales.groups_at_prices(year_sales.seller_groups(store, year - 1), sold, prices),
                 )
                 store.write(FRAME_TABLE, frame, version=month)
         settled.append(store.read_version(FRAME_TABLE, frame_of).withColumn("month", F.lit(month).cast("int")))
