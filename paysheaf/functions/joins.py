@@ -31,7 +31,7 @@ def split_join(
 ) -> DataFrame:
     """``big.join(small, key, how)`` without shuffling a hot key of ``big``.
 
-    ``how`` is ``"left"``, ``"inner"`` or ``"left_semi"``; ``small`` should be
+    ``how`` is ``"left"``, ``"inner"``, ``"left_semi"`` or ``"left_anti"``; ``small`` should be
     narrow.  The result has ``big``'s columns first, as a plain join would.
     """
     if small.limit(max_rows + 1).count() <= max_rows:

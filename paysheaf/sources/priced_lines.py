@@ -1,8 +1,10 @@
-"""Receipt lines kept by product, so that new prices rewrite only a few partitions.
+"""Receipt lines of repriced products, kept beside the received lines.
 
-Products are dealt out to a fixed number of buckets, each a partition of the table.
-A line keeps the total it was received with beside its current one, so a price can
-also be taken back.  Until the first repricing, the received lines are the table.
+The table holds only lines of products that were given a price, so new prices write
+what they change and no other line.  The current lines are these, and the received
+ones of all other products.  Products are dealt out to a fixed number of buckets, each
+a partition of the table, and only buckets with a new price are rewritten.  A line keeps
+the total it was received with beside its current one.
 """
 
 from __future__ import annotations
@@ -29,8 +31,13 @@ def product_bucket() -> Column:
 
 def current_lines(store: TableStore) -> DataFrame:
     """The receipt lines at the prices written last."""
-    lines = store.read_partitioned(TABLE) if store.is_partitioned(TABLE) else store.read("receipt_lines")
-    return lines.select(*RECEIPT_LINES.fieldNames())
+    columns, received = RECEIPT_LINES.fieldNames(), store.read("receipt_lines")
+    if not store.is_partitioned(TABLE):
+        return received.select(*columns)
+    priced = store.read_partitioned(TABLE)
+    kept = priced.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    others = split_join(received, materialize(kept), "product_id", "left_anti")
+    return others.select(*columns).unionByName(priced.select(*columns))
 
 
 def prices_at(store: TableStore, version: int) -> DataFrame:
@@ -39,13 +46,6 @@ def prices_at(store: TableStore, version: int) -> DataFrame:
     return store.read_version(PRICE_TABLE, earlier[-1]) if earlier else store.spark.createDataFrame([], PRICES)
 
 
-def lines_at(store: TableStore, version: int) -> DataFrame:
-    """The receipt lines as they were after ``version``, worked out from the received ones."""
-    received = store.read("receipt_lines").withColumn("received_total", F.col("line_total"))
-    priced = split_join(received, prices_at(store, version), "product_id", "left")
-    return priced.withColumn("line_total", total_at(F.col("unit_price"))).select(*RECEIPT_LINES.fieldNames())
-
-
 def changed_prices(before: DataFrame, after: DataFrame) -> DataFrame:
     """(product_id, _old, unit_price) of the products whose price differs between the two."""
     old = before.select("product_id", F.col("unit_price").alias("_old"))
@@ -74,9 +74,11 @@ def write_prices(store: TableStore, before: DataFrame, after: DataFrame, version
     received = store.read("receipt_lines").withColumns(
         {"received_total": F.col("line_total"), "bucket": product_bucket()}
     )
-    # A bucket with much of the table, that of the carrier bag, is written by several tasks.
-    store.ensure_partitioned(TABLE, ["bucket"], received.hint("rebalance", "bucket"))
-    lines = store.read_partitioned(TABLE).where(F.col("bucket").isin(touched)).drop("line_total")
-    priced = split_join(lines, materialize(after.select("product_id", "unit_price")), "product_id", "left")
+    store.ensure_partitioned(TABLE, ["bucket"], received.limit(0))
+    prices = before.select("product_id").union(after.select("product_id")).distinct()
+    prices = prices.join(after.select("product_id", "unit_price"), "product_id", "left")
+    prices = materialize(prices.where(product_bucket().isin(touched)))
+    priced = split_join(received, prices, "product_id", "inner")
     priced = priced.withColumn("line_total", total_at(F.col("unit_price"))).drop("unit_price")
+    # A bucket with many lines, that of the carrier bag, is written by several tasks.
     store.replace_partitions(TABLE, priced.hint("rebalance", "bucket"), ["bucket"], version)

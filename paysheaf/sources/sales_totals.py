@@ -54,8 +54,7 @@ def build_totals(store: TableStore) -> None:
 def _changed_receipts(store: TableStore, before: DataFrame, after: DataFrame) -> DataFrame:
     """Receipts to which the new prices add something, with their totals so far."""
     changed = materialize(priced_lines.changed_prices(before, after))
-    buckets = priced_lines.touched_buckets(changed)
-    lines = store.read_partitioned(priced_lines.TABLE).where(F.col("bucket").isin(buckets))
+    lines = store.read("receipt_lines").withColumnRenamed("line_total", "received_total")
 
     def total(price: str) -> Column:
         return priced_lines.total_at(F.col(price))
