@@ -110,10 +110,8 @@ def number_rows(
     The ordered rows are stored once; counts and positions both come from that
     copy, since ranges sampled anew could differ from one reading to the next.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    # Without a number, Spark joins small neighbouring ranges, so few rows make few tasks.
+    ranged = df.repartitionByRange(*([] if partitions is None else [partitions]), *order).sortWithinPartitions(*order)
     tagged = (
         materialize(ranged.withColumn("_num_id", F.monotonically_increasing_id()))
         .withColumn("_num_part", F.shiftright("_num_id", 33))
