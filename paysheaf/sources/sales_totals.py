@@ -3,6 +3,10 @@
 Both tables are partitioned by year.  They are first summed up from the lines as
 received.  After a repricing, only the lines of products with a new price are read:
 what they add to a receipt is added to its total and to that of its seller.
+
+A refresh joins the kept totals with these changes once and writes the result; the
+sellers' changes and the new partitions are both read from there, so that no receipt is
+shuffled twice.
 """
 
 from __future__ import annotations
@@ -42,7 +46,8 @@ def build_totals(store: TableStore) -> None:
             "receipt_id", "employee_id", _exact(_zero_if_null("total_sales")).alias("total"),
             _zero_if_null("priced_lines").alias("priced_lines"), "year",
         )
-        store.ensure_partitioned(RECEIPTS, YEAR, totals.hint("rebalance", "year"))
+        # Each task writes its own file per year: there are few years, and no receipt is moved for it.
+        store.ensure_partitioned(RECEIPTS, YEAR, totals)
     if not store.is_partitioned(SELLERS):
         known = store.read_partitioned(RECEIPTS).where("employee_id IS NOT NULL AND year IS NOT NULL")
         sellers = known.groupBy("employee_id", "year").agg(
@@ -51,8 +56,8 @@ def build_totals(store: TableStore) -> None:
         store.ensure_partitioned(SELLERS, YEAR, sellers.withColumn("sales", whole_pesos(F.col("total"))))
 
 
-def _changed_receipts(store: TableStore, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Receipts to which the new prices add something, with their totals so far."""
+def _restated_receipts(store: TableStore, before: DataFrame, after: DataFrame) -> DataFrame:
+    """All receipts with their totals at the new prices; ``added`` is NULL where these change nothing."""
     changed = materialize(priced_lines.changed_prices(before, after))
     lines = store.read("receipt_lines").withColumnRenamed("line_total", "received_total")
 
@@ -66,7 +71,11 @@ def _changed_receipts(store: TableStore, before: DataFrame, after: DataFrame) ->
         _exact(F.sum(_zero_if_null("_after") - _zero_if_null("_before"))).alias("added"),
         (F.count("_after") - F.count("_before")).alias("newly_priced"),
     )
-    return store.read_partitioned(RECEIPTS).join(added.where("added != 0 OR newly_priced != 0"), "receipt_id")
+    added = added.where("added != 0 OR newly_priced != 0")
+    return store.read_partitioned(RECEIPTS).join(added, "receipt_id", "left").select(
+        "receipt_id", "employee_id", _exact(F.col("total") + _zero_if_null("added")).alias("total"),
+        (F.col("priced_lines") + _zero_if_null("newly_priced")).alias("priced_lines"), "added", "year",
+    )
 
 
 def _in_years_of(table: DataFrame, changes: DataFrame) -> DataFrame:
@@ -77,7 +86,8 @@ def _in_years_of(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _apply_changes(store: TableStore, version: int) -> None:
     """Carry the receipt changes of ``version`` into both tables; what is done already is left alone."""
-    changes = store.read_version(RECEIPT_CHANGES, version)
+    restated = store.read_version(RECEIPT_CHANGES, version)
+    changes = restated.where("added IS NOT NULL")
     if not store.has_version(SELLER_CHANGES, version):
         per_seller = changes.groupBy("employee_id", "year").agg(
             _exact(F.sum("added")).alias("added"), F.count(F.when(F.col("added") != 0, 1)).alias("changed_receipts")
@@ -87,12 +97,8 @@ def _apply_changes(store: TableStore, version: int) -> None:
             whole_pesos(F.col("total") + F.col("added")).alias("sales_after"), "added",
         )
         store.write(SELLER_CHANGES, new, version=version)
-    added = changes.select("receipt_id", "added", "newly_priced")
-    receipts = _in_years_of(store.read_partitioned(RECEIPTS), changes).join(added, "receipt_id", "left").select(
-        "receipt_id", "employee_id", _exact(F.col("total") + _zero_if_null("added")).alias("total"),
-        (F.col("priced_lines") + _zero_if_null("newly_priced")).alias("priced_lines"), "year",
-    )
-    store.replace_partitions(RECEIPTS, receipts.hint("rebalance", "year"), YEAR, version)
+    receipts = _in_years_of(restated, changes).drop("added")
+    store.swap_partitions(RECEIPTS, receipts, YEAR, version)
     changed = store.read_version(SELLER_CHANGES, version)
     sellers = _in_years_of(store.read_partitioned(SELLERS), changed)
     sellers = sellers.join(changed.select("employee_id", "year", "added", "sales_after"), ["employee_id", "year"], "left")
@@ -118,8 +124,8 @@ def refresh_totals(store: TableStore) -> list[int]:
     last = max(done.union(taken), default=0)
     if prices and prices[-1] > last:
         before = priced_lines.prices_at(store, last)
-        changes = _changed_receipts(store, before, store.read_version(priced_lines.PRICE_TABLE, prices[-1]))
-        store.write(RECEIPT_CHANGES, changes, version=prices[-1])
+        restated = _restated_receipts(store, before, store.read_version(priced_lines.PRICE_TABLE, prices[-1]))
+        store.write(RECEIPT_CHANGES, restated, version=prices[-1])
         _apply_changes(store, prices[-1])
         taken.append(prices[-1])
     return taken

@@ -219,13 +219,22 @@ class TableStore:
         idempotent and never recomputes from a half-replaced table.
         """
         staged = f"{name}_staged"
+        if self.has_version(f"{name}_applied", version):
+            return
+        self.write(staged, df, version=version)
+        self.swap_partitions(name, self.read_version(staged, version), partition_by, version)
+
+    def swap_partitions(self, name: str, committed: DataFrame, partition_by: list[str], version: int) -> None:
+        """Replace the partitions that ``committed`` covers, without staging a copy first.
+
+        ``committed`` must come from a committed version of another table, so that a
+        replay of the same version reads what the first attempt read.
+        """
         applied = f"{name}_applied"
         if self.has_version(applied, version):
             return
-        self.write(staged, df, version=version)
         (
-            self.read_version(staged, version)
-            .write.mode("overwrite")
+            committed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self._live_path(name))

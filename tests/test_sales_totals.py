@@ -74,6 +74,21 @@ def test_refreshed_totals_equal_those_built_anew(spark, name, monkeypatch):
     assert sales_totals.refresh_totals(store) == []
 
 
+def test_refresh_reads_the_kept_receipts_once(spark, sf0001, monkeypatch):
+    store = job_store(spark, sf0001, "read-once")
+    sales_totals.build_totals(store)
+    product_jobs.run_product_changes(store)
+    read, reads = TableStore.read_partitioned, Counter()
+
+    def counting(self, name):
+        reads[name] += 1
+        return read(self, name)
+
+    monkeypatch.setattr(TableStore, "read_partitioned", counting)
+    assert sales_totals.refresh_totals(store) == [1]
+    assert reads[sales_totals.RECEIPTS] == 1
+
+
 def test_payroll_on_kept_totals_reads_no_lines(spark, sf0001, monkeypatch):
     plain, keeping = job_store(spark, sf0001, "plain"), job_store(spark, sf0001, "keeping")
     sales_totals.build_totals(keeping)
