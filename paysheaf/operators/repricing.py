@@ -62,7 +62,8 @@ def applied_updates(guarded: DataFrame) -> DataFrame:
 
 def product_year_stats(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (product, dated year): ``Q``, ``T`` (priced total), ``L`` lines, ``P`` priced lines."""
-    dated = dated_receipts(receipts).select("receipt_id", "year")
+    # The receipts of a task are held in a hash table, so that its lines, far more, need no sorting.
+    dated = dated_receipts(receipts).select("receipt_id", "year").hint("shuffle_hash")
     return (
         lines.join(dated, "receipt_id")
         .groupBy("product_id", "year")

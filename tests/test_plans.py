@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
+from paysheaf.operators import repricing
 from paysheaf.plans import payroll_jobs, sales_reports
 
 
@@ -46,3 +50,24 @@ def test_repricing_walk_ships_without_the_package(tmp_path):
         "assert not any(m.startswith('paysheaf') for m in sys.modules)"
     )
     subprocess.run([sys.executable, "-c", check, str(shipped)], cwd=tmp_path, env=env, check=True)
+
+
+def test_product_sums_sort_no_lines(spark):
+    receipts = spark.createDataFrame(
+        [(1, dt.datetime(2023, 5, 1, 10)), (2, None)], "receipt_id bigint, receipt_ts timestamp_ntz"
+    )
+    lines = spark.createDataFrame(
+        [(1, 7, 2, Decimal(3)), (1, 7, 2, Decimal(3)), (2, 7, 1, Decimal(3)), (3, 7, 1, None)],
+        "receipt_id bigint, product_id bigint, quantity int, line_total decimal(18,2)",
+    )
+    # As if the receipts were too many to be broadcast.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sums = repricing.product_year_stats(receipts, lines)
+        text = plan(sums)
+        found = [tuple(row) for row in sums.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in text and "Sort " not in text
+    assert found == [(7, 2023, 4, 6, 2, 2)]
